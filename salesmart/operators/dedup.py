@@ -52,10 +52,11 @@ def flag_newest(df: DataFrame, key: str, ts: str, name: str = "newest") -> DataF
     """
     latest = (df.groupBy(key)
               .agg(F.max(F.col(ts).isNull()).alias("_has_null"), F.max(ts).alias("_max_ts")))
-    joined = df.join(latest, df[key].eqNullSafe(latest[key]), "left").drop(latest[key])
+    latest = latest.withColumnRenamed(key, "_key")
+    joined = df.join(latest, df[key].eqNullSafe(latest["_key"]), "left")
     newest = F.when(F.col("_has_null"), F.col(ts).isNull()).otherwise(
         F.coalesce(F.col(ts) == F.col("_max_ts"), F.lit(False)))
-    return joined.withColumn(name, newest).drop("_has_null", "_max_ts")
+    return joined.select(*[df[c] for c in df.columns], newest.alias(name))
 
 
 def group_count(df: DataFrame, keys: Sequence[str], having: Column | None = None,
