@@ -8,17 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def int_date(c: Column | str) -> Column:
+def int_date(c: Column | str, strict: bool = True) -> Column:
     """Parse a ``yyyymmdd`` integer into a DATE.
 
     NULL, 0 and values whose decimal text (sign included) is not eight
-    characters give NULL.  An eight-digit value that is not a calendar date
-    fails the job (ANSI parsing), since it means the extract is corrupt.
+    characters give NULL.  With ``strict`` an eight-digit value that is not a
+    calendar date fails the job (ANSI parsing), since it means the extract is
+    corrupt; otherwise it gives NULL.
     """
     raw = F.col(c) if isinstance(c, str) else c
     text = raw.cast("string")
+    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
     return F.when(raw.isNull() | (raw == 0) | (F.length(text) != 8), F.lit(None).cast("date")) \
-        .otherwise(F.to_date(text, "yyyyMMdd"))
+        .otherwise(parsed)
 
 
 def int_date_fails(c: Column | str, as_of: _dt.date) -> Column:

@@ -33,7 +33,12 @@ def clean_customers(cust: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) ->
     latest = latest_per_key(cust, "cst_id", "cst_create_date",
                             ties=["cst_key", "cst_firstname", "cst_lastname",
                                   "cst_marital_status", "cst_gndr"])
-    return latest.select(
+    return clean_customer_rows(latest, load_ts)
+
+
+def clean_customer_rows(cust: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """The per-row customer rules (names trimmed, codes decoded), without dedup."""
+    return cust.select(
         "cst_id",
         "cst_key",
         R.trim_spaces("cst_firstname").alias("cst_firstname"),
