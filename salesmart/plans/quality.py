@@ -564,3 +564,39 @@ WITH v AS (
 )
 SELECT table_name, column_name, value, count(*) AS row_count FROM v GROUP BY ALL
 """
+
+
+# Scorecard ----------------------------------------------------------------------------
+
+SCORECARD_CHECKS = {
+    "duplicate_key_report": duplicate_key_report,
+    "whitespace_report": whitespace_report,
+    "negative_cost_report": negative_cost_report,
+    "invalid_int_dates": invalid_int_dates,
+    "date_order_violations": date_order_violations,
+    "sales_consistency_report": sales_consistency_report,
+    "birthdate_range_report": birthdate_range_report,
+    "current_version_uniqueness": current_version_uniqueness,
+    "orphan_fact_rows": orphan_fact_rows,
+    "erp_customers_not_in_crm": erp_customers_not_in_crm,
+    "repeated_sales_lines": repeated_sales_lines,
+}
+
+
+def quality_scorecard(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Run every check, keep each check's findings and report counts and pass/fail.
+
+    Each check's rows are written to the warehouse's ``quality`` layer (so
+    they can be inspected later) and counted on that write; the run is
+    published in one commit.
+    """
+    from salesmart.plans.warehouse import Warehouse
+    wh = warehouse or Warehouse.fresh(spark)
+    rows, entries = [], []
+    for name, check in SCORECARD_CHECKS.items():
+        location, n, _ = wh.write_run("quality", name, check(spark, source_dir))
+        entries.append({"layer": "quality", "table_name": name, "location": location,
+                        "rows": n})
+        rows.append((name, n, n == 0))
+    wh.commit(entries)
+    return spark.createDataFrame(rows, "check_name STRING, findings BIGINT, passed BOOLEAN")
