@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.schemas import BRONZE_DDL
 
-# Marks a bare empty CSV field.  Spark reads a bare empty field as the
-# ``nullValue`` and a quoted empty field ("") as ``emptyValue``; giving them
-# different values keeps NULL and the empty string apart.
+# A text no extract contains.  With it as ``nullValue`` a bare empty field still
+# reads as NULL while a quoted empty field ("") reads as ``emptyValue``, the
+# empty string, instead of being folded into NULL too.
 _UNUSED_NULL_TOKEN = "\u0000"
 
 
@@ -25,7 +25,7 @@ def csv_ingest(spark: SparkSession, path: str, table: str) -> DataFrame:
             .option("mode", "FAILFAST")
             .option("quote", '"')
             .option("escape", '"')
-            .option("nullValue", "")
+            .option("nullValue", _UNUSED_NULL_TOKEN)
             .option("emptyValue", "")
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss]")

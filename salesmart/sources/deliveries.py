@@ -75,8 +75,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed_cols = []
     for prefix, kind, st in layouts:
         for i, field in enumerate(st.fields):
+            value = F.get(F.col("_f"), i)
             typed_cols.append(
-                F.when(F.col("kind") == kind, _parse(F.col("_f")[i], field.dataType.simpleString()))
+                F.when(F.col("kind") == kind, _parse(value, field.dataType.simpleString()))
                 .alias(prefix + field.name))
     typed = split.select("*", *typed_cols)
     reason = None
@@ -84,7 +85,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         bad = F.lit(False)
         too_long = F.lit(False)
         for i, field in enumerate(st.fields):
-            raw = F.col("_f")[i]
+            raw = F.get(F.col("_f"), i)
             if field.dataType.simpleString() == "string":
                 too_long = too_long | (F.coalesce(F.length(raw), F.lit(0)) > MAX_TEXT_LENGTH)
             else:
