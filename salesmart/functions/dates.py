@@ -8,26 +8,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _eight_characters(raw: Column) -> Column:
+    """True when the decimal text of an integer (sign included) is eight characters."""
+    return ((raw >= 10_000_000) & (raw <= 99_999_999)) | ((raw >= -9_999_999) & (raw <= -1_000_000))
+
+
 def int_date(c: Column | str, strict: bool = True) -> Column:
     """Parse a ``yyyymmdd`` integer into a DATE.
 
     NULL, 0 and values whose decimal text (sign included) is not eight
-    characters give NULL.  With ``strict`` an eight-digit value that is not a
-    calendar date fails the job (ANSI parsing), since it means the extract is
-    corrupt; otherwise it gives NULL.
+    characters give NULL.  With ``strict`` an eight-character value that is
+    not a calendar date (including a negative one) fails the job, since it
+    means the extract is corrupt; otherwise it gives NULL.  The date is built
+    arithmetically from the integer's digits, not by formatting and parsing
+    text.
     """
     raw = F.col(c) if isinstance(c, str) else c
-    text = raw.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(raw.isNull() | (raw == 0) | (F.length(text) != 8), F.lit(None).cast("date")) \
-        .otherwise(parsed)
+    year = F.call_function("div", raw, F.lit(10_000)).cast("int")
+    month = F.pmod(F.call_function("div", raw, F.lit(100)), F.lit(100)).cast("int")
+    day = F.pmod(raw, F.lit(100)).cast("int")
+    if strict:
+        parsed = F.make_date(year, month, day)
+    else:
+        parsed = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0),
+                                          F.lit(0)).cast("date")
+    return F.when(_eight_characters(raw), parsed)
 
 
 def int_date_fails(c: Column | str, as_of: _dt.date) -> Column:
     """True for an implausible integer date: <= 0, not eight characters, or after ``as_of``."""
     raw = F.col(c) if isinstance(c, str) else c
     limit = as_of.year * 10000 + as_of.month * 100 + as_of.day
-    return (raw <= 0) | (F.length(raw.cast("string")) != 8) | (raw > limit)
+    return (raw <= 0) | ~_eight_characters(raw) | (raw > limit)
 
 
 def years_between_whole(born: Column, on: Column) -> Column:

@@ -594,3 +594,9 @@ SELECT product_number, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
        CAST(sum(margin) FILTER (WHERE margin IS NOT NULL) AS BIGINT) AS margin
 FROM ({SALES_AT_PRODUCT_VERSION_SQL}) v GROUP BY 1
 """
+
+HEAVY_HITTER_PRODUCTS_SQL = """
+SELECT sls_prd_key AS product_number, CAST(count(*) AS DOUBLE) AS est_lines
+FROM crm_sales_details GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM crm_sales_details)
+"""

@@ -275,3 +275,30 @@ def load_metrics(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT
     return spark.createDataFrame(rows + srows,
                                  "layer STRING, table_name STRING, rows_written BIGINT, "
                                  "elapsed_ms BIGINT")
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------------------
+
+GOLD_PUBLISH_SQL = f"""
+SELECT 'dim_customers' AS object_name, count(*) AS row_count, CAST(10 AS INTEGER) AS column_count
+FROM ({G.DIM_CUSTOMERS_SQL}) c
+UNION ALL
+SELECT 'dim_products', count(*), CAST(11 AS INTEGER) FROM ({G.DIM_PRODUCTS_SQL}) p
+UNION ALL
+SELECT 'fact_sales', count(*), CAST(9 AS INTEGER) FROM ({G.FACT_SALES_SQL}) f
+"""
+
+WAREHOUSE_REFRESH_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{t}' AS table_name, count(*) AS row_count FROM {t}"
+     for t in SOURCE_TABLES]
+    + [f"SELECT 'silver', '{t}', count(*) FROM ({sql}) s_{i}"
+       for i, (t, sql) in enumerate([("crm_cust_info", S.SILVER_CUSTOMERS_SQL),
+                                     ("crm_prd_info", S.SILVER_PRODUCTS_SQL),
+                                     ("crm_sales_details", S.SILVER_SALES_SQL),
+                                     ("erp_cust_az12", S.SILVER_DEMOGRAPHICS_SQL),
+                                     ("erp_loc_a101", S.SILVER_LOCATIONS_SQL),
+                                     ("erp_px_cat_g1v2", S.SILVER_CATEGORIES_SQL)])]
+    + [f"SELECT 'gold', '{t}', count(*) FROM ({sql}) g_{i}"
+       for i, (t, sql) in enumerate([("dim_customers", G.DIM_CUSTOMERS_SQL),
+                                     ("dim_products", G.DIM_PRODUCTS_SQL),
+                                     ("fact_sales", G.FACT_SALES_SQL)])])

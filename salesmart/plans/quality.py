@@ -600,3 +600,8 @@ def quality_scorecard(spark: SparkSession, source_dir: str, warehouse=None) -> D
         rows.append((name, n, n == 0))
     wh.commit(entries)
     return spark.createDataFrame(rows, "check_name STRING, findings BIGINT, passed BOOLEAN")
+
+QUALITY_SCORECARD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, count(*) AS findings, count(*) = 0 AS passed "
+    f"FROM ({globals()[name.upper() + '_SQL']}) q_{i}"
+    for i, name in enumerate(SCORECARD_CHECKS))

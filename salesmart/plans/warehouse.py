@@ -51,6 +51,9 @@ class Warehouse:
         self.catalog_prefix = catalog_prefix
         # A fresh warehouse has no log yet; an existing root may have one.
         self._may_have_commits = True
+        # Commit rows read or written by this process (the log is append-only,
+        # so the cache only ever grows); None until the log is first read.
+        self._cache: list[tuple] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "warehouse",
@@ -58,6 +61,7 @@ class Warehouse:
         """A new, empty warehouse below the session's checkpoint folder."""
         wh = cls(spark, scratch_dir(spark, purpose), catalog_prefix)
         wh._may_have_commits = False
+        wh._cache = []
         return wh
 
     # Paths -----------------------------------------------------------------------------
@@ -102,23 +106,46 @@ class Warehouse:
         (self.spark.createDataFrame(rows, COMMIT_DDL).coalesce(1)
          .write.mode("append").json(self.commit_dir))
         self._may_have_commits = True
+        if self._cache is not None:
+            self._cache.extend(rows)
         return commit_id
 
     # Reads -----------------------------------------------------------------------------
     def commits(self) -> DataFrame:
-        if not self._may_have_commits:
-            return self.spark.createDataFrame([], COMMIT_DDL)
-        try:
-            return self.spark.read.schema(COMMIT_DDL).json(self.commit_dir)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_DDL)
+        """The commit log (small: one row per published table or delivered file)."""
+        if self._cache is None:
+            self._cache = []
+            if self._may_have_commits:
+                try:
+                    log = self.spark.read.schema(COMMIT_DDL).json(self.commit_dir)
+                    self._cache = [tuple(r) for r in log.collect()]
+                except AnalysisException:
+                    pass
+        return self.spark.createDataFrame(self._cache, COMMIT_DDL)
+
+    def refresh(self) -> None:
+        """Forget cached commits so the next read sees other writers' commits."""
+        self._cache = None
+
+    def _rows(self) -> list[tuple]:
+        self.commits()
+        return self._cache or []
 
     def current_locations(self, layer: str) -> dict[str, tuple[str, int]]:
-        """Table -> (location, rows) of the newest commit of each table of ``layer``."""
-        c = self.commits().where((F.col("layer") == layer) & F.col("location").isNotNull())
-        latest = c.groupBy("table_name").agg(
-            F.max_by(F.struct("location", "rows"), "seq").alias("v"))
-        return {r["table_name"]: (r["v"]["location"], r["v"]["rows"]) for r in latest.collect()}
+        """Table -> (location, rows) of the newest commit of each table of ``layer``.
+
+        Resolved from the commit log's rows, which are metadata (one row per
+        published table), without a Spark job.
+        """
+        fields = COMMIT_DDL.split(", ")
+        idx = {f.split(" ")[0]: i for i, f in enumerate(fields)}
+        best: dict[str, tuple] = {}
+        for r in self._rows():
+            if r[idx["layer"]] == layer and r[idx["location"]] is not None:
+                t = r[idx["table_name"]]
+                if t not in best or r[idx["seq"]] > best[t][idx["seq"]]:
+                    best[t] = r
+        return {t: (r[idx["location"]], r[idx["rows"]]) for t, r in best.items()}
 
     def location(self, layer: str, table: str) -> str | None:
         found = self.current_locations(layer).get(table)
@@ -156,6 +183,7 @@ class Warehouse:
             entries.append({"layer": layer, "table_name": table, "location": loc, "rows": rows})
         self.commit(entries)
 
+
     # Delivered files -------------------------------------------------------------------
     def write_deliveries(self, table: str, rows: DataFrame) -> None:
         """(Re)write the partitions of the delivered files present in ``rows``.
