@@ -302,3 +302,41 @@ WAREHOUSE_REFRESH_SQL = "\nUNION ALL\n".join(
        for i, (t, sql) in enumerate([("dim_customers", G.DIM_CUSTOMERS_SQL),
                                      ("dim_products", G.DIM_PRODUCTS_SQL),
                                      ("fact_sales", G.FACT_SALES_SQL)])])
+
+
+def check_load_complete(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> DataFrame:
+    """Compare each extract with its published bronze table: rows and schema.
+
+    One aggregate per side (row counts) and a schema comparison of the declared
+    extract schema with the table's schema; a table that was not published
+    shows NULL bronze rows.
+    """
+    rows = []
+    for table, path in manifest:
+        try:
+            src = read_extract(wh.spark, path, table)
+            src_rows, src_schema = src.count(), src.schema
+        except Exception:
+            src_rows, src_schema = None, None
+        loc = wh.location("bronze", table)
+        if loc is None:
+            rows.append((table, src_rows, None, False, False))
+            continue
+        bronze = wh.read("bronze", table)
+        b_rows = bronze.count()
+        same_schema = src_schema is not None and [
+            (f.name, f.dataType.simpleString()) for f in src_schema.fields] == [
+            (f.name, f.dataType.simpleString()) for f in bronze.schema.fields]
+        rows.append((table, src_rows, b_rows, same_schema,
+                     same_schema and src_rows is not None and src_rows == b_rows))
+    return wh.spark.createDataFrame(
+        rows, "table_name STRING, source_rows BIGINT, bronze_rows BIGINT, "
+              "schema_matches BOOLEAN, complete BOOLEAN")
+
+
+def bronze_load_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load bronze from the source extracts, then check every table is complete."""
+    wh = Warehouse.fresh(spark)
+    manifest = default_manifest(source_dir)
+    load_bronze(wh, manifest)
+    return check_load_complete(wh, manifest)

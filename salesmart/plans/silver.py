@@ -20,7 +20,8 @@ from salesmart.params import DEFAULT_AS_OF, DEFAULT_LOAD_TS
 from salesmart.sources import read_source
 
 
-def _stamp(load_ts: _dt.datetime):
+def audit_stamp(load_ts: _dt.datetime):
+    """The load-timestamp column every silver row carries (one value per run)."""
     return F.lit(load_ts).cast("timestamp_ntz").alias("dwh_created_date")
 
 
@@ -46,7 +47,7 @@ def clean_customer_rows(cust: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS
         R.marital_status("cst_marital_status").alias("cst_marital_status"),
         R.gender_code("cst_gndr").alias("cst_gndr"),
         "cst_create_date",
-        _stamp(load_ts),
+        audit_stamp(load_ts),
     )
 
 
@@ -65,7 +66,7 @@ def clean_products(prd: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> D
         R.product_line_name("prd_line").alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         next_start_end("prd_key", "prd_start_dt", ties=["prd_id"]).alias("prd_end_dt"),
-        _stamp(load_ts),
+        audit_stamp(load_ts),
     )
 
 
@@ -89,7 +90,7 @@ def clean_sales(sales: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS,
         amount.alias("sls_sales"),
         "sls_quantity",
         R.repaired_price(s, q, p).alias("sls_price"),
-        _stamp(load_ts),
+        audit_stamp(load_ts),
     )
 
 
@@ -101,7 +102,7 @@ def clean_demographics(demo: DataFrame, as_of: _dt.date = DEFAULT_AS_OF,
         F.when(F.col("bdate") > F.lit(as_of), F.lit(None).cast("date"))
         .otherwise(F.col("bdate")).alias("bdate"),
         R.gender_synonym("gen").alias("gen"),
-        _stamp(load_ts),
+        audit_stamp(load_ts),
     )
 
 
@@ -110,13 +111,13 @@ def clean_locations(loc: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) ->
     return loc.select(
         R.remove_all("cid", "-").alias("cid"),
         R.country_name("cntry").alias("cntry"),
-        _stamp(load_ts),
+        audit_stamp(load_ts),
     )
 
 
 def clean_categories(cat: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """The category lookup unchanged, stamped."""
-    return cat.select("id", "cat", "subcat", "maintenance", _stamp(load_ts))
+    return cat.select("id", "cat", "subcat", "maintenance", audit_stamp(load_ts))
 
 
 # Silver table name -> (source table, cleaning function taking (df, as_of, load_ts)).

@@ -47,31 +47,43 @@ class DeliveryStream:
     def checkpoint_dir(self) -> str:
         return f"{self.wh.root}/stream/_checkpoint"
 
-    def _staged(self) -> DataFrame | None:
+    @property
+    def summary_dir(self) -> str:
+        return f"{self.wh.root}/stream/files"
+
+    def _read(self, path: str, ddl: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LINES_DDL + ", batch BIGINT, _file STRING").option(
-                "basePath", self.staging_dir).parquet(self.staging_dir)
+            return self.spark.read.schema(ddl).option("basePath", path).parquet(path)
         except AnalysisException:
             return None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Stage one micro-batch (a replayed batch overwrites its own folder), then
-        decide the files it completed."""
-        (batch.withColumn("_file", file_key_col(F.col("file_name")))
-         .write.mode("overwrite").partitionBy("_file")
+        """Stage one micro-batch and a per-file summary of it (a replayed batch
+        overwrites its own folders), then decide the files it completed."""
+        staged = batch.withColumn("_file", file_key_col(F.col("file_name")))
+        (staged.write.mode("overwrite").partitionBy("_file")
          .parquet(f"{self.staging_dir}/batch={batch_id}"))
+        (staged.groupBy("file_name", "_file").agg(F.max("received_at").alias("rcv"))
+         .write.mode("overwrite").parquet(f"{self.summary_dir}/batch={batch_id}"))
         self.decide(final=False)
 
     def decide(self, final: bool) -> None:
-        """Decide every complete, undecided file; with ``final`` every undecided file."""
-        staged = self._staged()
-        if staged is None:
+        """Decide every complete, undecided file; with ``final`` every undecided file.
+
+        Completeness is judged from the per-batch file summaries (one row per
+        file per batch), so the staged lines are read only for the files being
+        decided, through partition pruning on the file key.
+        """
+        summaries = self._read(self.summary_dir,
+                               "file_name STRING, _file STRING, rcv TIMESTAMP_NTZ, batch BIGINT")
+        staged = self._read(self.staging_dir, LINES_DDL + ", batch BIGINT, _file STRING")
+        if summaries is None or staged is None:
             return
-        files = staged.groupBy("file_name", "_file").agg(F.max("received_at").alias("rcv"))
+        files = summaries.groupBy("file_name", "_file").agg(F.max("rcv").alias("rcv"))
         done = self.wh.ledger("stream", "files").select("file_name")
         open_files = files.join(done, "file_name", "left_anti")
         if not final:
-            latest = staged.agg(F.max("received_at").alias("m")).first()["m"]
+            latest = summaries.agg(F.max("rcv").alias("m")).first()["m"]
             open_files = open_files.where(F.col("rcv") < F.lit(latest))
         todo = open_files.collect()
         if not todo:

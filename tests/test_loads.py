@@ -103,3 +103,19 @@ def test_refresh_resumes_after_a_stop(spark, small_dir):
     once = loads.warehouse_refresh(spark, small_dir,
                                    warehouse=Warehouse.fresh(spark, catalog_prefix="t_ref2_"))
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_load_check_reports_complete_tables(spark, small_dir):
+    rows = loads.bronze_load_check(spark, small_dir).collect()
+    assert len(rows) == 6 and all(r["complete"] for r in rows)
+    assert all(r["source_rows"] == r["bronze_rows"] for r in rows)
+
+
+def test_load_check_flags_unpublished_table(spark, small_dir, tmp_path):
+    wh = Warehouse.fresh(spark)
+    manifest = _manifest(small_dir)
+    loads.load_bronze(wh, [(t, p) for t, p in manifest if t != "erp_loc_a101"])
+    rows = {r["table_name"]: r for r in loads.check_load_complete(wh, manifest).collect()}
+    assert rows["erp_loc_a101"]["complete"] is False
+    assert rows["erp_loc_a101"]["bronze_rows"] is None
+    assert rows["crm_cust_info"]["complete"] is True
