@@ -184,7 +184,9 @@ def customer_rfm(spark: SparkSession, source_dir: str,
 def top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest corrected sales among known CRM customers."""
     lines = _corrected_lines(spark, source_dir)
-    known = S.silver_customers(spark, source_dir).select(F.col("cst_id").alias("_id"))
+    # The cleaned customers hold exactly the non-NULL ids of the CRM extract.
+    known = (read_source(spark, source_dir, "crm_cust_info").where(F.col("cst_id").isNotNull())
+             .select(F.col("cst_id").alias("_id")).distinct())
     per = (lines.groupBy(F.col("sls_cust_id").alias("customer_id"))
            .agg(_sum0("sls_sales").alias("sales_amount"),
                 F.count_distinct("sls_ord_num").alias("order_count"),

@@ -228,16 +228,17 @@ def category_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines whose product or customer has no dimension row, per dimension and key.
 
-    Every silver product row is a product-dimension row and every silver
-    customer a customer-dimension row, so the business keys are checked against
-    silver directly.  Lines are counted per key first; only distinct keys meet
-    the anti joins.
+    Every silver product row is a product-dimension row and the customer
+    dimension holds exactly the non-NULL customer ids of the CRM extract, so
+    the business keys are checked against those key sets directly.  Lines are
+    counted per key first; only distinct keys meet the anti joins.
     """
     m = G.silver_model(spark, source_dir)
     by_product = m.sales.groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("line_count"))
     by_customer = m.sales.groupBy("sls_cust_id").agg(F.count(F.lit(1)).alias("line_count"))
     products = m.products.select(F.col("prd_key").alias("_k")).distinct()
-    customers = m.customers.select(F.col("cst_id").alias("_k"))
+    customers = (_src(spark, source_dir, "crm_cust_info").where(F.col("cst_id").isNotNull())
+                 .select(F.col("cst_id").alias("_k")).distinct())
     p = (by_product.join(products, F.col("sls_prd_key") == F.col("_k"), "left_anti")
          .select(F.lit("products").alias("dimension"),
                  F.col("sls_prd_key").alias("business_key"), "line_count"))
