@@ -153,7 +153,9 @@ def sales_incremental_append(spark: SparkSession, source_dir: str,
                .orderBy("received_at", "file_name").limit(max_files).select("file_name"))
         decisions = decisions.join(nxt, "file_name", "left_semi")
     append_accepted(wh, parsed, decisions, "sales")
-    base = wh.current_locations("bronze")["crm_sales_details"][1]
+    base_loc, base = wh.current_locations("bronze")["crm_sales_details"]
+    if base is None:
+        base = spark.read.parquet(base_loc).count()
     led = wh.ledger("delivery", "crm_sales_details")
     order = Window.orderBy(F.col("detail"), F.col("file_name")).rowsBetween(
         Window.unboundedPreceding, 0)

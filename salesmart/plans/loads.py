@@ -83,14 +83,17 @@ def load_silver(wh: Warehouse, as_of: _dt.date = DEFAULT_AS_OF,
     """Rebuild all six silver tables from the current bronze, publishing all or none.
 
     Every row carries the same ``load_ts``.  The six tables are written to new
-    run folders and published in one commit only after all six succeeded, so
-    a failure leaves the previous silver tables readable.
+    run folders (concurrently) and published in one commit only after all six
+    succeeded, so a failure leaves the previous silver tables readable.
     """
-    report, entries = [], []
+    frames = {}
     for table, (source, clean) in S.SILVER_STEPS.items():
         df = clean(wh.read("bronze", source), as_of, load_ts)
-        df = df.select(*column_names(SILVER_DDL[table]))
-        location, rows, elapsed = wh.write_run("silver", table, df)
+        frames[table] = df.select(*column_names(SILVER_DDL[table]))
+    written = wh.write_runs("silver", frames)
+    report, entries = [], []
+    for table in frames:
+        location, rows, elapsed = written[table]
         entries.append({"layer": "silver", "table_name": table, "location": location,
                         "rows": rows})
         report.append({"table_name": table, "rows": rows, "elapsed_ms": elapsed})

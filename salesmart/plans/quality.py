@@ -593,9 +593,11 @@ def quality_scorecard(spark: SparkSession, source_dir: str, warehouse=None) -> D
     """
     from salesmart.plans.warehouse import Warehouse
     wh = warehouse or Warehouse.fresh(spark)
+    frames = {name: check(spark, source_dir) for name, check in SCORECARD_CHECKS.items()}
+    written = wh.write_runs("quality", frames)
     rows, entries = [], []
-    for name, check in SCORECARD_CHECKS.items():
-        location, n, _ = wh.write_run("quality", name, check(spark, source_dir))
+    for name in frames:
+        location, n, _ = written[name]
         entries.append({"layer": "quality", "table_name": name, "location": location,
                         "rows": n})
         rows.append((name, n, n == 0))

@@ -91,6 +91,19 @@ class Warehouse:
         elapsed = int(round((time.perf_counter() - start) * 1000))
         return location, int(obs.get["rows"]), elapsed
 
+    def write_runs(self, layer: str, frames: dict[str, DataFrame],
+                   parallelism: int = 4) -> dict[str, tuple[str, int, int]]:
+        """Write several tables' run folders concurrently (independent Spark jobs
+        submitted from a small thread pool); return table -> (location, rows, ms).
+
+        Nothing is published; the caller commits the results in one step, so a
+        failure of any write leaves every table's previous run current.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = {t: pool.submit(self.write_run, layer, t, df) for t, df in frames.items()}
+            return {t: f.result() for t, f in futures.items()}
+
     def commit(self, entries: Iterable[dict]) -> str:
         """Append one commit (all ``entries`` at once) to the log and return its id."""
         commit_id = uuid.uuid4().hex
@@ -111,8 +124,8 @@ class Warehouse:
         return commit_id
 
     # Reads -----------------------------------------------------------------------------
-    def commits(self) -> DataFrame:
-        """The commit log (small: one row per published table or delivered file)."""
+    def _rows(self) -> list[tuple]:
+        """The commit log's rows (metadata: one row per published table or file)."""
         if self._cache is None:
             self._cache = []
             if self._may_have_commits:
@@ -121,16 +134,16 @@ class Warehouse:
                     self._cache = [tuple(r) for r in log.collect()]
                 except AnalysisException:
                     pass
-        return self.spark.createDataFrame(self._cache, COMMIT_DDL)
+        return self._cache
+
+    def commits(self) -> DataFrame:
+        """The commit log as a DataFrame."""
+        return self.spark.createDataFrame(self._rows(), COMMIT_DDL)
 
     def refresh(self) -> None:
         """Forget cached commits so the next read sees other writers' commits."""
         self._cache = None
 
-    def _rows(self) -> list[tuple]:
-        self.commits()
-        return self._cache or []
-
     def current_locations(self, layer: str) -> dict[str, tuple[str, int]]:
         """Table -> (location, rows) of the newest commit of each table of ``layer``.
 
@@ -151,12 +164,22 @@ class Warehouse:
         found = self.current_locations(layer).get(table)
         return found[0] if found else None
 
+    def ledger_rows(self, layer: str, table: str) -> list[dict]:
+        """Committed per-file entries of a ledger, the newest per file."""
+        names = [f.split(" ")[0] for f in COMMIT_DDL.split(", ")]
+        best: dict[str, dict] = {}
+        for r in self._rows():
+            e = dict(zip(names, r))
+            if e["layer"] == layer and e["table_name"] == table and e["file_name"] is not None:
+                if e["file_name"] not in best or e["seq"] > best[e["file_name"]]["seq"]:
+                    best[e["file_name"]] = e
+        return list(best.values())
+
     def ledger(self, layer: str, table: str) -> DataFrame:
-        """Committed per-file entries of a delivery ledger, newest per file."""
-        c = self.commits().where((F.col("layer") == layer) & (F.col("table_name") == table)
-                                 & F.col("file_name").isNotNull())
-        return (c.groupBy("file_name").agg(F.max_by(F.struct(*c.columns), "seq").alias("e"))
-                .select("e.*"))
+        """Committed per-file entries of a ledger as a DataFrame (one row per file)."""
+        names = [f.split(" ")[0] for f in COMMIT_DDL.split(", ")]
+        return self.spark.createDataFrame(
+            [tuple(e[n] for n in names) for e in self.ledger_rows(layer, table)], COMMIT_DDL)
 
     def read(self, layer: str, table: str, with_deliveries: bool = True) -> DataFrame:
         """The published rows of a table (plus committed delivered files for bronze)."""
@@ -165,9 +188,8 @@ class Warehouse:
             raise LookupError(f"{layer}.{table} has not been published in {self.root}")
         df = self.spark.read.parquet(loc)
         if layer == "bronze" and with_deliveries:
-            done = [r["file_name"] for r in
-                    self.ledger("delivery", table).where(F.col("status") == "appended")
-                    .select("file_name").collect()]
+            done = [e["file_name"] for e in self.ledger_rows("delivery", table)
+                    if e["status"] == "appended"]
             if done:
                 keys = [file_key(f) for f in done]
                 extra = (self.spark.read.parquet(self.deliveries_dir(table))
@@ -176,12 +198,10 @@ class Warehouse:
         return df
 
     def adopt(self, layer: str, tables: dict[str, str]) -> None:
-        """Publish existing Parquet locations as tables of ``layer`` (no copy)."""
-        entries = []
-        for table, loc in tables.items():
-            rows = self.spark.read.parquet(loc).count()
-            entries.append({"layer": layer, "table_name": table, "location": loc, "rows": rows})
-        self.commit(entries)
+        """Publish existing Parquet locations as tables of ``layer`` (no copy, no scan;
+        their row counts are left unknown)."""
+        self.commit([{"layer": layer, "table_name": t, "location": loc, "rows": None}
+                     for t, loc in tables.items()])
 
 
     # Delivered files -------------------------------------------------------------------
