@@ -37,20 +37,21 @@ def decide_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, D.file_decisions(parsed, lines)
 
 
-def append_accepted(wh: Warehouse, parsed: DataFrame, decisions: DataFrame, kind: str,
+def append_accepted(wh: Warehouse, parsed: DataFrame, decisions: DataFrame | list, kind: str,
                     ledger_status: str = "appended") -> list[dict]:
     """Append the rows of accepted files of ``kind`` to their bronze table, once.
 
-    Files already in the ledger are skipped.  The accepted files' rows are
-    written into their per-file partitions in one job, then the ledger rows of
-    every decided file (accepted or rejected) are committed together.
-    Returns the committed ledger entries in arrival order.
+    ``decisions`` is the per-file decision table (or its collected rows: one
+    row per file).  Files already in the ledger are skipped.  The accepted
+    files' rows are written into their per-file partitions in one job, then
+    the ledger rows of every decided file (accepted or rejected) are committed
+    together.  Returns the committed ledger entries in arrival order.
     """
     table = {k: t for k, t in D.FILE_KINDS.values()}[kind]
-    done = wh.ledger("delivery", table).select("file_name")
-    pending = (decisions.where(F.col("kind") == kind)
-               .join(done, "file_name", "left_anti")
-               .orderBy("received_at", "file_name").collect())
+    done = {e["file_name"] for e in wh.ledger_rows("delivery", table)}
+    rows = decisions if isinstance(decisions, list) else decisions.collect()
+    pending = sorted((r for r in rows if r["kind"] == kind and r["file_name"] not in done),
+                     key=lambda r: (r["received_at"], r["file_name"]))
     if not pending:
         return []
     accepted = [r["file_name"] for r in pending if r["status"] == "loaded"]
@@ -69,11 +70,18 @@ def append_accepted(wh: Warehouse, parsed: DataFrame, decisions: DataFrame, kind
 
 
 def _ingest(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
+    """Parse the delivered lines once (kept for this run), decide every file and
+    append accepted files to their bronze tables."""
     lines = _lines(spark, source_dir)
     parsed, decisions = decide_files(lines)
-    for kind in ("customers", "sales"):
-        append_accepted(wh, parsed, decisions, kind)
-    return decisions
+    parsed = parsed.persist()
+    try:
+        decided = D.file_decisions(parsed, lines).collect()
+        for kind in ("customers", "sales"):
+            append_accepted(wh, parsed, decided, kind)
+    finally:
+        parsed.unpersist()
+    return spark.createDataFrame(decided, decisions.schema)
 
 
 def extract_csv_ingest(spark: SparkSession, source_dir: str,

@@ -1,8 +1,8 @@
 """Delivered CSV files held as raw lines (one row per line of a file).
 
 A delivery table has ``file_name``, ``line_no`` (1-based, line 1 the
-header), ``received_at`` and ``line``.  Each line is split and typed with
-Spark built-ins (a quote-aware split, ``try_cast`` and ``try_to_date``), so
+header), ``received_at`` and ``line``.  Each line is split by Spark's CSV
+parser (``from_csv``) and typed with ``try_cast`` and ``try_to_date``, so
 parsing runs in the executors like any projection.  A file is accepted or
 rejected whole: the per-file decision is a combining aggregate over the
 line-level checks.
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salesmart.schemas import BRONZE_DDL, MAX_TEXT_LENGTH, schema
 
@@ -22,10 +21,16 @@ FILE_KINDS = {
     "sales_details.csv": ("sales", "crm_sales_details"),
 }
 
-# Split on commas outside double quotes.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Widest delivered layout: sales lines have nine fields.
+_MAX_FIELDS = 9
+_RAW_LAYOUT = ", ".join(f"f{i} STRING" for i in range(_MAX_FIELDS))
+# CSV options: a bare empty field is NULL and a quoted empty field ("") the
+# empty string (an unused NULL token keeps the two apart); spaces are kept.
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"', "nullValue": "\u0000",
+                "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false"}
 
 
 def file_kind(file_name: Column) -> Column:
@@ -36,67 +41,75 @@ def file_kind(file_name: Column) -> Column:
     return expr
 
 
-def _unquote(raw: Column) -> Column:
-    """A bare empty field is NULL; a quoted field loses its quotes and un-doubles inner ones."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    body = F.substr(raw, F.lit(2), F.length(raw) - 2)
-    return (F.when(raw == "", F.lit(None).cast("string"))
-            .when(quoted, F.replace(body, F.lit('""'), F.lit('"')))
-            .otherwise(raw))
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _parse(value: Column, data_type: str) -> Column:
-    """``value`` typed as ``data_type`` (NULL when it does not parse)."""
+_CSV_OPTIONS_SQL = "map(" + ", ".join(
+    f"{_sql_text(k)}, {_sql_text(v) if k != 'nullValue' else chr(39) + chr(92) + 'u0000' + chr(39)}"
+    for k, v in _CSV_OPTIONS.items()) + ")"
+
+
+def _typed_sql(kind: str, field: str, data_type: str, prefix: str) -> str:
+    """SQL for one typed column: NULL unless the line is of ``kind`` and parses."""
     if data_type in ("bigint", "int"):
-        return F.when(value.rlike(_INTEGER), value.try_cast(data_type))
-    if data_type == "date":
-        return F.when(value.rlike(_ISO_DATE), F.try_to_date(value, "yyyy-MM-dd"))
-    return value
+        parsed = f"CASE WHEN {field} RLIKE '{_INTEGER}' THEN try_cast({field} AS {data_type}) END"
+    elif data_type == "date":
+        parsed = (f"CASE WHEN {field} RLIKE '{_ISO_DATE}' "
+                  f"THEN try_to_date({field}, 'yyyy-MM-dd') END")
+    else:
+        parsed = field
+    return f"CASE WHEN kind = '{kind}' THEN {parsed} END"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split, unquote and type every data line; add the line's failure reason.
+    """Split and type every data line; add the line's failure reason.
 
     Output: ``file_name, line_no, received_at, line, kind, reason`` followed by
     the typed columns of both kinds, prefixed ``c_`` (customers) and ``s_``
     (sales).  ``reason`` is NULL for a line that passes, otherwise the first
     failing check: ``field_count``, ``bad_value`` or ``too_long``.
 
-    Built in three narrow projections (split, type, check) so each stays a
-    small generated function.
+    Fields are split by ``from_csv`` (quoted fields may hold commas and
+    doubled quotes); the field count is the number of commas outside quotes
+    plus one, and a line with an unbalanced quote counts as a wrong field
+    count.  The three projections (split, type, check) are written as SQL
+    expressions so the plan is built in a few calls however many columns the
+    layouts have.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    split = (lines.where(F.col("line_no") > 1)
-             .select("file_name", "line_no", "received_at", "line",
-                     file_kind(F.col("file_name")).alias("kind"),
-                     F.transform(F.split(text, _FIELD_SPLIT, -1), _unquote).alias("_f")))
+    kind_sql = "CASE " + " ".join(
+        f"WHEN endswith(file_name, '{suffix}') THEN '{kind}'"
+        for suffix, (kind, _) in FILE_KINDS.items()) + " END"
+    base = lines.where("line_no > 1").selectExpr(
+        "file_name", "line_no", "received_at", "line", f"{kind_sql} AS kind",
+        "regexp_replace(line, '\\r$', '') AS _text")
+    split = base.selectExpr(
+        "file_name", "line_no", "received_at", "line", "kind",
+        f"from_csv(_text, '{_RAW_LAYOUT}', {_CSV_OPTIONS_SQL}) AS _f",
+        "CASE WHEN (length(_text) - length(replace(_text, '\"', ''))) % 2 = 0 "
+        "THEN length(regexp_replace(_text, '\"[^\"]*\"', '')) "
+        "- length(replace(regexp_replace(_text, '\"[^\"]*\"', ''), ',', '')) + 1 "
+        "ELSE -1 END AS _n")
     layouts = [("c_", "customers", schema(BRONZE_DDL["crm_cust_info"])),
                ("s_", "sales", schema(BRONZE_DDL["crm_sales_details"]))]
-    typed_cols = []
-    for prefix, kind, st in layouts:
-        for i, field in enumerate(st.fields):
-            value = F.get(F.col("_f"), i)
-            typed_cols.append(
-                F.when(F.col("kind") == kind, _parse(value, field.dataType.simpleString()))
-                .alias(prefix + field.name))
-    typed = split.select("*", *typed_cols)
-    reason = None
+    typed_cols, reasons, out = [], [], []
     for prefix, kind, st in layouts:
-        bad = F.lit(False)
-        too_long = F.lit(False)
-        for i, field in enumerate(st.fields):
-            raw = F.get(F.col("_f"), i)
-            if field.dataType.simpleString() == "string":
-                too_long = too_long | (F.coalesce(F.length(raw), F.lit(0)) > MAX_TEXT_LENGTH)
+        bad, too_long = [], []
+        for i, f in enumerate(st.fields):
+            t = f.dataType.simpleString()
+            typed_cols.append(f"{_typed_sql(kind, f'_f.f{i}', t, prefix)} AS {prefix}{f.name}")
+            out.append(prefix + f.name)
+            if t == "string":
+                too_long.append(f"coalesce(length(_f.f{i}), 0) > {MAX_TEXT_LENGTH}")
             else:
-                bad = bad | (raw.isNotNull() & F.col(prefix + field.name).isNull())
-        expr = (F.when(F.size("_f") != len(st.fields), F.lit("field_count"))
-                .when(bad, F.lit("bad_value")).when(too_long, F.lit("too_long")))
-        mine = F.col("kind") == kind
-        reason = F.when(mine, expr) if reason is None else reason.when(mine, expr)
-    out = [F.col(prefix + f.name) for prefix, _, st in layouts for f in st.fields]
-    return typed.select("file_name", "line_no", "received_at", "line", "kind",
-                        reason.alias("reason"), *out)
+                bad.append(f"(_f.f{i} IS NOT NULL AND {prefix}{f.name} IS NULL)")
+        reasons.append(
+            f"WHEN kind = '{kind}' THEN CASE WHEN _n <> {len(st.fields)} THEN 'field_count' "
+            f"WHEN {' OR '.join(bad) or 'false'} THEN 'bad_value' "
+            f"WHEN {' OR '.join(too_long) or 'false'} THEN 'too_long' END")
+    typed = split.selectExpr("*", *typed_cols)
+    return typed.selectExpr("file_name", "line_no", "received_at", "line", "kind",
+                            "CASE " + " ".join(reasons) + " END AS reason", *out)
 
 
 def file_decisions(parsed: DataFrame, all_lines: DataFrame | None = None) -> DataFrame:

@@ -89,28 +89,38 @@ class DeliveryStream:
         if not todo:
             return
         keys = [r["_file"] for r in todo]
+        # A replayed micro-batch rewrites its own staging folder, so staged
+        # lines are never duplicated and need no de-duplication shuffle.
         lines = (staged.where(F.col("_file").isin(keys))
-                 .dropDuplicates(["file_name", "line_no"])
-                 .select("file_name", "line_no", "received_at", "line"))
-        parsed, decisions = V.decide_files(lines)
-        decisions = decisions.cache()
-        accepted = [r["file_name"] for r in decisions.where(F.col("status") == "loaded")
-                    .select("file_name").collect()]
+                 .select("file_name", "line_no", "received_at", "line").persist())
+        parsed = D.parse_lines(lines).persist()
+        try:
+            self._publish(lines, parsed)
+        finally:
+            parsed.unpersist()
+            lines.unpersist()
+
+    def _publish(self, lines: DataFrame, parsed: DataFrame) -> None:
+        """Append the accepted files' rows, fold them into the daily totals and
+        commit the decisions (and the new totals version) in one commit."""
+        decided = D.file_decisions(parsed, lines).collect()
+        accepted = [r["file_name"] for r in decided if r["status"] == "loaded"]
+        kinds = {r["kind"] for r in decided if r["status"] == "loaded"}
         for kind, table in D.FILE_KINDS.values():
-            rows = (D.typed_rows(parsed.where(F.col("file_name").isin(accepted)), kind,
-                                 keep=("file_name",))
-                    .withColumn("_file", file_key_col(F.col("file_name"))).drop("file_name"))
-            if accepted:
+            if kind in kinds:
+                rows = (D.typed_rows(parsed.where(F.col("file_name").isin(accepted)), kind,
+                                     keep=("file_name",))
+                        .withColumn("_file", file_key_col(F.col("file_name")))
+                        .drop("file_name"))
                 self.wh.write_deliveries(table, rows)
+        tables = dict(D.FILE_KINDS.values())
         entries = [{"layer": "stream", "table_name": "files", "file_name": r["file_name"],
                     "status": r["status"], "rows": int(r["loaded_rows"]),
-                    "detail": f"{r['kind']}|{r['data_rows']}"}
-                   for r in decisions.collect()]
-        entries += [{"layer": "delivery", "table_name": table, "file_name": r["file_name"],
+                    "detail": f"{r['kind']}|{r['data_rows']}"} for r in decided]
+        entries += [{"layer": "delivery", "table_name": tables[r["kind"]],
+                     "file_name": r["file_name"],
                      "status": "appended" if r["status"] == "loaded" else "rejected",
-                     "rows": int(r["loaded_rows"])}
-                    for r in decisions.collect()
-                    for kind, table in D.FILE_KINDS.values() if r["kind"] == kind]
+                     "rows": int(r["loaded_rows"])} for r in decided if r["kind"] in tables]
         if self.daily_totals:
             sales = D.typed_rows(parsed.where(F.col("file_name").isin(accepted)), "sales",
                                  keep=("received_at",))
@@ -119,7 +129,6 @@ class DeliveryStream:
             entries.append({"layer": "stream", "table_name": "daily_sales", "location": loc,
                             "rows": n})
         self.wh.commit(entries)
-        decisions.unpersist()
 
     def merge_daily(self, contrib: DataFrame) -> DataFrame:
         loc = self.wh.location("stream", "daily_sales")
