@@ -216,3 +216,136 @@ def customer_upsert(spark: SparkSession, source_dir: str,
                      "rows": int(r["loaded_rows"])} for r in todo]
         wh.commit(entries)
     return wh.read("silver", "crm_cust_info")
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------------------
+# The delivered lines are split independently of the Spark parser: commas inside
+# double-quoted sections are masked, the line is split on the remaining commas,
+# and each field is unquoted (a bare empty field is NULL, "" an empty string).
+
+def _field(i: int) -> str:
+    return f"raw[{i}]"
+
+
+def _bad_int(i: int, sql_type: str) -> str:
+    v = _field(i)
+    return (f"({v} IS NOT NULL AND (NOT regexp_full_match({v}, '[+-]?[0-9]+') "
+            f"OR try_cast({v} AS {sql_type}) IS NULL))")
+
+
+def _bad_date(i: int) -> str:
+    v = _field(i)
+    return (f"({v} IS NOT NULL AND (NOT regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"OR try_strptime({v}, '%Y-%m-%d') IS NULL))")
+
+
+def _long(i: int) -> str:
+    return f"coalesce(length({_field(i)}), 0) > 50"
+
+
+_CUSTOMER_CHECK = (
+    "CASE WHEN n <> 7 THEN 'field_count' "
+    f"WHEN {_bad_int(1, 'BIGINT')} OR {_bad_date(7)} THEN 'bad_value' "
+    f"WHEN {' OR '.join(_long(i) for i in (2, 3, 4, 5, 6))} THEN 'too_long' END")
+_SALES_CHECK = (
+    "CASE WHEN n <> 9 THEN 'field_count' "
+    f"WHEN {_bad_int(3, 'BIGINT')} OR "
+    + " OR ".join(_bad_int(i, "INTEGER") for i in range(4, 10))
+    + " THEN 'bad_value' "
+    f"WHEN {_long(1)} OR {_long(2)} THEN 'too_long' END")
+
+PARSED_LINES_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, received_at, line,
+         CASE WHEN suffix(file_name, 'cust_info.csv') THEN 'customers'
+              WHEN suffix(file_name, 'sales_details.csv') THEN 'sales' END AS kind,
+         regexp_replace(line, '\\r$', '') AS t
+  FROM source_lines WHERE line_no > 1
+), s AS (
+  SELECT *,
+    CASE WHEN (length(t) - length(replace(t, '"', ''))) % 2 = 0
+         THEN length(regexp_replace(t, '"[^"]*"', '', 'g'))
+              - length(replace(regexp_replace(t, '"[^"]*"', '', 'g'), ',', '')) + 1
+         ELSE -1 END AS n,
+    list_transform(
+      string_split(array_to_string(list_transform(string_split(t, '"'),
+        lambda x, i: CASE WHEN i % 2 = 0 THEN replace(x, ',', chr(1)) ELSE x END), '"'), ','),
+      lambda f: CASE WHEN f = '' THEN NULL
+                WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                THEN replace(replace(substr(f, 2, length(f) - 2), chr(1), ','), '""', '"')
+                ELSE replace(f, chr(1), ',') END) AS raw
+  FROM l
+)
+SELECT file_name, line_no, received_at, line, kind, raw,
+       CASE kind WHEN 'customers' THEN {_CUSTOMER_CHECK} WHEN 'sales' THEN {_SALES_CHECK} END
+         AS reason
+FROM s
+"""
+
+FILE_DECISIONS_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL}),
+files AS (SELECT DISTINCT file_name FROM source_lines),
+agg AS (SELECT file_name, count(*) AS data_rows, count(reason) AS failing FROM p GROUP BY 1)
+SELECT f.file_name,
+       CASE WHEN suffix(f.file_name, 'cust_info.csv') THEN 'customers'
+            WHEN suffix(f.file_name, 'sales_details.csv') THEN 'sales' END AS kind,
+       CASE WHEN coalesce(a.failing, 0) > 0 THEN 'rejected' ELSE 'loaded' END AS status,
+       coalesce(a.data_rows, 0) AS data_rows,
+       CASE WHEN coalesce(a.failing, 0) > 0 THEN 0 ELSE coalesce(a.data_rows, 0) END AS loaded_rows
+FROM files f LEFT JOIN agg a ON f.file_name = a.file_name
+"""
+
+EXTRACT_CSV_INGEST_SQL = FILE_DECISIONS_SQL
+
+DELIVERY_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, reason, line FROM ({PARSED_LINES_SQL}) p WHERE reason IS NOT NULL
+"""
+
+EXTRACT_LOAD_CHECK_SQL = f"""
+WITH d AS ({FILE_DECISIONS_SQL}),
+h AS (
+  SELECT file_name,
+         list_transform(string_split(regexp_replace(line, '\\r$', ''), ','),
+                        lambda x: lower(trim(x))) AS names
+  FROM source_lines WHERE line_no = 1
+)
+SELECT d.file_name, d.data_rows AS source_rows, d.loaded_rows,
+       coalesce(h.names = CASE d.kind
+         WHEN 'customers' THEN ['cst_id', 'cst_key', 'cst_firstname', 'cst_lastname',
+                                'cst_marital_status', 'cst_gndr', 'cst_create_date']
+         WHEN 'sales' THEN ['sls_ord_num', 'sls_prd_key', 'sls_cust_id', 'sls_order_dt',
+                            'sls_ship_dt', 'sls_due_dt', 'sls_sales', 'sls_quantity',
+                            'sls_price'] END, false) AS header_matches,
+       d.data_rows = d.loaded_rows AS counts_match
+FROM d LEFT JOIN h ON d.file_name = h.file_name
+"""
+
+# Order date of an accepted sales line, parsed leniently (an impossible date is NULL).
+_ORDER_DATE_SQL = ("CASE WHEN length(raw[4]) = 8 "
+                   "THEN CAST(try_strptime(raw[4], '%Y%m%d') AS DATE) END")
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL}),
+d AS ({FILE_DECISIONS_SQL}),
+lag AS (
+  SELECT file_name, date_diff('day', {_ORDER_DATE_SQL}, CAST(received_at AS DATE)) AS lag
+  FROM p WHERE kind = 'sales'
+)
+SELECT d.file_name, max(p.received_at) AS received_at, d.data_rows,
+       (SELECT count(*) FROM lag WHERE lag.file_name = d.file_name AND lag.lag > 14) AS late_lines,
+       CAST((SELECT max(lag) FROM lag WHERE lag.file_name = d.file_name) AS INTEGER) AS max_lag_days
+FROM d JOIN p ON p.file_name = d.file_name
+WHERE d.kind = 'sales' AND d.status = 'loaded'
+GROUP BY d.file_name, d.data_rows
+"""
+
+SALES_INCREMENTAL_APPEND_SQL = f"""
+WITH d AS ({FILE_DECISIONS_SQL}),
+r AS (SELECT file_name, max(received_at) AS rcv FROM source_lines GROUP BY 1)
+SELECT d.file_name, CASE WHEN d.status = 'loaded' THEN 'appended' ELSE 'rejected' END AS status,
+       d.loaded_rows AS rows_appended,
+       CAST((SELECT count(*) FROM crm_sales_details)
+            + sum(d.loaded_rows) OVER (ORDER BY r.rcv, d.file_name) AS BIGINT) AS total_rows_after
+FROM d JOIN r ON d.file_name = r.file_name
+WHERE d.kind = 'sales'
+"""

@@ -225,3 +225,38 @@ def stream_daily_sales(spark: SparkSession, source_dir: str,
     else:
         proc.run(source_dir, "source_lines.parquet")
     return proc.daily()
+
+
+# Reference SQL (DuckDB): the stream's final result equals the batch outcome.
+
+def _reference_sql():
+    from salesmart.plans.deliveries import FILE_DECISIONS_SQL, PARSED_LINES_SQL
+    return FILE_DECISIONS_SQL, PARSED_LINES_SQL
+
+
+STREAM_EXTRACT_INGEST_SQL = _reference_sql()[0]
+
+_S, _Q, _P = "CAST(raw[7] AS INTEGER)", "CAST(raw[8] AS INTEGER)", "CAST(raw[9] AS INTEGER)"
+_PRICE = (f"CASE WHEN {_P} IS NULL OR {_P} <= 0 THEN CASE WHEN {_Q} IS NULL OR {_Q} = 0 "
+          f"THEN NULL ELSE {_S} // {_Q} END ELSE {_P} END")
+
+STREAM_DAILY_SALES_SQL = f"""
+WITH p AS ({_reference_sql()[1]}),
+d AS ({_reference_sql()[0]}),
+x AS (
+  SELECT CASE WHEN length(raw[4]) = 8 THEN CAST(try_strptime(raw[4], '%Y%m%d') AS DATE) END
+           AS order_date,
+         coalesce({_Q} * ({_PRICE}), {_S}, {_Q} * abs({_P})) AS amount, {_Q} AS qty,
+         CAST(p.received_at AS DATE) AS rcv
+  FROM p JOIN d ON p.file_name = d.file_name
+  WHERE p.kind = 'sales' AND d.status = 'loaded'
+)
+SELECT order_date,
+       count(*) FILTER (WHERE date_diff('day', order_date, rcv) <= 30) AS on_time_lines,
+       CAST(coalesce(sum(amount) FILTER (WHERE date_diff('day', order_date, rcv) <= 30), 0)
+            AS BIGINT) AS sales_amount,
+       CAST(coalesce(sum(qty) FILTER (WHERE date_diff('day', order_date, rcv) <= 30), 0)
+            AS BIGINT) AS quantity,
+       count(*) FILTER (WHERE date_diff('day', order_date, rcv) > 30) AS late_lines
+FROM x WHERE order_date IS NOT NULL GROUP BY 1
+"""
