@@ -44,10 +44,11 @@ def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]],
 
     A missing extract is skipped and its table keeps its previous rows; a
     value that does not fit its type fails that entry, which keeps its
-    previous rows, and the remaining entries are not run.  With ``atomic``
-    the tables that loaded are published together in one commit at the end
-    (and nothing is published after a failure); otherwise each table is
-    published as soon as it is written.
+    previous rows, and the remaining entries are not run.  The tables that
+    loaded are published together in one commit when the run ends (a stop
+    before that leaves every table on its previous rows, and rerunning the
+    full refresh loads them again).  With ``atomic`` nothing is published if
+    any entry failed.
     """
     report, staged = [], []
     failed = False
@@ -66,14 +67,11 @@ def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]],
             report.append({"table_name": table, "status": status, "rows": 0,
                            "seconds": seconds, "error": str(exc)[:500]})
             continue
-        entry = {"layer": "bronze", "table_name": table, "location": location, "rows": rows}
-        if atomic:
-            staged.append(entry)
-        else:
-            wh.commit([entry])
+        staged.append({"layer": "bronze", "table_name": table, "location": location,
+                       "rows": rows})
         report.append({"table_name": table, "status": "loaded", "rows": rows,
                        "seconds": time.perf_counter() - start})
-    if atomic and staged and not failed:
+    if staged and not (atomic and failed):
         wh.commit(staged)
     return report
 
