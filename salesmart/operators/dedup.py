@@ -72,8 +72,20 @@ def repeated_keys(df: DataFrame, key: str, name: str = "row_count") -> DataFrame
 
 
 def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
-    """Whole rows occurring more than once (NULL equal to NULL), with their counts."""
-    return group_count(df, df.columns, F.col(name) > 1, name)
+    """Whole rows occurring more than once (NULL equal to NULL), with their counts.
+
+    Grouping by every column would shuffle nearly every row, since most rows
+    are unique.  Instead a 64-bit hash of each row is counted first (the
+    shuffle carries hashes, not rows), only rows whose hash occurs more than
+    once are kept, and those candidates are grouped exactly by all columns,
+    so hash collisions cannot produce a wrong answer.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    hashed = df.withColumn("_h", row_hash)
+    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_h"))
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    return group_count(candidates, df.columns, F.col(name) > 1, name)
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
