@@ -95,3 +95,35 @@ def test_filter_pushed_into_scan(spark, small_dir):
         .executedPlan().toString()
     assert "PushedFilters: [In(cst_id" in plan or "PushedFilters: [IsNotNull(cst_id), In(cst_id" \
         in plan or "In(cst_id" in plan
+
+
+def test_salted_range_lookup_equals_broadcast(spark):
+    import datetime as dt
+    D = dt.date
+    # Made-up lines and versions: one hot product, ranges that do not overlap.
+    lines = spark.createDataFrame(
+        [(i, "hot" if i % 4 else "cold", D(2020, 1, 1) + dt.timedelta(days=i % 400))
+         for i in range(800)] + [(900, "hot", None), (901, "none", D(2020, 5, 1))],
+        "id int, key string, d date")
+    versions = spark.createDataFrame(
+        [("hot", 1, D(2020, 1, 1), D(2020, 6, 30)), ("hot", 2, D(2020, 7, 1), None),
+         ("cold", 3, D(2020, 3, 1), None)], "vkey string, v int, s date, e date")
+    cond = (F.col("s") <= F.col("d")) & (F.col("e").isNull() | (F.col("e") >= F.col("d")))
+    plain = lookup_join(lines, versions, "key", "vkey", extra=cond).select("id", "v").collect()
+    salted = lookup_join(lines, versions, "key", "vkey", extra=cond, broadcast_rows=0,
+                         hot_share=0.1, salts=4).select("id", "v").collect()
+    assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, salted), key=str)
+    assert len(plain) == 802
+
+
+def test_report_plans_stay_in_the_jvm(spark, small_dir):
+    from salesmart.plans import analytics, gold, profile, quality, silver
+    jobs = [silver.silver_sales_corrected, gold.sales_star, quality.whitespace_report,
+            quality.customer_version_report, quality.orphan_fact_rows,
+            analytics.monthly_sales_trend, analytics.cohort_retention,
+            analytics.shipping_lead_times, analytics.product_margin,
+            analytics.top_products_by_category, profile.source_profile]
+    for job in jobs:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        for marker in ("PythonUDF", "EvalPython", "ArrowEvalPython", "InPandas"):
+            assert marker not in plan, (job.__name__, marker)
