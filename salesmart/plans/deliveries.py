@@ -96,18 +96,17 @@ def delivery_quarantine(spark: SparkSession, source_dir: str,
                         warehouse: Warehouse | None = None) -> DataFrame:
     """Every data line that on its own would reject its file, with the first reason.
 
-    With a warehouse the failing lines are also written to its quarantine
-    folder, apart from any loaded rows.
+    The failing lines are written to the warehouse's quarantine layer, apart
+    from any loaded rows, and the published quarantine table is returned.
     """
+    wh = warehouse or Warehouse.fresh(spark)
     parsed = D.parse_lines(_lines(spark, source_dir))
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason",
                                                             "line")
-    if warehouse is not None:
-        location, rows, _ = warehouse.write_run("quarantine", "delivery_lines", bad)
-        warehouse.commit([{"layer": "quarantine", "table_name": "delivery_lines",
-                           "location": location, "rows": rows}])
-        return warehouse.spark.read.parquet(location)
-    return bad
+    location, rows, _ = wh.write_run("quarantine", "delivery_lines", bad)
+    wh.commit([{"layer": "quarantine", "table_name": "delivery_lines", "location": location,
+                "rows": rows}])
+    return wh.read("quarantine", "delivery_lines")
 
 
 def extract_load_check(spark: SparkSession, source_dir: str) -> DataFrame:
