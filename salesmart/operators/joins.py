@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # A fact key is hot when it holds at least this share of the fact's rows.
 DEFAULT_HOT_SHARE = 0.001
-# Number of salt buckets a hot key is spread over.
-DEFAULT_SALTS = 64
+# Rows of one hot key a single task should receive after salting.
+DEFAULT_ROWS_PER_TASK = 2_000_000
+# Most salt buckets one key is spread over.
+DEFAULT_MAX_SALTS = 4096
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
@@ -33,29 +35,32 @@ def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
 
 
 def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the rows (at most ``1/share`` of them).
+    """Keys holding at least ``share`` of the rows, with their row counts.
 
     The per-key counts combine map-side; only keys above the threshold survive,
-    so the result is bounded by ``1/share`` rows whatever the data size.
+    so the result has at most ``1/share`` rows whatever the data size.
     """
     threshold = df.count() * share
-    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= F.lit(threshold))
-            .select(F.col(key).alias("_hot_key")))
+    return (df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_hot_n"))
+            .where(F.col("_hot_n") >= F.lit(threshold)))
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 how: str = "left", extra: Column | None = None,
                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                hot_share: float = DEFAULT_HOT_SHARE, salts: int = DEFAULT_SALTS) -> DataFrame:
+                hot_share: float = DEFAULT_HOT_SHARE,
+                rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                max_salts: int = DEFAULT_MAX_SALTS) -> DataFrame:
     """Join every ``fact`` row to the ``dim`` rows whose ``dim_key`` equals ``fact_key``.
 
-    A dimension within ``broadcast_rows`` is broadcast (no shuffle of the
-    fact).  A larger one is joined by key, with the fact's hot keys salted:
-    a fact row of a hot key is sent to one of ``salts`` buckets chosen by a
-    hash of the row, and the dimension rows of hot keys are copied into every
-    bucket.  ``extra`` adds a non-equi condition (e.g. a validity range).
-    The dimension's columns must not clash with the fact's.
+    A dimension within ``broadcast_rows`` (counted) is broadcast, so the fact
+    is not shuffled.  A larger one is joined by key with the fact's hot keys
+    salted: a hot key with ``n`` fact rows is spread over
+    ``ceil(n / rows_per_task)`` buckets (at most ``max_salts``), each fact row
+    going to the bucket picked by a hash of the row, and that key's dimension
+    rows are copied into every bucket.  The hot-key table is bounded by
+    ``1/hot_share`` rows, so it is broadcast safely.  ``extra`` adds a
+    non-equi condition (e.g. a validity range).  Column names must not clash.
     """
     cond = fact[fact_key] == dim[dim_key]
     if extra is not None:
@@ -63,18 +68,22 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     if fits_broadcast(dim, broadcast_rows):
         return fact.join(F.broadcast(dim), cond, how)
 
-    hot = F.broadcast(hot_keys(fact, fact_key, hot_share))
+    hot = hot_keys(fact, fact_key, hot_share).select(
+        "_hot_key",
+        F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(F.col("_hot_n") / rows_per_task)))
+        .cast("int").alias("_salts"))
+    hot = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     fact_s = (fact.join(hot, fact[fact_key] == hot["_hot_key"], "left")
               .withColumn("_salt", F.when(F.col("_hot_key").isNotNull(),
-                                          F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-              .drop("_hot_key"))
+                                          F.pmod(row_hash, F.col("_salts"))).otherwise(F.lit(0)))
+              .drop("_hot_key", "_salts"))
     dim_s = (dim.join(hot, dim[dim_key] == hot["_hot_key"], "left")
-             .withColumn("_salt", F.explode(
-                 F.when(F.col("_hot_key").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1)))
+             .withColumn("_dim_salt", F.explode(
+                 F.when(F.col("_hot_key").isNotNull(),
+                        F.sequence(F.lit(0), F.col("_salts") - 1))
                  .otherwise(F.array(F.lit(0)))))
-             .drop("_hot_key")
-             .withColumnRenamed("_salt", "_dim_salt"))
+             .drop("_hot_key", "_salts"))
     cond = (fact_s[fact_key] == dim_s[dim_key]) & (fact_s["_salt"] == dim_s["_dim_salt"])
     if extra is not None:
         cond = cond & extra

@@ -37,7 +37,7 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
                                 "dkey string, val int")
     plain = lookup_join(fact, dim, "key", "dkey").select("id", "val").collect()
     salted = lookup_join(fact, dim, "key", "dkey", broadcast_rows=0, hot_share=0.1,
-                         salts=8).select("id", "val").collect()
+                         rows_per_task=50).select("id", "val").collect()
     assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, salted), key=str)
     assert len(plain) == 400 * 2 + 200 + 2
 
@@ -45,7 +45,8 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
 def test_hot_keys_are_bounded_by_share(spark):
     df = spark.createDataFrame([("a",)] * 50 + [("b",)] * 30 + [(f"c{i}",) for i in range(20)],
                                "k string")
-    assert sorted(r["_hot_key"] for r in hot_keys(df, "k", 0.25).collect()) == ["a", "b"]
+    got = {r["_hot_key"]: r["_hot_n"] for r in hot_keys(df, "k", 0.25).collect()}
+    assert got == {"a": 50, "b": 30}
 
 
 def test_latest_per_key_matches_window(spark):
@@ -111,7 +112,7 @@ def test_salted_range_lookup_equals_broadcast(spark):
     cond = (F.col("s") <= F.col("d")) & (F.col("e").isNull() | (F.col("e") >= F.col("d")))
     plain = lookup_join(lines, versions, "key", "vkey", extra=cond).select("id", "v").collect()
     salted = lookup_join(lines, versions, "key", "vkey", extra=cond, broadcast_rows=0,
-                         hot_share=0.1, salts=4).select("id", "v").collect()
+                         hot_share=0.1, rows_per_task=100).select("id", "v").collect()
     assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, salted), key=str)
     assert len(plain) == 802
 
@@ -127,3 +128,17 @@ def test_report_plans_stay_in_the_jvm(spark, small_dir):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         for marker in ("PythonUDF", "EvalPython", "ArrowEvalPython", "InPandas"):
             assert marker not in plan, (job.__name__, marker)
+
+
+def test_jobs_give_same_rows_through_the_salted_lookup(spark, odd_dir, monkeypatch):
+    import functools
+
+    from conftest import assert_matches_sql
+    from salesmart.operators import joins
+    from salesmart.plans import analytics, gold
+    forced = functools.partial(joins.lookup_join, broadcast_rows=0, rows_per_task=500)
+    monkeypatch.setattr(gold, "lookup_join", forced)
+    monkeypatch.setattr(analytics, "lookup_join", forced)
+    assert_matches_sql(gold.sales_star(spark, odd_dir), odd_dir, gold.SALES_STAR_SQL)
+    assert_matches_sql(analytics.sales_at_product_version(spark, odd_dir), odd_dir,
+                       analytics.SALES_AT_PRODUCT_VERSION_SQL)
