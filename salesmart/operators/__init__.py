@@ -2,7 +2,7 @@
 
 from salesmart.operators.dedup import (
     distinct_values, flag_newest, group_count, latest_per_key, rank_in_group, repeated_keys,
-    repeated_rows, top_n_per_group,
+    repeated_rows, sort_report, top_n_per_group,
 )
 from salesmart.operators.joins import (
     fits_broadcast, hot_keys, keys_not_in, lookup_join, maybe_broadcast, null_safe_join_keys,
@@ -14,5 +14,5 @@ __all__ = [
     "distinct_values", "fits_broadcast", "flag_newest", "group_count", "hot_keys",
     "keys_not_in", "latest_per_key", "lookup_join", "maybe_broadcast", "next_start_end",
     "null_safe_join_keys", "rank_in_group", "repeated_keys", "repeated_rows",
-    "surrogate_key", "top_n_per_group",
+    "sort_report", "surrogate_key", "top_n_per_group",
 ]

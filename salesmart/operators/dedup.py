@@ -107,3 +107,15 @@ def top_n_per_group(df: DataFrame, partition: Sequence[str], order: Sequence[Col
     limit before the shuffle, so each task ships at most ``n`` rows per group.
     """
     return rank_in_group(df, partition, order, name).where(F.col(name) <= n)
+
+
+def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Order a report by ``keys``; a leading ``-`` sorts that key descending.
+
+    NULLs sort as the largest value: last when ascending, first when
+    descending, so reports read the same as those of databases that treat
+    NULL as largest.  The sort is a range-partitioned global sort.
+    """
+    order = [F.desc_nulls_first(k[1:]) if k.startswith("-") else F.asc_nulls_last(k)
+             for k in keys]
+    return df.orderBy(*order)

@@ -142,3 +142,12 @@ def test_jobs_give_same_rows_through_the_salted_lookup(spark, odd_dir, monkeypat
     assert_matches_sql(gold.sales_star(spark, odd_dir), odd_dir, gold.SALES_STAR_SQL)
     assert_matches_sql(analytics.sales_at_product_version(spark, odd_dir), odd_dir,
                        analytics.SALES_AT_PRODUCT_VERSION_SQL)
+
+
+def test_sort_report_puts_nulls_as_largest(spark):
+    from salesmart.operators import sort_report
+    df = spark.createDataFrame([(1, "b"), (None, "a"), (2, None), (1, "a")], "x int, y string")
+    asc = [tuple(r) for r in sort_report(df, ["x", "-y"]).collect()]
+    assert asc == [(1, "b"), (1, "a"), (2, None), (None, "a")]
+    desc = [tuple(r) for r in sort_report(df, ["-x", "y"]).collect()]
+    assert desc == [(None, "a"), (2, None), (1, "a"), (1, "b")]
