@@ -144,6 +144,24 @@ def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
                       .otherwise(running).cast("bigint").alias("running_sales"))
 
 
+def daily_sales_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corrected sales per order date with a 7-day moving average.
+
+    One row per order date with lines: sales_amount and quantity (sums, 0 if
+    none), line_count, order_count (distinct orders) and moving_avg_7d, the
+    mean daily sales over the seven calendar days ending that date, days
+    without lines counting as zero.  The window runs over one row per day.
+    """
+    lines = _corrected_lines(spark, source_dir).where(F.col("sls_order_dt").isNotNull())
+    per = (lines.groupBy(F.col("sls_order_dt").alias("order_date"))
+           .agg(_sum0("sls_sales").alias("sales_amount"),
+                _sum0("sls_quantity").alias("quantity"),
+                F.count(F.lit(1)).alias("line_count"),
+                F.count_distinct("sls_ord_num").alias("order_count")))
+    week = Window.orderBy(F.unix_date("order_date")).rangeBetween(-6, 0)
+    return per.withColumn("moving_avg_7d", F.sum("sales_amount").over(week) / F.lit(7.0))
+
+
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """One summary row per sales order."""
     return (_corrected_lines(spark, source_dir).groupBy(F.col("sls_ord_num").alias("order_number"))
@@ -602,3 +620,15 @@ SELECT sls_prd_key AS product_number, CAST(count(*) AS DOUBLE) AS est_lines
 FROM crm_sales_details GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM crm_sales_details)
 """
+
+DAILY_SALES_DASHBOARD_SQL = f"""
+WITH d AS (
+  SELECT sls_order_dt AS order_date, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS sales_amount,
+         CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS quantity, count(*) AS line_count,
+         count(DISTINCT sls_ord_num) AS order_count
+  FROM {_LINES} l WHERE sls_order_dt IS NOT NULL GROUP BY 1
+)
+SELECT *, sum(sales_amount) OVER (ORDER BY order_date
+            RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0 AS moving_avg_7d
+FROM d
+"""
