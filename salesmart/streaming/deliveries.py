@@ -13,8 +13,6 @@ not depend on where micro-batches were cut.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -229,20 +227,15 @@ def stream_daily_sales(spark: SparkSession, source_dir: str,
 
 # Reference SQL (DuckDB): the stream's final result equals the batch outcome.
 
-def _reference_sql():
-    from salesmart.plans.deliveries import FILE_DECISIONS_SQL, PARSED_LINES_SQL
-    return FILE_DECISIONS_SQL, PARSED_LINES_SQL
-
-
-STREAM_EXTRACT_INGEST_SQL = _reference_sql()[0]
+STREAM_EXTRACT_INGEST_SQL = V.FILE_DECISIONS_SQL
 
 _S, _Q, _P = "CAST(raw[7] AS INTEGER)", "CAST(raw[8] AS INTEGER)", "CAST(raw[9] AS INTEGER)"
 _PRICE = (f"CASE WHEN {_P} IS NULL OR {_P} <= 0 THEN CASE WHEN {_Q} IS NULL OR {_Q} = 0 "
           f"THEN NULL ELSE {_S} // {_Q} END ELSE {_P} END")
 
 STREAM_DAILY_SALES_SQL = f"""
-WITH p AS ({_reference_sql()[1]}),
-d AS ({_reference_sql()[0]}),
+WITH p AS ({V.PARSED_LINES_SQL}),
+d AS ({V.FILE_DECISIONS_SQL}),
 x AS (
   SELECT CASE WHEN length(raw[4]) = 8 THEN CAST(try_strptime(raw[4], '%Y%m%d') AS DATE) END
            AS order_date,
