@@ -5,7 +5,7 @@ from salesmart.operators.dedup import (
     repeated_rows, sort_report, top_n_per_group,
 )
 from salesmart.operators.joins import (
-    fits_broadcast, hot_keys, keys_not_in, lookup_join, maybe_broadcast, null_safe_join_keys,
+    fits_broadcast, hot_keys, keys_not_in, lookup_join, maybe_broadcast,
 )
 from salesmart.operators.keys import surrogate_key
 from salesmart.operators.versions import next_start_end
@@ -13,6 +13,6 @@ from salesmart.operators.versions import next_start_end
 __all__ = [
     "distinct_values", "fits_broadcast", "flag_newest", "group_count", "hot_keys",
     "keys_not_in", "latest_per_key", "lookup_join", "maybe_broadcast", "next_start_end",
-    "null_safe_join_keys", "rank_in_group", "repeated_keys", "repeated_rows",
+    "rank_in_group", "repeated_keys", "repeated_rows",
     "sort_report", "surrogate_key", "top_n_per_group",
 ]

@@ -9,8 +9,6 @@ key that holds a third of the fact is spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,11 +112,3 @@ def keys_not_in(left: DataFrame, left_key: Column | str, right: DataFrame,
             .join(keys, F.col("_left_key") == F.col("_right_key"), "left_anti")
             .drop("_left_key"))
 
-
-def null_safe_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition equating ``keys`` with NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(right[k])
-        cond = part if cond is None else cond & part
-    return cond
