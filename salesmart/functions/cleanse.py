@@ -1,8 +1,9 @@
 """Text rules: trimming, code decoding and key normalisation.
 
-Each rule is a ``Column -> Column`` function so it can be used inside one
-``select`` (all rules read raw inputs, never each other's outputs) and stays
-inside whole-stage code generation.
+Each rule takes a column name and returns one Column built from a single SQL
+expression of Spark built-ins, so every rule can sit in one ``select`` (all
+rules read raw inputs, never each other's outputs), stays inside whole-stage
+code generation and costs one call to build however many branches it has.
 """
 
 from __future__ import annotations
@@ -13,34 +14,47 @@ from pyspark.sql import functions as F
 from salesmart.params import UNKNOWN
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def trim_spaces(c: Column | str) -> Column:
+def text(value: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def trim_spaces(c: str) -> Column:
     """Remove leading and trailing U+0020 spaces; tabs and other white space stay."""
-    return F.trim(_col(c))
+    return F.expr(f"trim({ident(c)})")
 
 
-def norm(c: Column | str) -> Column:
-    """Trimmed, upper-cased code used for look-ups."""
-    return F.upper(F.trim(_col(c)))
+def norm_sql(c: str) -> str:
+    """SQL for the trimmed, upper-cased code used for look-ups."""
+    return f"upper(trim({ident(c)}))"
 
 
-def decode(c: Column | str, mapping: dict[str, str], default: str = UNKNOWN) -> Column:
-    """Normalise a code, map it through ``mapping``; anything else (or NULL) is ``default``.
+def norm(c: str) -> Column:
+    return F.expr(norm_sql(c))
 
-    Several codes may map to one value; the mapping is applied as one CASE.
-    """
-    key = norm(c)
+
+def decode_sql(c: str, mapping: dict[str, str], default: str = UNKNOWN) -> str:
+    key = norm_sql(c)
     by_value: dict[str, list[str]] = {}
     for code, value in mapping.items():
         by_value.setdefault(value, []).append(code)
-    expr = None
-    for value, codes in by_value.items():
-        cond = key == codes[0] if len(codes) == 1 else key.isin(codes)
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    return expr.otherwise(F.lit(default))
+    branches = " ".join(
+        f"WHEN {key} IN ({', '.join(text(x) for x in codes)}) THEN {text(value)}"
+        for value, codes in by_value.items())
+    return f"CASE {branches} ELSE {text(default)} END"
+
+
+def decode(c: str, mapping: dict[str, str], default: str = UNKNOWN) -> Column:
+    """Normalise a code, map it through ``mapping``; anything else (or NULL) is ``default``.
+
+    Several codes may map to one value; the mapping is applied as one CASE.
+    """
+    return F.expr(decode_sql(c, mapping, default))
 
 
 # CRM marital-status codes.
@@ -55,56 +69,58 @@ PRODUCT_LINES = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring
 COUNTRY_CODES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 
 
-def marital_status(c: Column | str) -> Column:
+def marital_status(c: str) -> Column:
     return decode(c, MARITAL_STATUS)
 
 
-def gender_code(c: Column | str) -> Column:
+def gender_code(c: str) -> Column:
     return decode(c, GENDER_CODES)
 
 
-def gender_synonym(c: Column | str) -> Column:
+def gender_synonym(c: str) -> Column:
     return decode(c, GENDER_SYNONYMS)
 
 
-def product_line_name(c: Column | str) -> Column:
+def product_line_name(c: str) -> Column:
     return decode(c, PRODUCT_LINES)
 
 
-def country_name(c: Column | str) -> Column:
+def country_name(c: str) -> Column:
     """Spell out known country codes; NULL or blank is unknown; others trimmed, case kept."""
-    raw = _col(c)
-    trimmed = F.trim(raw)
-    key = F.upper(trimmed)
-    expr = None
+    key = norm_sql(c)
+    by_value: dict[str, list[str]] = {}
     for code, name in COUNTRY_CODES.items():
-        expr = (F.when(key == code, F.lit(name)) if expr is None
-                else expr.when(key == code, F.lit(name)))
-    return expr.when(raw.isNull() | (trimmed == ""), F.lit(UNKNOWN)).otherwise(trimmed)
+        by_value.setdefault(name, []).append(code)
+    branches = " ".join(
+        f"WHEN {key} IN ({', '.join(text(x) for x in codes)}) THEN {text(name)}"
+        for name, codes in by_value.items())
+    raw = ident(c)
+    return F.expr(f"CASE {branches} WHEN {raw} IS NULL OR trim({raw}) = '' "
+                  f"THEN {text(UNKNOWN)} ELSE trim({raw}) END")
 
 
-def strip_prefix(c: Column | str, prefix: str) -> Column:
+def strip_prefix(c: str, prefix: str) -> Column:
     """Remove one leading ``prefix`` (case-sensitive, nothing trimmed first)."""
-    raw = _col(c)
-    return F.when(raw.startswith(prefix), F.substring(raw, len(prefix) + 1, 1 << 30)).otherwise(raw)
+    raw = ident(c)
+    return F.expr(f"CASE WHEN startswith({raw}, {text(prefix)}) "
+                  f"THEN substring({raw}, {len(prefix) + 1}) ELSE {raw} END")
 
 
-def remove_all(c: Column | str, text: str) -> Column:
-    """Remove every occurrence of ``text``."""
-    return F.replace(_col(c), F.lit(text), F.lit(""))
+def remove_all(c: str, value: str) -> Column:
+    """Remove every occurrence of ``value``."""
+    return F.expr(f"replace({ident(c)}, {text(value)}, '')")
 
 
-def category_id(raw_key: Column | str) -> Column:
+def category_id(raw_key: str) -> Column:
     """Category id of a raw product key: its first five characters, '-' as '_'."""
-    return F.translate(F.substring(_col(raw_key), 1, 5), "-", "_")
+    return F.expr(f"translate(substring({ident(raw_key)}, 1, 5), '-', '_')")
 
 
-def product_number(raw_key: Column | str) -> Column:
+def product_number(raw_key: str) -> Column:
     """Product number of a raw product key: from the seventh character on."""
-    return F.substring(_col(raw_key), 7, 1 << 30)
+    return F.expr(f"substring({ident(raw_key)}, 7)")
 
 
-def has_outer_spaces(c: Column | str) -> Column:
+def has_outer_spaces(c: str) -> Column:
     """True when a value differs from itself with outer spaces removed (NULL gives NULL)."""
-    raw = _col(c)
-    return raw != F.trim(raw)
+    return F.expr(f"{ident(c)} <> trim({ident(c)})")

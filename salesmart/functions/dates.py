@@ -7,14 +7,17 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmart.functions.cleanse import ident
 
-def _eight_characters(raw: Column) -> Column:
-    """True when the decimal text of an integer (sign included) is eight characters."""
-    return ((raw >= 10_000_000) & (raw <= 99_999_999)) | ((raw >= -9_999_999) & (raw <= -1_000_000))
 
+def _eight_characters_sql(raw: str) -> str:
+    """SQL: the decimal text of an integer (sign included) is eight characters."""
+    return (f"(({raw} BETWEEN 10000000 AND 99999999) "
+            f"OR ({raw} BETWEEN -9999999 AND -1000000))")
 
-def int_date(c: Column | str, strict: bool = True) -> Column:
-    """Parse a ``yyyymmdd`` integer into a DATE.
+
+def int_date(c: str, strict: bool = True) -> Column:
+    """Parse a ``yyyymmdd`` integer column into a DATE.
 
     NULL, 0 and values whose decimal text (sign included) is not eight
     characters give NULL.  With ``strict`` an eight-character value that is
@@ -23,23 +26,19 @@ def int_date(c: Column | str, strict: bool = True) -> Column:
     arithmetically from the integer's digits, not by formatting and parsing
     text.
     """
-    raw = F.col(c) if isinstance(c, str) else c
-    year = F.call_function("div", raw, F.lit(10_000)).cast("int")
-    month = F.pmod(F.call_function("div", raw, F.lit(100)), F.lit(100)).cast("int")
-    day = F.pmod(raw, F.lit(100)).cast("int")
-    if strict:
-        parsed = F.make_date(year, month, day)
-    else:
-        parsed = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0),
-                                          F.lit(0)).cast("date")
-    return F.when(_eight_characters(raw), parsed)
-
-
-def int_date_fails(c: Column | str, as_of: _dt.date) -> Column:
+    raw = ident(c)
+    parts = f"CAST({raw} div 10000 AS INT), CAST(pmod({raw} div 100, 100) AS INT), " \
+            f"CAST(pmod({raw}, 100) AS INT)"
+    parsed = (f"make_date({parts})" if strict
+              else f"CAST(try_make_timestamp_ntz({parts}, 0, 0, 0) AS DATE)")
+    return F.expr(f"CASE WHEN {_eight_characters_sql(raw)} THEN {parsed} END")
+
+
+def int_date_fails(c: str, as_of: _dt.date) -> Column:
     """True for an implausible integer date: <= 0, not eight characters, or after ``as_of``."""
-    raw = F.col(c) if isinstance(c, str) else c
+    raw = ident(c)
     limit = as_of.year * 10000 + as_of.month * 100 + as_of.day
-    return (raw <= 0) | ~_eight_characters(raw) | (raw > limit)
+    return F.expr(f"({raw} <= 0 OR NOT {_eight_characters_sql(raw)} OR {raw} > {limit})")
 
 
 def years_between_whole(born: Column, on: Column) -> Column:

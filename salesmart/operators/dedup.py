@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_last_key(c: Column) -> list[Column]:
-    """Sort-key parts that order ``c`` ascending with NULLs last under min()."""
-    return [c.isNull(), c]
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str, ties: Sequence[str] = ()) -> DataFrame:
@@ -24,24 +23,21 @@ def latest_per_key(df: DataFrame, key: str, ts: str, ties: Sequence[str] = ()) -
     partially on the map side, so a key holding a large share of the rows never
     lands whole on one task.
     """
-    cols = df.columns
     kind = dict(df.dtypes)[ts]
     if kind == "date":
-        age = -F.unix_date(F.col(ts))
+        age = f"-unix_date({_ident(ts)})"
     elif kind.startswith("timestamp"):
-        age = -F.unix_micros(F.col(ts).cast("timestamp"))
+        age = f"-unix_micros(CAST({_ident(ts)} AS TIMESTAMP))"
     else:
         raise TypeError(f"{ts} must be a date or timestamp, not {kind}")
-    rank = F.struct(
-        F.col(ts).isNotNull().alias("_dated"),
-        age.alias("_age"),
-        *[part.alias(f"_t{i}_{j}") for i, t in enumerate(ties)
-          for j, part in enumerate(_null_last_key(F.col(t)))],
-    )
-    picked = (df.where(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_row")))
-    return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
+    # min() of this struct: undated rows first, then the latest date, then the
+    # tie columns ascending with NULLs last.
+    rank = ", ".join([f"{_ident(ts)} IS NOT NULL", age]
+                     + [f"{_ident(t)} IS NULL, {_ident(t)}" for t in ties])
+    row = ", ".join(_ident(c) for c in df.columns)
+    picked = (df.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.expr(f"min_by(struct({row}), struct({rank}))").alias("_row")))
+    return picked.select("_row.*")
 
 
 def flag_newest(df: DataFrame, key: str, ts: str, name: str = "newest") -> DataFrame:

@@ -187,10 +187,10 @@ def sales_consistency_report(spark: SparkSession, source_dir: str) -> DataFrame:
     triples = (_src(spark, source_dir, "crm_sales_details").where(bad)
                .select(s.alias("old_sales"), q.alias("quantity"), p.alias("old_price"))
                .distinct())
-    os_, oq, op = F.col("old_sales"), F.col("quantity"), F.col("old_price")
-    return triples.select("old_sales", "quantity", "old_price",
-                          R.repaired_sales(os_, oq, op).alias("new_sales"),
-                          R.repaired_price(os_, oq, op).alias("new_price"))
+    return triples.select(
+        "old_sales", "quantity", "old_price",
+        R.repaired_sales("old_sales", "quantity", "old_price").alias("new_sales"),
+        R.repaired_price("old_sales", "quantity", "old_price").alias("new_price"))
 
 
 def birthdate_range_report(spark: SparkSession, source_dir: str,
@@ -295,7 +295,7 @@ def customer_key_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
 def _mapping(df: DataFrame, col: str, rule) -> DataFrame:
     return (df.groupBy(F.col(col).alias("raw_value"))
             .agg(F.count(F.lit(1)).alias("row_count"))
-            .select("raw_value", rule(F.col("raw_value")).alias("clean_value"), "row_count"))
+            .select("raw_value", rule("raw_value").alias("clean_value"), "row_count"))
 
 
 def gender_mapping_audit(spark: SparkSession, source_dir: str) -> DataFrame:

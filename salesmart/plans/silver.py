@@ -78,7 +78,7 @@ def clean_sales(sales: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS,
     falls back to its unit price); ``corrected=True`` rebuilds the amount as
     quantity times the repaired price.
     """
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    s, q, p = "sls_sales", "sls_quantity", "sls_price"
     amount = R.corrected_sales(s, q, p) if corrected else R.repaired_sales(s, q, p)
     return sales.select(
         "sls_ord_num",

@@ -178,9 +178,9 @@ def daily_contributions(sales: DataFrame, allowed_lateness_days: int) -> DataFra
     ignored; a line is late when its order date is more than
     ``allowed_lateness_days`` before the date it was received.
     """
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     cleaned = sales.select(R.int_date("sls_order_dt", strict=False).alias("order_date"),
-                           R.corrected_sales(s, q, p).alias("amount"), q.alias("qty"),
+                           R.corrected_sales("sls_sales", "sls_quantity", "sls_price")
+                           .alias("amount"), F.col("sls_quantity").alias("qty"),
                            F.to_date("received_at").alias("rcv_date"))
     late = F.datediff("rcv_date", "order_date") > allowed_lateness_days
     return (cleaned.where(F.col("order_date").isNotNull())

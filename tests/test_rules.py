@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart import functions as R
 from salesmart.operators import keys_not_in
@@ -36,9 +35,8 @@ REPAIR_CASES = [
 
 def test_sales_and_price_repairs(spark):
     df = spark.createDataFrame([c[:3] for c in REPAIR_CASES], "s int, q int, p int")
-    s, q, p = F.col("s"), F.col("q"), F.col("p")
-    out = df.select("s", "q", "p", R.repaired_sales(s, q, p), R.repaired_price(s, q, p),
-                    R.corrected_sales(s, q, p)).collect()
+    out = df.select("s", "q", "p", R.repaired_sales("s", "q", "p"),
+                    R.repaired_price("s", "q", "p"), R.corrected_sales("s", "q", "p")).collect()
     assert sorted(map(tuple, out), key=str) == sorted(REPAIR_CASES, key=str)
 
 
