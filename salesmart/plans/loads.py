@@ -217,7 +217,8 @@ REFRESH_STAGES = ("bronze", "silver", "gold")
 def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
                       load_ts: _dt.datetime = DEFAULT_LOAD_TS,
                       warehouse: Warehouse | None = None, refresh_id: str = "refresh",
-                      stop_after: str | None = None) -> DataFrame:
+                      stop_after: str | None = None,
+                      manifest: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Full refresh from the extracts through bronze and silver to gold.
 
     Each stage publishes in one commit and records its completion under
@@ -225,6 +226,8 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DE
     completed stage, and every stage is a full refresh of its layer, so a
     stop at any point followed by a rerun gives the same final rows.
     ``stop_after`` ends the run after the named stage (to resume later).
+    ``manifest`` names the extract of each bronze table (CSV or Parquet); by
+    default the source tables of ``source_dir``.
     """
     wh = warehouse or Warehouse.fresh(spark)
     done = {r["status"] for r in wh.commits()
@@ -233,7 +236,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DE
     for stage in REFRESH_STAGES:
         if stage not in done:
             if stage == "bronze":
-                report = load_bronze(wh, default_manifest(source_dir), atomic=True)
+                report = load_bronze(wh, manifest or default_manifest(source_dir), atomic=True)
                 bad = [r for r in report if r["status"] != "loaded"]
                 if bad:
                     raise RuntimeError(f"bronze load incomplete: {bad}")
