@@ -22,7 +22,14 @@ def build_session(app_name: str = "salesmart", master: str | None = None,
     conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Shuffle partitions are coalesced towards this size after each stage.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A join partition 5x the median and above 512 MB is split.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        # Input splits of up to 256 MB per task.
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
