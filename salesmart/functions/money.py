@@ -20,13 +20,13 @@ def _price_sql(s: str, q: str, p: str) -> str:
 
 
 def repaired_sales(s: str, q: str, p: str) -> Column:
-    """Sales amount as the original load computes it.
+    """Sales amount by the compatible rule.
 
     ``q * |p|`` when the price is missing or not positive, or the amount
     differs from ``q * |p|`` (a comparison with NULL does not count as a
     difference); otherwise the unit price itself.  The fallback to the price
-    is a known flaw of the original rules, kept for compatibility; see
-    :func:`corrected_sales`.
+    is a known flaw of this rule, kept so results stay comparable with
+    existing reports; see :func:`corrected_sales`.
     """
     s_, q_, p_ = ident(s), ident(q), ident(p)
     rebuilt = f"{q_} * abs({p_})"

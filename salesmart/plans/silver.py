@@ -74,7 +74,7 @@ def clean_sales(sales: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS,
                 corrected: bool = False) -> DataFrame:
     """Parse the integer dates and repair sales amount and price.
 
-    ``corrected=False`` reproduces the original rule (a valid line's amount
+    ``corrected=False`` keeps the compatible rule (a valid line's amount
     falls back to its unit price); ``corrected=True`` rebuilds the amount as
     quantity times the repaired price.
     """
