@@ -99,12 +99,15 @@ def load_silver(wh: Warehouse, as_of: _dt.date = DEFAULT_AS_OF,
     return report
 
 
+# Model table -> silver table of the warehouse.
+_SILVER_TABLES = {"customers": "crm_cust_info", "products": "crm_prd_info",
+                  "sales": "crm_sales_details", "demographics": "erp_cust_az12",
+                  "locations": "erp_loc_a101", "categories": "erp_px_cat_g1v2"}
+
+
 def silver_from_warehouse(wh: Warehouse) -> G.GoldModel:
-    def r(t):
-        return wh.read("silver", t)
-    return G.GoldModel(customers=r("crm_cust_info"), products=r("crm_prd_info"),
-                       sales=r("crm_sales_details"), demographics=r("erp_cust_az12"),
-                       locations=r("erp_loc_a101"), categories=r("erp_px_cat_g1v2"))
+    """The published silver tables of a warehouse as a gold model's inputs."""
+    return G.GoldModel(lambda name: wh.read("silver", _SILVER_TABLES[name]))
 
 
 def _db(wh: Warehouse, layer: str) -> str:
