@@ -35,14 +35,19 @@ def _power(direction: str, base: np.uint64, n: int) -> np.ndarray:
     return have[:n]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One 64-bit hash per white-space separated word, ignoring the case of A-Z."""
+def word_hashes(text: bytes, separators: np.ndarray = _IS_SPACE, first: int | None = None) -> np.ndarray:
+    """One 64-bit hash per word, or per word's ``first`` bytes, ignoring the case of A-Z.
+
+    ``separators`` says for each of the 256 byte values whether it ends a word.
+    """
     raw = np.frombuffer(text, np.uint8)
-    word = np.concatenate(([False], ~_IS_SPACE[raw], [False]))
+    word = np.concatenate(([False], ~separators[raw], [False]))
     edges = np.flatnonzero(word[1:] != word[:-1])
     start, end = edges[::2], edges[1::2]
     if not len(start):
         return np.empty(0, np.uint64)
+    if first is not None:
+        end = np.minimum(end, start + first)
     # A word's polynomial hash is a difference of prefix sums, shifted to power 0.
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_VALUES[raw] * _power("up", _BASE, len(raw)), out=sums[1:])
@@ -63,3 +68,13 @@ def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
     for i in range(width):
         rolled = mix(rolled * _BASE + words[i:i + count])
     return np.unique(rolled)
+
+
+def byte_ngrams(text: bytes, size: int) -> np.ndarray:
+    """One hash per run of ``size`` bytes, ignoring the case of A-Z."""
+    values = _VALUES[np.frombuffer(text, np.uint8)]
+    count = max(len(values) - size + 1, 0)
+    rolled = np.full(count, size, np.uint64)
+    for i in range(size):
+        rolled = mix(rolled * _BASE + values[i:i + count])
+    return rolled
