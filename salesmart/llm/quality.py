@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from salesmart.llm.labelled import is_held_out, labelled_sample
 
 SAMPLE = 1500       # labelled documents the network is fitted on, at most
-EPOCHS = 4
+STEPS = 400         # batches the network learns from
 BATCH = 16          # documents per step
 FILTERS = 16
 WIDTH = 5           # bytes a filter sees
-STEP = 128          # bytes between chunks; a chunk is two steps long
+STRIDE = 128        # bytes between chunks; a chunk is two strides long
 HIDDEN = 8
-SEGMENT = 1 << 13   # steps convolved at once, to bound memory on long texts
+SEGMENT = 1 << 13   # strides convolved at once, to bound memory on long texts
 GOOD_FROM = 0.7     # lowest score that counts as good
 
 
@@ -36,20 +36,20 @@ def start_network(seed: int = 0) -> dict[str, np.ndarray]:
 
 def _convolve(net: dict[str, np.ndarray], raw: np.ndarray, places: bool):
     """Strongest response of each filter per step of bytes, and where it lies."""
-    steps = -(-len(raw) // STEP)
-    padded = np.zeros(steps * STEP + WIDTH - 1, np.uint8)
+    steps = -(-len(raw) // STRIDE)
+    padded = np.zeros(steps * STRIDE + WIDTH - 1, np.uint8)
     padded[:len(raw)] = raw
     best, at = [], []
     for first in range(0, steps, SEGMENT):
-        count = min(SEGMENT, steps - first) * STEP
-        part = padded[first * STEP:first * STEP + count + WIDTH - 1]
+        count = min(SEGMENT, steps - first) * STRIDE
+        part = padded[first * STRIDE:first * STRIDE + count + WIDTH - 1]
         response = net["filters"][0].take(part[:count], axis=0)
         for i in range(1, WIDTH):
             response += net["filters"][i].take(part[i:i + count], axis=0)
-        response = response.reshape(-1, STEP, FILTERS)
+        response = response.reshape(-1, STRIDE, FILTERS)
         best.append(response.max(axis=1))
         if places:
-            at.append(response.argmax(axis=1) + (first + np.arange(len(response))[:, None]) * STEP)
+            at.append(response.argmax(axis=1) + (first + np.arange(len(response))[:, None]) * STRIDE)
     return np.concatenate(best), np.concatenate(at) if places else None, padded
 
 
@@ -90,21 +90,20 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 0) -> dict[str, np.nda
     net, rng = start_network(seed), np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in net.items()}
     spread = {k: np.zeros_like(v) for k, v in net.items()}
-    step, steps = 0, EPOCHS * -(-len(texts) // BATCH)
-    for _ in range(EPOCHS):
-        order = rng.permutation(len(texts))
-        for first in range(0, len(order), BATCH):
-            total = {k: np.zeros_like(v) for k, v in net.items()}
-            chosen = order[first:first + BATCH]
-            for i in chosen:
-                _gradient(net, texts[i], labels[i], total)
-            step += 1
-            rate = 0.02 * (1 - step / (steps + 1))
-            for k in net:
-                gradient = total[k] / len(chosen)
-                mean[k] += 0.1 * (gradient - mean[k])
-                spread[k] += 0.01 * (gradient ** 2 - spread[k])
-                net[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-6)
+    # The documents in random order, over and over.
+    rounds = -(-STEPS * BATCH // max(len(texts), 1))
+    order = np.concatenate([rng.permutation(len(texts)) for _ in range(rounds)])
+    for step in range(1, STEPS + 1 if texts else 1):
+        chosen = order[(step - 1) * BATCH:step * BATCH]
+        total = {k: np.zeros_like(v) for k, v in net.items()}
+        for i in chosen:
+            _gradient(net, texts[i], labels[i], total)
+        rate = 0.02 * (1 - step / (STEPS + 1))
+        for k in net:
+            gradient = total[k] / len(chosen)
+            mean[k] += 0.1 * (gradient - mean[k])
+            spread[k] += 0.01 * (gradient ** 2 - spread[k])
+            net[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-6)
     return net
 
 
