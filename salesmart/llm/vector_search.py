@@ -1,7 +1,7 @@
 """Exact top-k inner products by reading sorted lists, without random access.
 
 A block of vectors keeps one list per dimension, sorted by that component. A query
-reads all lists from their best end, in equal steps, and keeps for every vector a
+reads all lists from their best end, to growing depths, and keeps for every vector a
 lower and an upper bound of its score: the sum of what was read, plus the worst or
 the best that unread lists can still give. Reading stops when no vector outside
 the current candidates can reach the k-th best score; the candidates' final scores
@@ -23,7 +23,7 @@ SCALE = 256
 BLOCK = 2048       # vectors that share one set of sorted lists
 GROUP = 16384      # vectors that one task reads, block by block
 QUERIES = 2048     # queries of one task
-STEPS = 16         # equal parts in which a list is read
+BATCH = 256        # queries that read the lists together
 FEW = 32           # candidates few enough to resolve at once
 
 
@@ -34,36 +34,47 @@ def quantise(vector: Column) -> Column:
 
 
 class SortedLists:
-    """The vectors of one block with a list of rows per dimension, ascending by component."""
+    """The vectors of one block with a list of rows per dimension, sorted by component.
+
+    A query reads a dimension's list from the top where its own component is
+    positive and from the bottom where it is negative, so a batch of queries shares
+    what was read up to one depth.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-
-    def search(self, own_id: int, query: np.ndarray, k: int, reach: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of all rows that can be among the k best and score at least ``reach``."""
-        n, columns = len(self.ids), np.arange(len(query))
-        # Each list in reading order: the largest contributions to this query first.
-        rows = np.where(query > 0, self.order[::-1], self.order)
-        worst = self.vectors[rows[-1], columns] * query
-        unread = np.ones(self.vectors.shape, np.int64)
-        candidates = np.arange(n)
-        step = max(n // STEPS, 1)
-        for at in range(0, n, step):
-            part = rows[at:at + step]
-            unread[part, columns] = 0
-            frontier = self.vectors[part[-1], columns] * query
-            read = (self.vectors * (1 - unread)) @ query
-            lower = np.where(self.ids == own_id, np.iinfo(np.int64).min, read + unread @ worst)
+        order = np.argsort(vectors, axis=0, kind="stable")
+        self.sorted = np.take_along_axis(vectors, order, axis=0)
+        self.place = np.argsort(order, axis=0)   # of each row in each list, from the bottom
+
+    def bounds(self, depth: int, up: np.ndarray, down: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lowest and highest scores (row, query) after reading ``depth`` entries of every list."""
+        from_top, from_bottom = self.place >= len(self.ids) - depth, self.place < depth
+        low = (np.where(from_top, self.vectors, self.sorted[0]) @ up
+               + np.where(from_bottom, self.vectors, self.sorted[-1]) @ down)
+        high = (np.where(from_top, self.vectors, self.sorted[-depth]) @ up
+                + np.where(from_bottom, self.vectors, self.sorted[depth - 1]) @ down)
+        return low, high
+
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int, reach: np.ndarray):
+        """(query, id, score) of all rows that can be among a query's k best and score its ``reach``."""
+        n, open_queries, found = len(self.ids), np.arange(len(own)), []
+        up, down = np.maximum(queries, 0).T, np.minimum(queries, 0).T
+        depth = max(n // 16, 1)
+        while len(open_queries):
+            low, high = self.bounds(depth, up[:, open_queries], down[:, open_queries])
+            other = self.ids[:, None] != own[open_queries]
             if n > k:
-                kth = np.partition(lower, n - k)[n - k]
-                reach = kth if reach is None else max(reach, kth)
-            if reach is not None:
-                candidates = np.flatnonzero(read + unread @ frontier >= reach)
-            if len(candidates) <= max(FEW, k):
-                break
-        candidates = candidates[self.ids[candidates] != own_id]
-        return self.ids[candidates], self.vectors[candidates] @ query
+                low[~other] = -np.inf if low.dtype == np.float64 else np.iinfo(np.int64).min
+                reach[open_queries] = np.maximum(reach[open_queries], np.partition(low, n - k, axis=0)[n - k])
+            candidates = other & (high >= reach[open_queries])
+            # Few candidates are resolved now; other queries read on, at last to the end.
+            done = (candidates.sum(axis=0) <= max(FEW, k)) | (depth == n)
+            row, query = np.nonzero(candidates & done)
+            query = open_queries[query]
+            found.append((query, self.ids[row], np.einsum("ij,ij->i", self.vectors[row], queries[query])))
+            open_queries, depth = open_queries[~done], min(2 * depth, n)
+        return [np.concatenate(part) for part in zip(*found)]
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -80,20 +91,26 @@ def _search_task(k: int):
         width = max(pc.max(pc.list_value_length(table["vector"])).as_py(), 1)
         is_query = np.array(table["is_query"].to_pylist())
         ids, vectors = table["vec_id"].to_numpy(), _matrix(table["vector"], width)
-        queries, members = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+        if width * float(np.abs(vectors).max()) ** 2 < 2 ** 53:
+            vectors = vectors.astype(np.float64)   # still exact, and much faster to multiply
+        asked, members = np.flatnonzero(is_query), np.flatnonzero(~is_query)
         blocks = [SortedLists(ids[part], vectors[part])
                   for part in np.split(members, range(BLOCK, len(members), BLOCK)) if len(part)]
-        found = []
-        for q in queries:
-            best_ids, best = np.empty(0, np.int64), np.empty(0, np.int64)
+        found = [np.empty((3, 0), np.int64)]
+        for first in range(0, len(asked), BATCH):
+            batch = asked[first:first + BATCH]
+            best = np.empty((3, 0), np.int64)   # query in the batch, id, score
+            reach = np.full(len(batch), np.iinfo(np.int64).min, vectors.dtype)
             for block in blocks:
-                new_ids, new = block.search(ids[q], vectors[q], k, best[-1] if len(best) == k else None)
-                best_ids, best = np.append(best_ids, new_ids), np.append(best, new)
-                order = np.lexsort((best_ids, -best))[:k]
-                best_ids, best = best_ids[order], best[order]
-            found.append((np.full(len(best), ids[q]), best_ids, best))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+                best = np.hstack((best, np.array(block.search(ids[batch], vectors[batch], k, reach), np.int64)))
+                best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+                start = np.searchsorted(best[0], np.arange(len(batch)))
+                rank = np.arange(best.shape[1]) - start[best[0]]
+                reach[best[0, rank == k - 1]] = best[2, rank == k - 1]
+                best = best[:, rank < k]
+            best[0] = ids[batch][best[0]]
+            found.append(best)
+        return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
     return search
 
 
