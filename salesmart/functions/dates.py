@@ -31,7 +31,10 @@ def int_date(c: str, strict: bool = True) -> Column:
             f"CAST(pmod({raw}, 100) AS INT)"
     parsed = (f"make_date({parts})" if strict
               else f"CAST(try_make_timestamp_ntz({parts}, 0, 0, 0) AS DATE)")
-    return F.expr(f"CASE WHEN {_eight_characters_sql(raw)} THEN {parsed} END")
+    negative = (f"CAST(raise_error(concat('not a calendar date: ', {raw})) AS DATE)" if strict
+                else "CAST(NULL AS DATE)")
+    return F.expr(f"CASE WHEN {_eight_characters_sql(raw)} THEN "
+                  f"CASE WHEN {raw} < 0 THEN {negative} ELSE {parsed} END END")
 
 
 def int_date_fails(c: str, as_of: _dt.date) -> Column:

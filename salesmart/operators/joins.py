@@ -1,91 +1,22 @@
-"""Join operators: size-checked broadcasts, skew-aware lookups and NOT IN.
-
-Spark's adaptive execution already splits skewed sort-merge join partitions;
-these helpers make the choice explicit where a job knows its shape.  A side is
-broadcast only after its row count has been checked against a limit, and the
-lookup of a large dimension from a large fact salts the fact's hot keys so a
-key that holds a third of the fact is spread over many tasks.
-"""
+"""Join operators: dimension lookups and NOT IN."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# A fact key is hot when it holds at least this share of the fact's rows.
-DEFAULT_HOT_SHARE = 0.001
-# Rows of one hot key a single task should receive after salting.
-DEFAULT_ROWS_PER_TASK = 2_000_000
-# Most salt buckets one key is spread over.
-DEFAULT_MAX_SALTS = 4096
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its checked size allows, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the rows, with their row counts.
-
-    The per-key counts combine map-side; only keys above the threshold survive,
-    so the result has at most ``1/share`` rows whatever the data size.
-    """
-    threshold = df.count() * share
-    return (df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_hot_n"))
-            .where(F.col("_hot_n") >= F.lit(threshold)))
-
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                how: str = "left", extra: Column | None = None,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                hot_share: float = DEFAULT_HOT_SHARE,
-                rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                max_salts: int = DEFAULT_MAX_SALTS) -> DataFrame:
+                how: str = "left", extra: Column | None = None) -> DataFrame:
     """Join every ``fact`` row to the ``dim`` rows whose ``dim_key`` equals ``fact_key``.
 
-    A dimension within ``broadcast_rows`` (counted) is broadcast, so the fact
-    is not shuffled.  A larger one is joined by key with the fact's hot keys
-    salted: a hot key with ``n`` fact rows is spread over
-    ``ceil(n / rows_per_task)`` buckets (at most ``max_salts``), each fact row
-    going to the bucket picked by a hash of the row, and that key's dimension
-    rows are copied into every bucket.  The hot-key table is bounded by
-    ``1/hot_share`` rows, so it is broadcast safely.  ``extra`` adds a
-    non-equi condition (e.g. a validity range).  Column names must not clash.
+    The plan is the same at every size: Spark broadcasts the dimension while its
+    bytes allow and otherwise joins by key, splitting skewed keys at run time.
+    ``extra`` adds a non-equi condition (e.g. a validity range). Column names must
+    not clash.
     """
     cond = fact[fact_key] == dim[dim_key]
-    if extra is not None:
-        cond = cond & extra
-    if fits_broadcast(dim, broadcast_rows):
-        return fact.join(F.broadcast(dim), cond, how)
-
-    hot = hot_keys(fact, fact_key, hot_share).select(
-        "_hot_key",
-        F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(F.col("_hot_n") / rows_per_task)))
-        .cast("int").alias("_salts"))
-    hot = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    fact_s = (fact.join(hot, fact[fact_key] == hot["_hot_key"], "left")
-              .withColumn("_salt", F.when(F.col("_hot_key").isNotNull(),
-                                          F.pmod(row_hash, F.col("_salts"))).otherwise(F.lit(0)))
-              .drop("_hot_key", "_salts"))
-    dim_s = (dim.join(hot, dim[dim_key] == hot["_hot_key"], "left")
-             .withColumn("_dim_salt", F.explode(
-                 F.when(F.col("_hot_key").isNotNull(),
-                        F.sequence(F.lit(0), F.col("_salts") - 1))
-                 .otherwise(F.array(F.lit(0)))))
-             .drop("_hot_key", "_salts"))
-    cond = (fact_s[fact_key] == dim_s[dim_key]) & (fact_s["_salt"] == dim_s["_dim_salt"])
-    if extra is not None:
-        cond = cond & extra
-    return fact_s.join(dim_s, cond, how).drop("_salt", "_dim_salt")
+    return fact.join(dim, cond if extra is None else cond & extra, how)
 
 
 def keys_not_in(left: DataFrame, left_key: Column | str, right: DataFrame,
@@ -111,4 +42,3 @@ def keys_not_in(left: DataFrame, left_key: Column | str, right: DataFrame,
     return (tagged.where(F.col("_left_key").isNotNull())
             .join(keys, F.col("_left_key") == F.col("_right_key"), "left_anti")
             .drop("_left_key"))
-

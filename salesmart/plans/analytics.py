@@ -392,8 +392,8 @@ def product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) ---------------------------------------------------------------
 
-_LINES = f"({S.SILVER_SALES_CORRECTED_SQL})"
-_STAR = f"({G.SALES_STAR_SQL})"
+_LINES = "silver_sales_corrected"
+_STAR = "sales_star"
 
 SALES_BY_COUNTRY_CATEGORY_SQL = f"""
 SELECT country, category, CAST(sum(sales_amount) AS BIGINT) AS sales_amount,
@@ -566,7 +566,7 @@ FROM c GROUP BY 1
 
 SHIPPING_LEAD_TIMES_SQL = f"""
 WITH cur AS (
-  SELECT DISTINCT prd_key, prd_line FROM ({S.SILVER_PRODUCTS_SQL}) p WHERE prd_end_dt IS NULL
+  SELECT DISTINCT prd_key, prd_line FROM silver_products p WHERE prd_end_dt IS NULL
 ), l AS (
   SELECT coalesce(cur.prd_line, 'unknown') AS product_line,
          CAST(sls_ship_dt - sls_order_dt AS INTEGER) AS lead_days
@@ -581,7 +581,7 @@ FROM l GROUP BY 1
 TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
 WITH pairs AS (
   SELECT DISTINCT p.prd_key, c.cat AS category
-  FROM ({S.SILVER_PRODUCTS_SQL}) p JOIN erp_px_cat_g1v2 c ON p.cat_id = c.id
+  FROM silver_products p JOIN erp_px_cat_g1v2 c ON p.cat_id = c.id
 ), s AS (
   SELECT pairs.category, l.sls_prd_key AS product_number,
          CAST(coalesce(sum(l.sls_sales), 0) AS BIGINT) AS sales_amount,
@@ -600,7 +600,7 @@ SELECT l.sls_ord_num AS order_number, l.sls_prd_key AS product_number,
        p.prd_id AS product_id, p.prd_cost AS cost,
        CAST(l.sls_sales AS BIGINT) - CAST(l.sls_quantity AS BIGINT) * p.prd_cost AS margin
 FROM {_LINES} l
-LEFT JOIN ({S.SILVER_PRODUCTS_SQL}) p
+LEFT JOIN silver_products p
   ON l.sls_prd_key = p.prd_key AND p.prd_start_dt <= l.sls_order_dt
  AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= l.sls_order_dt)
 """

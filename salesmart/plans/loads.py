@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -77,12 +78,14 @@ def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]],
 
 
 def load_silver(wh: Warehouse, as_of: _dt.date = DEFAULT_AS_OF,
-                load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> list[dict]:
+                load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+                republish_gold: bool = True) -> list[dict]:
     """Rebuild all six silver tables from the current bronze, publishing all or none.
 
     Every row carries the same ``load_ts``.  The six tables are written to new
     run folders (concurrently) and published in one commit only after all six
-    succeeded, so a failure leaves the previous silver tables readable.
+    succeeded, so a failure leaves the previous silver tables readable. Gold objects
+    that were published before are rebuilt from the new rows.
     """
     frames = {}
     for table, (source, clean) in S.SILVER_STEPS.items():
@@ -96,6 +99,8 @@ def load_silver(wh: Warehouse, as_of: _dt.date = DEFAULT_AS_OF,
                         "rows": rows})
         report.append({"table_name": table, "rows": rows, "elapsed_ms": elapsed})
     wh.commit(entries)
+    if republish_gold and wh.current_locations("gold"):
+        publish_gold(wh)
     return report
 
 
@@ -131,15 +136,13 @@ def register_table(wh: Warehouse, layer: str, table: str, location: str) -> None
         wh.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
 
-FACT_VIEW_SQL = """
-CREATE OR REPLACE VIEW {gold}.fact_sales AS
-SELECT sd.sls_ord_num AS order_number, pr.product_key, cu.customer_key,
-       sd.sls_order_dt AS order_date, sd.sls_ship_dt AS shipping_date, sd.sls_due_dt AS due_date,
-       sd.sls_sales AS sales_amount, sd.sls_quantity AS quantity, sd.sls_price AS price
-FROM {silver}.crm_sales_details sd
-LEFT JOIN {gold}.dim_products pr ON sd.sls_prd_key = pr.product_number
-LEFT JOIN {gold}.dim_customers cu ON sd.sls_cust_id = cu.customer_id
-"""
+def _fact_view_sql(silver: str, gold: str) -> str:
+    """The fact over the current silver sales, by the column mapping the fact job uses."""
+    columns = ", ".join(f"{source} AS {name}" for name, source in G.FACT_SOURCES.items())
+    return (f"CREATE OR REPLACE VIEW {gold}.fact_sales AS SELECT {columns} "
+            f"FROM {silver}.crm_sales_details "
+            f"LEFT JOIN {gold}.dim_products ON product_number = sls_prd_key "
+            f"LEFT JOIN {gold}.dim_customers ON customer_id = sls_cust_id")
 
 
 def publish_gold(wh: Warehouse) -> list[dict]:
@@ -163,7 +166,7 @@ def publish_gold(wh: Warehouse) -> list[dict]:
     wh.commit(entries)
     for e in entries:
         register_table(wh, "gold", e["table_name"], e["location"])
-    wh.spark.sql(FACT_VIEW_SQL.format(gold=_db(wh, "gold"), silver=_db(wh, "silver")))
+    wh.spark.sql(_fact_view_sql(_db(wh, "silver"), _db(wh, "gold")))
     report = []
     for name in ("dim_customers", "dim_products", "fact_sales"):
         df = wh.spark.table(f"{_db(wh, 'gold')}.{name}")
@@ -217,22 +220,29 @@ def gold_publish(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT
 REFRESH_STAGES = ("bronze", "silver", "gold")
 
 
+def _unfinished_refresh(wh: Warehouse) -> str | None:
+    """Id of the newest refresh if it stopped before its last stage."""
+    last = wh.commits().where("layer = '_refresh'").orderBy(F.desc("seq")).first()
+    return last["table_name"] if last and last["status"] != REFRESH_STAGES[-1] else None
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
                       load_ts: _dt.datetime = DEFAULT_LOAD_TS,
-                      warehouse: Warehouse | None = None, refresh_id: str = "refresh",
+                      warehouse: Warehouse | None = None, refresh_id: str | None = None,
                       stop_after: str | None = None,
                       manifest: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Full refresh from the extracts through bronze and silver to gold.
 
     Each stage publishes in one commit and records its completion under
-    ``refresh_id``; running again with the same id resumes after the last
-    completed stage, and every stage is a full refresh of its layer, so a
+    ``refresh_id``. Without an id the newest refresh is resumed after its last
+    completed stage if it did not finish; otherwise a new one starts. Every stage is a full refresh of its layer, so a
     stop at any point followed by a rerun gives the same final rows.
     ``stop_after`` ends the run after the named stage (to resume later).
     ``manifest`` names the extract of each bronze table (CSV or Parquet); by
     default the source tables of ``source_dir``.
     """
     wh = warehouse or Warehouse.fresh(spark)
+    refresh_id = refresh_id or _unfinished_refresh(wh) or uuid.uuid4().hex
     done = {r["status"] for r in wh.commits()
             .where((F.col("layer") == "_refresh") & (F.col("table_name") == refresh_id))
             .select("status").collect()}
@@ -244,7 +254,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DE
                 if bad:
                     raise RuntimeError(f"bronze load incomplete: {bad}")
             elif stage == "silver":
-                load_silver(wh, as_of, load_ts)
+                load_silver(wh, as_of, load_ts, republish_gold=False)
             else:
                 publish_gold(wh)
             wh.commit([{"layer": "_refresh", "table_name": refresh_id, "status": stage}])
@@ -288,29 +298,13 @@ def load_metrics(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT
 
 GOLD_PUBLISH_SQL = f"""
 SELECT 'dim_customers' AS object_name, count(*) AS row_count, CAST(10 AS INTEGER) AS column_count
-FROM ({G.DIM_CUSTOMERS_SQL}) c
+FROM dim_customers c
 UNION ALL
-SELECT 'dim_products', count(*), CAST(11 AS INTEGER) FROM ({G.DIM_PRODUCTS_SQL}) p
+SELECT 'dim_products', count(*), CAST(11 AS INTEGER) FROM dim_products p
 UNION ALL
-SELECT 'fact_sales', count(*), CAST(9 AS INTEGER) FROM ({G.FACT_SALES_SQL}) f
+SELECT 'fact_sales', count(*), CAST(9 AS INTEGER) FROM fact_sales f
 """
 
-WAREHOUSE_REFRESH_SQL = "\nUNION ALL\n".join(
-    [f"SELECT 'bronze' AS layer, '{t}' AS table_name, count(*) AS row_count FROM {t}"
-     for t in SOURCE_TABLES]
-    + [f"SELECT 'silver', '{t}', count(*) FROM ({sql}) s_{i}"
-       for i, (t, sql) in enumerate([("crm_cust_info", S.SILVER_CUSTOMERS_SQL),
-                                     ("crm_prd_info", S.SILVER_PRODUCTS_SQL),
-                                     ("crm_sales_details", S.SILVER_SALES_SQL),
-                                     ("erp_cust_az12", S.SILVER_DEMOGRAPHICS_SQL),
-                                     ("erp_loc_a101", S.SILVER_LOCATIONS_SQL),
-                                     ("erp_px_cat_g1v2", S.SILVER_CATEGORIES_SQL)])]
-    + [f"SELECT 'gold', '{t}', count(*) FROM ({sql}) g_{i}"
-       for i, (t, sql) in enumerate([("dim_customers", G.DIM_CUSTOMERS_SQL),
-                                     ("dim_products", G.DIM_PRODUCTS_SQL),
-                                     ("fact_sales", G.FACT_SALES_SQL)])])
-
-
 def check_load_complete(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> DataFrame:
     """Compare each extract with its published bronze table: rows and schema.
 

@@ -222,7 +222,7 @@ def category_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
     per_id = prd.groupBy("cat_id").agg(F.count_distinct("number").alias("products"),
                                        F.count(F.lit(1)).alias("versions"))
     cats = _src(spark, source_dir, "erp_px_cat_g1v2").select(F.col("id"))
-    return per_id.join(F.broadcast(cats.distinct()), F.col("cat_id") == F.col("id"), "left_anti")
+    return per_id.join(cats.distinct(), F.col("cat_id") == F.col("id"), "left_anti")
 
 
 def orphan_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,7 +342,7 @@ def code_value_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------
+# Reference SQL (DuckDB) over the source tables and the silver and gold jobs' results ---------------------------------------------------------------
 
 DUPLICATE_KEY_REPORT_SQL = f"""
 SELECT 'bronze.crm_cust_info' AS checked, cst_id AS key_value, count(*) AS row_count
@@ -351,7 +351,7 @@ UNION ALL
 SELECT 'bronze.crm_prd_info', prd_id, count(*) FROM crm_prd_info
 GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL
 UNION ALL
-SELECT 'silver.crm_cust_info', cst_id, count(*) FROM ({S.SILVER_CUSTOMERS_SQL}) s
+SELECT 'silver.crm_cust_info', cst_id, count(*) FROM silver_customers s
 GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL
 """
 
@@ -445,19 +445,6 @@ SELECT * FROM crm_sales_details
 WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
 """
 
-SALES_CONSISTENCY_REPORT_SQL = """
-SELECT DISTINCT sls_sales AS old_sales, sls_quantity AS quantity, sls_price AS old_price,
-  CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-       THEN sls_quantity * abs(sls_price) ELSE sls_price END AS INTEGER) AS new_sales,
-  CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN
-         CASE WHEN sls_quantity IS NULL OR sls_quantity = 0 THEN NULL
-              ELSE sls_sales // sls_quantity END
-       ELSE sls_price END AS INTEGER) AS new_price
-FROM crm_sales_details
-WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
-   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
-   OR sls_sales <> sls_quantity * sls_price
-"""
 
 BIRTHDATE_RANGE_REPORT_SQL = """
 SELECT bdate, CASE WHEN bdate < DATE '1924-01-01' THEN 'too_old' ELSE 'future' END AS side,
@@ -466,12 +453,6 @@ FROM erp_cust_az12 WHERE bdate < DATE '1924-01-01' OR bdate > DATE '2026-01-01'
 GROUP BY ALL
 """
 
-CURRENT_VERSION_UNIQUENESS_SQL = f"""
-SELECT pn.prd_key, count(*) AS row_count
-FROM ({S.SILVER_PRODUCTS_SQL}) pn LEFT JOIN erp_px_cat_g1v2 pc ON pn.cat_id = pc.id
-WHERE pn.prd_end_dt IS NULL
-GROUP BY pn.prd_key HAVING count(*) > 1
-"""
 
 CATEGORY_LOOKUP_MISSES_SQL = """
 SELECT replace(substr(prd_key, 1, 5), '-', '_') AS cat_id,
@@ -484,12 +465,12 @@ GROUP BY 1
 ORPHAN_FACT_ROWS_SQL = f"""
 SELECT 'products' AS dimension, sls_prd_key AS business_key, count(*) AS line_count
 FROM crm_sales_details s
-WHERE NOT EXISTS (SELECT 1 FROM ({G.DIM_PRODUCTS_SQL}) p WHERE p.product_number = s.sls_prd_key)
+WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_number = s.sls_prd_key)
 GROUP BY 2
 UNION ALL
 SELECT 'customers', CAST(sls_cust_id AS VARCHAR), count(*)
 FROM crm_sales_details s
-WHERE NOT EXISTS (SELECT 1 FROM ({G.DIM_CUSTOMERS_SQL}) c WHERE c.customer_id = s.sls_cust_id)
+WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = s.sls_cust_id)
 GROUP BY 2
 """
 
@@ -497,15 +478,15 @@ ERP_CUSTOMERS_NOT_IN_CRM_SQL = f"""
 SELECT CASE WHEN cid LIKE 'NAS%' THEN substr(cid, 4) ELSE cid END AS cid, count(*) AS row_count
 FROM erp_cust_az12
 WHERE (CASE WHEN cid LIKE 'NAS%' THEN substr(cid, 4) ELSE cid END)
-      NOT IN (SELECT cst_key FROM ({S.SILVER_CUSTOMERS_SQL}) s)
+      NOT IN (SELECT cst_key FROM silver_customers s)
 GROUP BY 1
 """
 
 DIMENSION_GRAIN_CHECK_SQL = f"""
 SELECT 'customers' AS dimension, customer_id AS business_id, count(*) AS row_count
-FROM ({G.DIM_CUSTOMERS_SQL}) c GROUP BY 2 HAVING count(*) > 1
+FROM dim_customers c GROUP BY 2 HAVING count(*) > 1
 UNION ALL
-SELECT 'products', product_id, count(*) FROM ({G.DIM_PRODUCTS_SQL}) p GROUP BY 2 HAVING count(*) > 1
+SELECT 'products', product_id, count(*) FROM dim_products p GROUP BY 2 HAVING count(*) > 1
 """
 
 CUSTOMER_KEY_CROSSWALK_SQL = """
@@ -525,31 +506,6 @@ SELECT *, CASE WHEN demographic_matches > 0 AND location_matches > 0 THEN 'both'
 FROM m
 """
 
-GENDER_MAPPING_AUDIT_SQL = """
-SELECT 'erp' AS source, gen AS raw_value,
-       CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-            WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS clean_value,
-       count(*) AS row_count
-FROM erp_cust_az12 GROUP BY gen
-UNION ALL
-SELECT 'crm', cst_gndr,
-       CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END,
-       count(*)
-FROM crm_cust_info GROUP BY cst_gndr
-"""
-
-COUNTRY_MAPPING_AUDIT_SQL = f"""
-SELECT cntry AS raw_value, {S._COUNTRY_SQL} AS clean_value, count(*) AS row_count
-FROM erp_loc_a101 GROUP BY cntry
-"""
-
-GENDER_PRECEDENCE_AUDIT_SQL = f"""
-SELECT DISTINCT ci.cst_gndr AS crm_gender, ca.gen AS erp_gender,
-       CASE WHEN ci.cst_gndr <> 'n/a' THEN ci.cst_gndr ELSE coalesce(ca.gen, 'n/a') END
-         AS new_gender
-FROM ({S.SILVER_CUSTOMERS_SQL}) ci LEFT JOIN ({S.SILVER_DEMOGRAPHICS_SQL}) ca
-  ON ci.cst_key = ca.cid
-"""
 
 CODE_VALUE_INVENTORY_SQL = """
 WITH v AS (
@@ -603,8 +559,3 @@ def quality_scorecard(spark: SparkSession, source_dir: str, warehouse=None) -> D
         rows.append((name, n, n == 0))
     wh.commit(entries)
     return spark.createDataFrame(rows, "check_name STRING, findings BIGINT, passed BOOLEAN")
-
-QUALITY_SCORECARD_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS check_name, count(*) AS findings, count(*) = 0 AS passed "
-    f"FROM ({globals()[name.upper() + '_SQL']}) q_{i}"
-    for i, name in enumerate(SCORECARD_CHECKS))

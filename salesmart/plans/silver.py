@@ -168,103 +168,3 @@ def silver_locations(spark: SparkSession, source_dir: str,
 def silver_categories(spark: SparkSession, source_dir: str,
                       load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     return clean_categories(read_source(spark, source_dir, "erp_px_cat_g1v2"), load_ts)
-
-
-# Reference SQL (DuckDB dialect) over the source tables, used to test the jobs above.
-
-LOAD_TS_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
-AS_OF_SQL = "DATE '2026-01-01'"
-
-SILVER_CUSTOMERS_SQL = f"""
-SELECT cst_id, cst_key,
-       trim(cst_firstname, ' ') AS cst_firstname,
-       trim(cst_lastname, ' ') AS cst_lastname,
-       CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married'
-            ELSE 'n/a' END AS cst_marital_status,
-       CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female'
-            ELSE 'n/a' END AS cst_gndr,
-       cst_create_date,
-       {LOAD_TS_SQL} AS dwh_created_date
-FROM (
-  SELECT *, row_number() OVER (
-           PARTITION BY cst_id
-           ORDER BY cst_create_date DESC NULLS FIRST, cst_key ASC NULLS LAST,
-                    cst_firstname ASC NULLS LAST, cst_lastname ASC NULLS LAST,
-                    cst_marital_status ASC NULLS LAST, cst_gndr ASC NULLS LAST) AS rn
-  FROM crm_cust_info WHERE cst_id IS NOT NULL
-) t
-WHERE rn = 1
-"""
-
-SILVER_PRODUCTS_SQL = f"""
-SELECT prd_id,
-       replace(substr(prd_key, 1, 5), '-', '_') AS cat_id,
-       substr(prd_key, 7) AS prd_key,
-       prd_nm,
-       coalesce(prd_cost, 0) AS prd_cost,
-       CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-            WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
-       CAST(prd_start_dt AS DATE) AS prd_start_dt,
-       CAST(CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key
-            ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC) AS DATE) - 1 AS DATE) AS prd_end_dt,
-       {LOAD_TS_SQL} AS dwh_created_date
-FROM crm_prd_info
-"""
-
-
-def _int_date_sql(c: str) -> str:
-    return (f"CASE WHEN {c} IS NULL OR {c} = 0 OR length(CAST({c} AS VARCHAR)) <> 8 THEN NULL "
-            f"ELSE CAST(strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
-
-
-_PRICE_SQL = ("CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN "
-              "CASE WHEN sls_quantity IS NULL OR sls_quantity = 0 THEN NULL "
-              "ELSE CAST(sls_sales // sls_quantity AS INTEGER) END ELSE sls_price END")
-
-_SALES_AS_WRITTEN_SQL = ("CASE WHEN sls_price IS NULL OR sls_price <= 0 "
-                         "OR sls_sales <> sls_quantity * abs(sls_price) "
-                         "THEN sls_quantity * abs(sls_price) ELSE sls_price END")
-
-_SALES_CORRECTED_SQL = (f"coalesce(sls_quantity * ({_PRICE_SQL}), sls_sales, "
-                        "sls_quantity * abs(sls_price))")
-
-
-def _silver_sales_sql(amount: str) -> str:
-    return f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-       {_int_date_sql('sls_order_dt')} AS sls_order_dt,
-       {_int_date_sql('sls_ship_dt')} AS sls_ship_dt,
-       {_int_date_sql('sls_due_dt')} AS sls_due_dt,
-       CAST({amount} AS INTEGER) AS sls_sales,
-       sls_quantity,
-       CAST({_PRICE_SQL} AS INTEGER) AS sls_price,
-       {LOAD_TS_SQL} AS dwh_created_date
-FROM crm_sales_details
-"""
-
-
-SILVER_SALES_SQL = _silver_sales_sql(_SALES_AS_WRITTEN_SQL)
-SILVER_SALES_CORRECTED_SQL = _silver_sales_sql(_SALES_CORRECTED_SQL)
-
-SILVER_DEMOGRAPHICS_SQL = f"""
-SELECT CASE WHEN cid LIKE 'NAS%' THEN substr(cid, 4) ELSE cid END AS cid,
-       CASE WHEN bdate > {AS_OF_SQL} THEN NULL ELSE bdate END AS bdate,
-       CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-            WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen,
-       {LOAD_TS_SQL} AS dwh_created_date
-FROM erp_cust_az12
-"""
-
-_COUNTRY_SQL = ("CASE WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany' "
-                "WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States' "
-                "WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a' "
-                "ELSE trim(cntry, ' ') END")
-
-SILVER_LOCATIONS_SQL = f"""
-SELECT replace(cid, '-', '') AS cid, {_COUNTRY_SQL} AS cntry, {LOAD_TS_SQL} AS dwh_created_date
-FROM erp_loc_a101
-"""
-
-SILVER_CATEGORIES_SQL = f"""
-SELECT id, cat, subcat, maintenance, {LOAD_TS_SQL} AS dwh_created_date FROM erp_px_cat_g1v2
-"""

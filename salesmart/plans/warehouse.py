@@ -17,6 +17,7 @@ or in part.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import re
 import time
 import uuid
@@ -34,12 +35,15 @@ COMMIT_DDL = ("commit_id STRING, seq BIGINT, committed_at TIMESTAMP, layer STRIN
 
 
 def file_key(file_name: str) -> str:
-    """A partition-safe key for a delivered file name."""
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", file_name)
+    """A partition-safe key of its own for each delivered file name."""
+    digest = hashlib.sha256(file_name.encode()).hexdigest()[:16]
+    return re.sub(r"[^A-Za-z0-9_.-]", "_", file_name) + "-" + digest
 
 
 def file_key_col(col):
-    return F.regexp_replace(col, r"[^A-Za-z0-9_.-]", "_")
+    """:func:`file_key` as a column."""
+    return F.concat(F.regexp_replace(col, r"[^A-Za-z0-9_.-]", "_"), F.lit("-"),
+                    F.left(F.sha2(col, 256), F.lit(16)))
 
 
 class Warehouse:

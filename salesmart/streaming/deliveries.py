@@ -139,22 +139,23 @@ class DeliveryStream:
             (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0)))
             .cast("bigint").alias(c) for c in cols])
 
-    def run(self, lines_dir: str, file_glob: str | None = None,
-            max_files_per_trigger: int | None = None) -> None:
-        """Process every delivered-lines file in ``lines_dir`` (matching ``file_glob``)
-        that is available now, then finish the input."""
+    def run(self, lines_path: str, max_files_per_trigger: int | None = None,
+            end_of_input: bool = True) -> None:
+        """Process the lines available now at ``lines_path`` (a file, a folder or a glob).
+
+        With ``end_of_input`` nothing more will arrive, so every file is decided.
+        Otherwise files that may still be arriving wait for a later run.
+        """
         reader = self.spark.readStream.schema(LINES_DDL)
-        if file_glob:
-            reader = reader.option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        query = (reader.parquet(lines_dir).writeStream
+        query = (reader.parquet(lines_path).writeStream
                  .foreachBatch(self.process_batch)
                  .option("checkpointLocation", self.checkpoint_dir)
                  .trigger(availableNow=True)
                  .start())
         query.awaitTermination()
-        self.decide(final=True)
+        self.decide(final=end_of_input)
 
     def decisions(self) -> DataFrame:
         led = self.wh.ledger("stream", "files")
@@ -196,17 +197,17 @@ def daily_contributions(sales: DataFrame, allowed_lateness_days: int) -> DataFra
 def stream_extract_ingest(spark: SparkSession, source_dir: str,
                           warehouse: Warehouse | None = None,
                           lines_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          end_of_input: bool = True) -> DataFrame:
     """Stream the delivered lines, decide each complete file once, report per file.
 
     By default the stream reads the ``source_lines`` table of ``source_dir``;
-    ``lines_dir`` names a landing folder of delivered-line files instead.
+    ``lines_dir`` names a landing folder of delivered-line files instead. Pass
+    ``end_of_input=False`` while files may still be arriving.
     """
     proc = DeliveryStream(warehouse or Warehouse.fresh(spark, "stream"))
-    if lines_dir:
-        proc.run(lines_dir, max_files_per_trigger=max_files_per_trigger)
-    else:
-        proc.run(source_dir, "source_lines.parquet")
+    # As a glob the table may be one file or a folder of files.
+    proc.run(lines_dir or f"{source_dir}/source_lines.parque[t]", max_files_per_trigger, end_of_input)
     return proc.decisions()
 
 
@@ -214,14 +215,13 @@ def stream_daily_sales(spark: SparkSession, source_dir: str,
                        allowed_lateness_days: int = 30,
                        warehouse: Warehouse | None = None,
                        lines_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       end_of_input: bool = True) -> DataFrame:
     """Daily corrected sales of streamed, accepted sales files, late lines counted apart."""
     proc = DeliveryStream(warehouse or Warehouse.fresh(spark, "stream"), daily_totals=True,
                           allowed_lateness_days=allowed_lateness_days)
-    if lines_dir:
-        proc.run(lines_dir, max_files_per_trigger=max_files_per_trigger)
-    else:
-        proc.run(source_dir, "source_lines.parquet")
+    # As a glob the table may be one file or a folder of files.
+    proc.run(lines_dir or f"{source_dir}/source_lines.parque[t]", max_files_per_trigger, end_of_input)
     return proc.daily()
 
 

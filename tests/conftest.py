@@ -57,6 +57,23 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def jobs_results(spark, source_dir: str) -> dict[str, str]:
+    """Results of the silver and gold jobs as Parquet, which reference SQL reads by name."""
+    if source_dir not in _results:
+        from salesmart.plans import gold, silver
+        jobs = [getattr(silver, f"silver_{n}") for n in (
+            "customers", "products", "sales_corrected", "demographics")]
+        jobs += [gold.dim_customers, gold.dim_products, gold.fact_sales, gold.sales_star]
+        folder = tempfile.mkdtemp(prefix="salesmart-results-")
+        for job in jobs:
+            job(spark, source_dir).write.parquet(f"{folder}/{job.__name__}")
+        _results[source_dir] = {job.__name__: f"{folder}/{job.__name__}/*.parquet" for job in jobs}
+    return _results[source_dir]
+
+
+_results: dict[str, dict[str, str]] = {}
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -69,15 +86,17 @@ def rows_of(df) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in df.collect())
 
 
-def sql_rows(source_dir: str, sql: str) -> tuple[list[str], Counter]:
+def sql_rows(source_dir: str, sql: str, results: dict[str, str]) -> tuple[list[str], Counter]:
     con = duck(source_dir)
+    for name, path in results.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, Counter(tuple(_norm(v) for v in r) for r in cur.fetchall())
 
 
 def assert_matches_sql(df, source_dir: str, sql: str):
-    names, expected = sql_rows(source_dir, sql)
+    names, expected = sql_rows(source_dir, sql, jobs_results(df.sparkSession, source_dir))
     assert df.columns == names
     got = rows_of(df)
     missing = expected - got

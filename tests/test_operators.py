@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators import (
-    flag_newest, hot_keys, latest_per_key, lookup_join, surrogate_key, top_n_per_group,
+    flag_newest, latest_per_key, lookup_join, surrogate_key, top_n_per_group,
 )
 
 
@@ -28,7 +29,7 @@ def test_surrogate_keys_are_gap_free_in_order(spark, values, parts):
     assert by_key == expected
 
 
-def test_salted_lookup_equals_broadcast_lookup(spark):
+def test_lookup_keeps_every_fact_row(spark):
     # One hot key holds most of the fact rows; the dimension has two rows for it.
     fact = spark.createDataFrame(
         [(i, "hot" if i % 3 else f"k{i % 7}") for i in range(600)] + [(900, None), (901, "zz")],
@@ -36,19 +37,14 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
     dim = spark.createDataFrame([("hot", 1), ("hot", 2), ("k0", 3), ("k3", 4), (None, 5)],
                                 "dkey string, val int")
     plain = lookup_join(fact, dim, "key", "dkey").select("id", "val").collect()
-    salted = lookup_join(fact, dim, "key", "dkey", broadcast_rows=0, hot_share=0.1,
-                         rows_per_task=50).select("id", "val").collect()
-    assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, salted), key=str)
+    values = {("hot", 1), ("hot", 2), ("k0", 3), ("k3", 4)}
+    keys = {r["id"]: r["key"] for r in fact.collect()}
+    expected = [(i, v) for i, k in keys.items()
+                for v in ([v for d, v in values if d == k] or [None])]
+    assert sorted(map(tuple, plain), key=str) == sorted(expected, key=str)
     assert len(plain) == 400 * 2 + 200 + 2
 
 
-def test_hot_keys_are_bounded_by_share(spark):
-    df = spark.createDataFrame([("a",)] * 50 + [("b",)] * 30 + [(f"c{i}",) for i in range(20)],
-                               "k string")
-    got = {r["_hot_key"]: r["_hot_n"] for r in hot_keys(df, "k", 0.25).collect()}
-    assert got == {"a": 50, "b": 30}
-
-
 def test_latest_per_key_matches_window(spark):
     D = dt.date
     rows = [(1, D(2020, 1, 1), "b"), (1, D(2021, 1, 1), "a"), (2, None, "x"),
@@ -79,15 +75,20 @@ def test_top_n_per_group(spark):
         [("a", 7, 3), ("a", 8, 2), ("a", 9, 1), ("b", 1, 1)]
 
 
-def test_star_plan_has_no_python_and_prunes_columns(spark, small_dir):
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_star_plan_reads_sales_once_and_prunes_columns(spark, small_dir, broadcast):
     from salesmart.plans import analytics
-    plan = analytics.sales_by_country_category(spark, small_dir)._jdf.queryExecution() \
-        .executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        plan = analytics.sales_by_country_category(spark, small_dir)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     sales_scan = [line for line in plan.splitlines()
                   if "crm_sales_details" in line and "ReadSchema" in line]
-    for line in sales_scan:
-        assert "sls_ord_num" not in line.split("ReadSchema")[1] or "sls_cust_id" in line
+    assert len(sales_scan) == 1
+    assert "sls_ord_num" not in sales_scan[0].split("ReadSchema")[1]
 
 
 def test_filter_pushed_into_scan(spark, small_dir):
@@ -98,7 +99,7 @@ def test_filter_pushed_into_scan(spark, small_dir):
         in plan or "In(cst_id" in plan
 
 
-def test_salted_range_lookup_equals_broadcast(spark):
+def test_range_lookup_takes_the_valid_version(spark):
     import datetime as dt
     D = dt.date
     # Made-up lines and versions: one hot product, ranges that do not overlap.
@@ -111,9 +112,8 @@ def test_salted_range_lookup_equals_broadcast(spark):
          ("cold", 3, D(2020, 3, 1), None)], "vkey string, v int, s date, e date")
     cond = (F.col("s") <= F.col("d")) & (F.col("e").isNull() | (F.col("e") >= F.col("d")))
     plain = lookup_join(lines, versions, "key", "vkey", extra=cond).select("id", "v").collect()
-    salted = lookup_join(lines, versions, "key", "vkey", extra=cond, broadcast_rows=0,
-                         hot_share=0.1, rows_per_task=100).select("id", "v").collect()
-    assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, salted), key=str)
+    got = dict(map(tuple, plain))
+    assert (got[1], got[201], got[0], got[100], got[900], got[901]) == (1, 2, None, 3, None, None)
     assert len(plain) == 802
 
 
@@ -130,20 +130,6 @@ def test_report_plans_stay_in_the_jvm(spark, small_dir):
             assert marker not in plan, (job.__name__, marker)
 
 
-def test_jobs_give_same_rows_through_the_salted_lookup(spark, odd_dir, monkeypatch):
-    import functools
-
-    from conftest import assert_matches_sql
-    from salesmart.operators import joins
-    from salesmart.plans import analytics, gold
-    forced = functools.partial(joins.lookup_join, broadcast_rows=0, rows_per_task=500)
-    monkeypatch.setattr(gold, "lookup_join", forced)
-    monkeypatch.setattr(analytics, "lookup_join", forced)
-    assert_matches_sql(gold.sales_star(spark, odd_dir), odd_dir, gold.SALES_STAR_SQL)
-    assert_matches_sql(analytics.sales_at_product_version(spark, odd_dir), odd_dir,
-                       analytics.SALES_AT_PRODUCT_VERSION_SQL)
-
-
 def test_sort_report_puts_nulls_as_largest(spark):
     from salesmart.operators import sort_report
     df = spark.createDataFrame([(1, "b"), (None, "a"), (2, None), (1, "a")], "x int, y string")
