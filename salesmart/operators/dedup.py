@@ -84,11 +84,6 @@ def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     return group_count(candidates, df.columns, F.col(name) > 1, name)
 
 
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``cols``, NULL included."""
-    return df.select(*cols).distinct()
-
-
 def rank_in_group(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
                   name: str = "rank") -> DataFrame:
     """Add a 1-based ``row_number`` within each group."""

@@ -66,7 +66,9 @@ def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]],
             status = "skipped" if _missing(exc) else "failed"
             failed = status == "failed"
             report.append({"table_name": table, "status": status, "rows": 0,
-                           "seconds": seconds, "error": str(exc)[:500]})
+                           "seconds": seconds, "error": str(exc)})
+            # The reason stays in the commit log; nothing is published.
+            wh.commit([{"layer": "_problem", "table_name": table, "status": status, "detail": str(exc)}])
             continue
         staged.append({"layer": "bronze", "table_name": table, "location": location,
                        "rows": rows})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.schemas import SOURCE_TABLES
 from salesmart.sources import read_source
+from salesmart.sources.tables import source_path
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
@@ -34,10 +35,10 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, source_dir: str,
                    tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
-    """Profile of every source table, one row per column."""
+    """Profile of every source table as it is stored, one row per column."""
     out = None
     for t in tables:
-        part = profile_table(read_source(spark, source_dir, t), t)
+        part = profile_table(spark.read.parquet(source_path(source_dir, t)), t)
         out = part if out is None else out.unionByName(part)
     return out
 

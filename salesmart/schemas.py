@@ -51,20 +51,6 @@ SILVER_DDL: dict[str, str] = {
         "dwh_created_date TIMESTAMP_NTZ"),
 }
 
-GOLD_DDL: dict[str, str] = {
-    "dim_customers": (
-        "customer_key BIGINT, customer_id BIGINT, customer_number STRING, first_name STRING, "
-        "last_name STRING, country STRING, marital_status STRING, gender STRING, "
-        "birth_date DATE, create_date DATE"),
-    "dim_products": (
-        "product_key BIGINT, product_id BIGINT, product_number STRING, product_name STRING, "
-        "category_id STRING, category STRING, subcategory STRING, maintenance STRING, "
-        "cost INT, product_line STRING, start_date DATE"),
-    "fact_sales": (
-        "order_number STRING, product_key BIGINT, customer_key BIGINT, order_date DATE, "
-        "shipping_date DATE, due_date DATE, sales_amount INT, quantity INT, price INT"),
-}
-
 # Longest text a source column may hold.
 MAX_TEXT_LENGTH = 50
 
@@ -74,13 +60,5 @@ def schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-def bronze_schema(table: str) -> StructType:
-    return schema(BRONZE_DDL[table])
-
-
-def silver_schema(table: str) -> StructType:
-    return schema(SILVER_DDL[table])
-
-
 def column_names(ddl: str) -> list[str]:
     return [f.name for f in schema(ddl).fields]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.schemas import BRONZE_DDL
+from salesmart.schemas import BRONZE_DDL, MAX_TEXT_LENGTH, schema
 
 # A text no extract contains.  With it as ``nullValue`` a bare empty field still
 # reads as NULL while a quoted empty field ("") reads as ``emptyValue``, the
@@ -16,10 +17,11 @@ def csv_ingest(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headered CSV extract into ``table``'s declared bronze types.
 
     Columns bind by position (the header row is skipped, not matched); any
-    value that does not fit its type fails the read (``FAILFAST``).  Quoted
+    value that does not fit its type fails the read (``FAILFAST``), and so does a
+    text longer than the tables allow.  Quoted
     fields may hold commas; a bare empty field is NULL, ``""`` an empty string.
     """
-    return (spark.read.schema(BRONZE_DDL[table])
+    rows = (spark.read.schema(BRONZE_DDL[table])
             .option("header", "true")
             .option("enforceSchema", "true")
             .option("mode", "FAILFAST")
@@ -32,11 +34,25 @@ def csv_ingest(spark: SparkSession, path: str, table: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
+    return rows.select(*[_within_limit(name) if kind == "string" else F.col(name)
+                         for name, kind in rows.dtypes])
+
+
+def _within_limit(name: str):
+    too_long = F.raise_error(F.lit(f"{name} holds a text of more than {MAX_TEXT_LENGTH} characters"))
+    return F.when(F.char_length(name) > MAX_TEXT_LENGTH, too_long.cast("string")).otherwise(F.col(name)).alias(name)
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read an extract by its file type: CSV by position, otherwise Parquet with the
-    declared schema."""
+    """Read an extract by its file type: CSV by position, otherwise Parquet.
+
+    A Parquet extract whose stored columns are not the declared ones is refused; read
+    with the declared schema, a renamed column would turn into NULLs.
+    """
     if path.lower().endswith(".csv"):
         return csv_ingest(spark, path, table)
-    return spark.read.schema(BRONZE_DDL[table]).parquet(path)
+    rows = spark.read.parquet(path)
+    declared = [(f.name, f.dataType.simpleString()) for f in schema(BRONZE_DDL[table]).fields]
+    if rows.dtypes != declared:
+        raise ValueError(f"{path} stores {rows.dtypes}, but {table} is declared as {declared}")
+    return rows

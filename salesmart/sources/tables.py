@@ -28,9 +28,3 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 def read_sources(spark: SparkSession, source_dir: str,
                  tables: Sequence[str]) -> dict[str, DataFrame]:
     return {t: read_source(spark, source_dir, t) for t in tables}
-
-
-def table_scan(spark: SparkSession, table: str, cols: Sequence[str] | None = None) -> DataFrame:
-    """All or some columns of a catalog table or view."""
-    df = spark.table(table)
-    return df.select(*cols) if cols else df

@@ -119,3 +119,38 @@ def test_load_check_flags_unpublished_table(spark, small_dir, tmp_path):
     assert rows["erp_loc_a101"]["complete"] is False
     assert rows["erp_loc_a101"]["bronze_rows"] is None
     assert rows["crm_cust_info"]["complete"] is True
+
+
+def test_refresh_without_an_id_picks_up_a_changed_source(spark, small_dir, tmp_path):
+    source = tmp_path / "source"
+    for t in SOURCE_TABLES:
+        rows = spark.read.parquet(os.path.join(small_dir, f"{t}.parquet"))
+        (rows.limit(100) if t == "crm_sales_details" else rows).write.parquet(str(source / f"{t}.parquet"))
+    wh = Warehouse.fresh(spark, catalog_prefix="t_again_")
+    loads.warehouse_refresh(spark, small_dir, warehouse=wh)
+    again = {(r["layer"], r["table_name"]): r["row_count"]
+             for r in loads.warehouse_refresh(spark, str(source), warehouse=wh).collect()}
+    assert again["bronze", "crm_sales_details"] == again["silver", "crm_sales_details"] == 100
+
+
+def test_gold_follows_a_silver_reload(spark, small_dir):
+    wh = Warehouse.fresh(spark, catalog_prefix="t_follow_")
+    loads.load_bronze(wh, _manifest(small_dir))
+    loads.load_silver(wh)
+    loads.publish_gold(wh)
+    fewer = wh.read("bronze", "crm_cust_info").where("cst_id % 2 = 0")
+    location, rows, _ = wh.write_run("bronze", "crm_cust_info", fewer)
+    wh.commit([{"layer": "bronze", "table_name": "crm_cust_info", "location": location, "rows": rows}])
+    loads.load_silver(wh)
+    assert spark.table("t_follow_gold.dim_customers").where("customer_id % 2 = 1").count() == 0
+
+
+def test_renamed_column_fails_its_entry_and_keeps_the_reason(spark, small_dir, tmp_path):
+    path = str(tmp_path / "renamed.parquet")
+    spark.read.parquet(os.path.join(small_dir, "erp_loc_a101.parquet")).withColumnRenamed(
+        "cntry", "country").write.parquet(path)
+    wh = Warehouse.fresh(spark)
+    (entry,) = loads.load_bronze(wh, [("erp_loc_a101", path)])
+    assert entry["status"] == "failed"
+    assert "country" in wh.commits().where("layer = '_problem'").first()["detail"]
+    assert not loads.check_load_complete(wh, [("erp_loc_a101", path)]).first()["complete"]

@@ -86,3 +86,12 @@ def test_forecast_one_row_per_category(spark, small_dir):
     assert fc and len({r["category"] for r in fc}) == len(fc)
     assert all(r["forecast_units"] >= 0 and r["history_months"] >= 1 for r in fc)
     assert all(r["forecast_month"].year <= 2026 for r in fc)
+
+
+def test_large_orders_do_not_slow_pair_counts(spark, tmp_path):
+    from salesmart.schemas import BRONZE_DDL
+    rows = [(f"SO{o}", f"P{p:02}", 1, 20240101, None, None, 1, 1, 1) for o in range(5) for p in range(40)]
+    spark.createDataFrame(rows, BRONZE_DDL["crm_sales_details"]).write.parquet(
+        str(tmp_path / "crm_sales_details.parquet"))
+    pairs = models.product_pair_counts(spark, str(tmp_path)).collect()
+    assert len(pairs) == 780 and {(r["orders"], r["support"]) for r in pairs} == {(5, 1.0)}

@@ -191,3 +191,11 @@ def test_not_in_null_semantics(spark, right, expected):
     r = spark.createDataFrame([(v,) for v in right], "k string")
     got = [x["k"] for x in keys_not_in(left, "k", r, "k").collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_negative_eight_character_dates(spark):
+    from salesmart import functions as rules
+    df = spark.createDataFrame([(-1008888,)], "d int")
+    assert df.select(rules.int_date("d", strict=False)).first()[0] is None
+    with pytest.raises(Exception, match="not a calendar date"):
+        df.select(rules.int_date("d")).collect()
