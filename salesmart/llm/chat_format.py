@@ -73,7 +73,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         render_turn(F.col("safe_role"), F.col("safe_text")).alias("piece"),
         F.sum(F.char_length("safe_role") + length + len(OPEN + CLOSE + END)).over(
             order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("end"))
-    span = F.struct((F.col("end") - len(END) - F.col("length")).alias("start"), F.col("length").cast("long").alias("length"))
+    span = F.struct((F.col("end") - len(END) - F.col("length")).alias("start"),
+                    F.col("length").cast("long").alias("length"))
     ordered = F.array_sort(F.collect_list(F.struct("position", "piece")))
     spans = F.array_sort(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span)))
     return placed.groupBy("conv_id").agg(
