@@ -3,8 +3,9 @@
 All three layers are full refreshes.  Each table is written to a fresh run
 folder and published through the warehouse commit log (see
 :mod:`salesmart.plans.warehouse`): bronze per table, silver as one commit of
-all six tables, gold together with its catalog objects.  Every job returns a
-small run report.
+all six tables and the dimensions that follow them, a full refresh as one commit
+of all layers.  Published tables answer SQL as ``bronze.*``, ``silver.*`` and
+``gold.*``.  Every job returns a small run report.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,17 +40,10 @@ def _missing(exc: Exception) -> bool:
     return isinstance(exc, AnalysisException) and "PATH_NOT_FOUND" in str(exc)
 
 
-def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]],
-                atomic: bool = False) -> list[dict]:
-    """Load each manifest entry into its bronze table by full refresh, in order.
+def write_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> tuple[list[dict], list[dict]]:
+    """Write each manifest entry's extract to a new run folder, in order.
 
-    A missing extract is skipped and its table keeps its previous rows; a
-    value that does not fit its type fails that entry, which keeps its
-    previous rows, and the remaining entries are not run.  The tables that
-    loaded are published together in one commit when the run ends (a stop
-    before that leaves every table on its previous rows, and rerunning the
-    full refresh loads them again).  With ``atomic`` nothing is published if
-    any entry failed.
+    Returns one report row per entry and the log entries that publish what was written.
     """
     report, staged = [], []
     failed = False
@@ -60,7 +54,7 @@ def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]],
         start = time.perf_counter()
         try:
             df = read_extract(wh.spark, path, table)
-            location, rows, _ = wh.write_run("bronze", table, df)
+            location, rows, elapsed = wh.write_run("bronze", table, df)
         except Exception as exc:
             seconds = time.perf_counter() - start
             status = "skipped" if _missing(exc) else "failed"
@@ -70,51 +64,79 @@ def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]],
             # The reason stays in the commit log; nothing is published.
             wh.commit([{"layer": "_problem", "table_name": table, "status": status, "detail": str(exc)}])
             continue
-        staged.append({"layer": "bronze", "table_name": table, "location": location,
-                       "rows": rows})
+        staged.append(_entry("bronze", table, location, rows, elapsed))
         report.append({"table_name": table, "status": "loaded", "rows": rows,
                        "seconds": time.perf_counter() - start})
-    if staged and not (atomic and failed):
-        wh.commit(staged)
-    return report
+    return report, staged
 
 
-def load_silver(wh: Warehouse, as_of: _dt.date = DEFAULT_AS_OF,
-                load_ts: _dt.datetime = DEFAULT_LOAD_TS,
-                republish_gold: bool = True) -> list[dict]:
-    """Rebuild all six silver tables from the current bronze, publishing all or none.
+def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> list[dict]:
+    """Load each manifest entry into its bronze table by full refresh, in order.
 
-    Every row carries the same ``load_ts``.  The six tables are written to new
-    run folders (concurrently) and published in one commit only after all six
-    succeeded, so a failure leaves the previous silver tables readable. Gold objects
-    that were published before are rebuilt from the new rows.
+    A missing extract is skipped and its table keeps its previous rows; a
+    value that does not fit its type fails that entry, which keeps its
+    previous rows, and the remaining entries are not run.  The tables that
+    loaded are published together in one commit when the run ends (a stop
+    before that leaves every table on its previous rows, and rerunning the
+    full refresh loads them again).
     """
+    report, staged = write_bronze(wh, manifest)
+    publish(wh, staged)
+    return report
+
+
+def _entry(layer: str, table: str, location: str, rows: int, elapsed: int) -> dict:
+    return {"layer": layer, "table_name": table, "location": location, "rows": rows, "elapsed_ms": elapsed}
+
+
+def _written(wh: Warehouse, entries: Sequence[dict], layer: str) -> Callable[[str], DataFrame]:
+    """Reads tables of ``layer`` that were written but need not be published yet."""
+    locations = {e["table_name"]: e["location"] for e in entries if e["layer"] == layer}
+    return lambda table: wh.spark.read.parquet(locations[table])
+
+
+def write_silver(wh: Warehouse, bronze: Callable[[str], DataFrame], as_of: _dt.date,
+                 load_ts: _dt.datetime) -> list[dict]:
+    """Clean all six tables into new run folders (concurrently); returns their log entries."""
     frames = {}
     for table, (source, clean) in S.SILVER_STEPS.items():
-        df = clean(wh.read("bronze", source), as_of, load_ts)
-        frames[table] = df.select(*column_names(SILVER_DDL[table]))
+        frames[table] = clean(bronze(source), as_of, load_ts).select(*column_names(SILVER_DDL[table]))
     written = wh.write_runs("silver", frames)
-    report, entries = [], []
-    for table in frames:
-        location, rows, elapsed = written[table]
-        entries.append({"layer": "silver", "table_name": table, "location": location,
-                        "rows": rows})
-        report.append({"table_name": table, "rows": rows, "elapsed_ms": elapsed})
-    wh.commit(entries)
-    if republish_gold and wh.current_locations("gold"):
-        publish_gold(wh)
-    return report
+    return [_entry("silver", table, *written[table]) for table in frames]
+
+
+def write_dimensions(wh: Warehouse, silver: Callable[[str], DataFrame]) -> list[dict]:
+    """Number both dimensions and write them to new run folders; returns their log entries.
+
+    They are materialised because their surrogate keys must be the same on every read.
+    """
+    model = G.GoldModel(lambda name: silver(_SILVER_TABLES[name]))
+    return [_entry("gold", name, *wh.write_run("gold", name, df))
+            for name, df in (("dim_customers", model.dim_customers()), ("dim_products", model.dim_products()))]
+
+
+def load_silver(wh: Warehouse, as_of: _dt.date = DEFAULT_AS_OF,
+                load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> list[dict]:
+    """Rebuild all six silver tables from the current bronze, publishing all or none.
+
+    Every row carries the same ``load_ts``.  Nothing is published before all six
+    tables are written, so a failure leaves the previous silver tables readable. Gold
+    objects that were published before are rebuilt from the new rows in the same commit.
+    """
+    entries = write_silver(wh, lambda table: wh.read("bronze", table), as_of, load_ts)
+    dimensions = []
+    if wh.current_locations("gold"):
+        dimensions = write_dimensions(wh, _written(wh, entries, "silver"))
+    publish(wh, entries + dimensions)
+    return [{"table_name": e["table_name"], "rows": e["rows"], "elapsed_ms": e["elapsed_ms"]} for e in entries]
 
 
 # Model table -> silver table of the warehouse.
 _SILVER_TABLES = {"customers": "crm_cust_info", "products": "crm_prd_info",
                   "sales": "crm_sales_details", "demographics": "erp_cust_az12",
                   "locations": "erp_loc_a101", "categories": "erp_px_cat_g1v2"}
-
-
-def silver_from_warehouse(wh: Warehouse) -> G.GoldModel:
-    """The published silver tables of a warehouse as a gold model's inputs."""
-    return G.GoldModel(lambda name: wh.read("silver", _SILVER_TABLES[name]))
+LAYERS = ("bronze", "silver", "gold")
+GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 
 
 def _db(wh: Warehouse, layer: str) -> str:
@@ -123,7 +145,7 @@ def _db(wh: Warehouse, layer: str) -> str:
 
 def create_layers(wh: Warehouse) -> None:
     """Create the bronze, silver and gold namespaces in the session catalog."""
-    for layer in ("bronze", "silver", "gold"):
+    for layer in LAYERS:
         wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_db(wh, layer)} "
                      f"LOCATION '{wh.root}/_catalog/{layer}'")
 
@@ -147,36 +169,63 @@ def _fact_view_sql(silver: str, gold: str) -> str:
             f"LEFT JOIN {gold}.dim_customers ON customer_id = sls_cust_id")
 
 
+def publish(wh: Warehouse, entries: Sequence[dict]) -> None:
+    """Publish written tables in one commit, then point their SQL names at them.
+
+    A bronze name shows the table's extract; rows of delivered files are read through
+    the warehouse.
+    """
+    if entries:
+        wh.commit(entries)
+        name_tables(wh, {e["layer"] for e in entries})
+
+
+def name_tables(wh: Warehouse, layers: Collection[str] = LAYERS) -> None:
+    """Point the SQL names of ``layers`` at the published tables.
+
+    The fact is a view over the silver sales and the dimensions, so it is recomputed
+    whenever it is read.
+    """
+    create_layers(wh)
+    # The fact view reads silver by name, so gold never goes without it.
+    for layer in LAYERS:
+        if layer in layers or (layer == "silver" and "gold" in layers):
+            for table, (location, _) in wh.current_locations(layer).items():
+                register_table(wh, layer, table, location)
+    if "gold" in layers:
+        wh.spark.sql(_fact_view_sql(_db(wh, "silver"), _db(wh, "gold")))
+
+
 def publish_gold(wh: Warehouse) -> list[dict]:
     """Publish ``dim_customers``, ``dim_products`` and ``fact_sales`` for SQL.
 
-    The dimensions are materialised (their surrogate keys must be the same on
-    every read) and registered as tables; the fact is a view over the current
-    silver sales and the dimensions, so it is recomputed whenever it is read.
     Publishing again re-points the same names.
     """
-    create_layers(wh)
-    for table, (loc, _) in wh.current_locations("silver").items():
-        register_table(wh, "silver", table, loc)
-    model = silver_from_warehouse(wh)
-    entries = []
-    for name, df in (("dim_customers", model.dim_customers()),
-                     ("dim_products", model.dim_products())):
-        location, rows, _ = wh.write_run("gold", name, df)
-        entries.append({"layer": "gold", "table_name": name, "location": location,
-                        "rows": rows})
-    wh.commit(entries)
-    for e in entries:
-        register_table(wh, "gold", e["table_name"], e["location"])
-    wh.spark.sql(_fact_view_sql(_db(wh, "silver"), _db(wh, "gold")))
+    publish(wh, write_dimensions(wh, lambda table: wh.read("silver", table)))
     report = []
-    for name in ("dim_customers", "dim_products", "fact_sales"):
+    for name in GOLD_OBJECTS:
         df = wh.spark.table(f"{_db(wh, 'gold')}.{name}")
         report.append({"object_name": name, "row_count": df.count(),
                        "column_count": len(df.columns)})
     return report
 
 
+def table_catalog(wh: Warehouse) -> DataFrame:
+    """One row per column of every bronze, silver and gold object that SQL can name.
+
+    Types and row counts are those that a query of the name returns.
+    """
+    rows = []
+    for layer in LAYERS:
+        for table in sorted(t.name for t in wh.spark.catalog.listTables(_db(wh, layer)) if not t.isTemporary):
+            df = wh.spark.table(f"{_db(wh, layer)}.{table}")
+            count = df.count()
+            rows += [(layer, table.lower(), name.lower(), position, kind, count)
+                     for position, (name, kind) in enumerate(df.dtypes, 1)]
+    return wh.spark.createDataFrame(rows, "layer STRING, table_name STRING, column_name STRING, "
+                                          "position INT, data_type STRING, row_count BIGINT")
+
+
 # Jobs ---------------------------------------------------------------------------------
 
 def bronze_load(spark: SparkSession, source_dir: str,
@@ -219,13 +268,15 @@ def gold_publish(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT
         "object_name STRING, row_count BIGINT, column_count INT")
 
 
-REFRESH_STAGES = ("bronze", "silver", "gold")
-
-
-def _unfinished_refresh(wh: Warehouse) -> str | None:
-    """Id of the newest refresh if it stopped before its last stage."""
-    last = wh.commits().where("layer = '_refresh'").orderBy(F.desc("seq")).first()
-    return last["table_name"] if last and last["status"] != REFRESH_STAGES[-1] else None
+def _refresh_progress(wh: Warehouse, refresh_id: str | None) -> tuple[str, list[dict]]:
+    """A refresh's id and log entries: the named one, else the newest if it did not finish."""
+    log = [e for e in wh.entries() if e["layer"].startswith("_refresh")]
+    if refresh_id is None and log:
+        newest = max(log, key=lambda e: e["seq"])["file_name"]
+        if not any(e["file_name"] == newest and e["status"] == "finished" for e in log):
+            refresh_id = newest
+    refresh_id = refresh_id or uuid.uuid4().hex
+    return refresh_id, [e for e in log if e["file_name"] == refresh_id]
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
@@ -235,44 +286,54 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DE
                       manifest: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Full refresh from the extracts through bronze and silver to gold.
 
-    Each stage publishes in one commit and records its completion under
-    ``refresh_id``. Without an id the newest refresh is resumed after its last
-    completed stage if it did not finish; otherwise a new one starts. Every stage is a full refresh of its layer, so a
-    stop at any point followed by a rerun gives the same final rows.
-    ``stop_after`` ends the run after the named stage (to resume later).
-    ``manifest`` names the extract of each bronze table (CSV or Parquet); by
-    default the source tables of ``source_dir``.
+    Each stage writes its layer's tables and notes them, with rows and times, in the
+    commit log; readers keep the previous refresh until all layers are published in
+    one commit at the end. Without an id the newest refresh is resumed after its last
+    noted stage if it did not finish; otherwise a new one starts. ``stop_after`` ends
+    the run after the named stage (to resume later). ``manifest`` names the extract of
+    each bronze table (CSV or Parquet); by default the source tables of ``source_dir``.
+    Returns the rows of every table written so far.
     """
     wh = warehouse or Warehouse.fresh(spark)
-    refresh_id = refresh_id or _unfinished_refresh(wh) or uuid.uuid4().hex
-    done = {r["status"] for r in wh.commits()
-            .where((F.col("layer") == "_refresh") & (F.col("table_name") == refresh_id))
-            .select("status").collect()}
-    for stage in REFRESH_STAGES:
-        if stage not in done:
+    refresh_id, progress = _refresh_progress(wh, refresh_id)
+    entries = [{**e, "layer": e["layer"].removeprefix("_refresh_"), "file_name": None}
+               for e in progress if e["location"]]
+    for stage in LAYERS:
+        if not any(e["layer"] == stage for e in entries):
             if stage == "bronze":
-                report = load_bronze(wh, manifest or default_manifest(source_dir), atomic=True)
+                report, written = write_bronze(wh, manifest or default_manifest(source_dir))
                 bad = [r for r in report if r["status"] != "loaded"]
                 if bad:
                     raise RuntimeError(f"bronze load incomplete: {bad}")
             elif stage == "silver":
-                load_silver(wh, as_of, load_ts, republish_gold=False)
+                written = write_silver(wh, _written(wh, entries, "bronze"), as_of, load_ts)
             else:
-                publish_gold(wh)
-            wh.commit([{"layer": "_refresh", "table_name": refresh_id, "status": stage}])
+                written = write_dimensions(wh, _written(wh, entries, "silver"))
+            wh.commit([{**e, "layer": f"_refresh_{stage}", "file_name": refresh_id} for e in written])
+            entries += written
         if stage == stop_after:
             break
-    rows = []
-    for layer in ("bronze", "silver"):
-        for table, (_, n) in sorted(wh.current_locations(layer).items()):
-            rows.append((layer, table, int(n)))
+    rows = [(e["layer"], e["table_name"], int(e["rows"])) for e in entries]
     if stop_after in (None, "gold"):
-        create_layers(wh)
-        for name in ("dim_customers", "dim_products", "fact_sales"):
-            rows.append(("gold", name, spark.table(f"{_db(wh, 'gold')}.{name}").count()))
+        done = {e["status"] for e in progress}
+        if "published" not in done:
+            wh.commit([*entries, {"layer": "_refresh", "file_name": refresh_id, "status": "published"}])
+        if "finished" not in done:
+            name_tables(wh)
+            wh.commit([{"layer": "_refresh", "file_name": refresh_id, "status": "finished"}])
+        rows.append(("gold", "fact_sales", spark.table(f"{_db(wh, 'gold')}.fact_sales").count()))
     return spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
 
 
+def warehouse_catalog(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
+                      load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """Refresh the warehouse and list the columns of every table that SQL can name."""
+    wh = warehouse or Warehouse.fresh(spark)
+    warehouse_refresh(spark, source_dir, as_of, load_ts, warehouse=wh)
+    return table_catalog(wh)
+
+
 def load_metrics(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
                  load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Rows written and wall-clock milliseconds per table and per layer for a bronze
@@ -296,17 +357,6 @@ def load_metrics(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT
                                  "elapsed_ms BIGINT")
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------
-
-GOLD_PUBLISH_SQL = f"""
-SELECT 'dim_customers' AS object_name, count(*) AS row_count, CAST(10 AS INTEGER) AS column_count
-FROM dim_customers c
-UNION ALL
-SELECT 'dim_products', count(*), CAST(11 AS INTEGER) FROM dim_products p
-UNION ALL
-SELECT 'fact_sales', count(*), CAST(9 AS INTEGER) FROM fact_sales f
-"""
-
 def check_load_complete(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> DataFrame:
     """Compare each extract with its published bronze table: rows and schema.
 

@@ -10,6 +10,7 @@ scan.  The ``silver_*`` jobs read the source tables from a folder.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,14 @@ def clean_customers(cust: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) ->
     return clean_customer_rows(latest, load_ts)
 
 
-def clean_customer_rows(cust: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """The per-row customer rules (names trimmed, codes decoded), without dedup."""
+def clean_customer_rows(cust: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+                        keep: Sequence[str] = ()) -> DataFrame:
+    """The per-row customer rules (names trimmed, codes decoded), without dedup.
+
+    Columns named by ``keep`` come first, unchanged.
+    """
     return cust.select(
+        *keep,
         "cst_id",
         "cst_key",
         R.trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -71,9 +77,11 @@ def clean_products(prd: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> D
 
 
 def clean_sales(sales: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS,
-                corrected: bool = False) -> DataFrame:
+                corrected: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Parse the integer dates and repair sales amount and price.
 
+    Columns named by ``keep`` come first, unchanged.
+
     ``corrected=False`` keeps the compatible rule (a valid line's amount
     falls back to its unit price); ``corrected=True`` rebuilds the amount as
     quantity times the repaired price.
@@ -81,6 +89,7 @@ def clean_sales(sales: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS,
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
     amount = R.corrected_sales(s, q, p) if corrected else R.repaired_sales(s, q, p)
     return sales.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",

@@ -31,7 +31,10 @@ from salesmart.session import scratch_dir
 
 COMMIT_DDL = ("commit_id STRING, seq BIGINT, committed_at TIMESTAMP, layer STRING, "
               "table_name STRING, location STRING, rows BIGINT, "
-              "file_name STRING, status STRING, detail STRING")
+              "file_name STRING, status STRING, detail STRING, elapsed_ms BIGINT")
+COMMIT_COLUMNS = [column.split(" ")[0] for column in COMMIT_DDL.split(", ")]
+# Layers whose tables also hold the rows of delivered files.
+DELIVERED_LAYERS = ("bronze", "fact")
 
 
 def file_key(file_name: str) -> str:
@@ -75,8 +78,8 @@ class Warehouse:
     def new_run_dir(self, layer: str, table: str) -> str:
         return f"{self.table_dir(layer, table)}/run={uuid.uuid4().hex}"
 
-    def deliveries_dir(self, table: str) -> str:
-        return f"{self.table_dir('bronze', table)}/deliveries"
+    def deliveries_dir(self, table: str, layer: str = "bronze") -> str:
+        return f"{self.table_dir(layer, table)}/deliveries"
 
     @property
     def commit_dir(self) -> str:
@@ -113,11 +116,8 @@ class Warehouse:
         commit_id = uuid.uuid4().hex
         seq = time.time_ns()
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = []
-        for e in entries:
-            rows.append((commit_id, seq, now, e.get("layer"), e.get("table_name"),
-                         e.get("location"), e.get("rows"), e.get("file_name"),
-                         e.get("status"), e.get("detail")))
+        stamp = {"commit_id": commit_id, "seq": seq, "committed_at": now}
+        rows = [tuple({**e, **stamp}.get(name) for name in COMMIT_COLUMNS) for e in entries]
         if not rows:
             return commit_id
         (self.spark.createDataFrame(rows, COMMIT_DDL).coalesce(1)
@@ -140,6 +140,10 @@ class Warehouse:
                     pass
         return self._cache
 
+    def entries(self) -> list[dict]:
+        """The commit log's rows by column name."""
+        return [dict(zip(COMMIT_COLUMNS, r)) for r in self._rows()]
+
     def commits(self) -> DataFrame:
         """The commit log as a DataFrame."""
         return self.spark.createDataFrame(self._rows(), COMMIT_DDL)
@@ -154,15 +158,13 @@ class Warehouse:
         Resolved from the commit log's rows, which are metadata (one row per
         published table), without a Spark job.
         """
-        fields = COMMIT_DDL.split(", ")
-        idx = {f.split(" ")[0]: i for i, f in enumerate(fields)}
-        best: dict[str, tuple] = {}
-        for r in self._rows():
-            if r[idx["layer"]] == layer and r[idx["location"]] is not None:
-                t = r[idx["table_name"]]
-                if t not in best or r[idx["seq"]] > best[t][idx["seq"]]:
-                    best[t] = r
-        return {t: (r[idx["location"]], r[idx["rows"]]) for t, r in best.items()}
+        best: dict[str, dict] = {}
+        for e in self.entries():
+            if e["layer"] == layer and e["location"] is not None:
+                t = e["table_name"]
+                if t not in best or e["seq"] > best[t]["seq"]:
+                    best[t] = e
+        return {t: (e["location"], e["rows"]) for t, e in best.items()}
 
     def location(self, layer: str, table: str) -> str | None:
         found = self.current_locations(layer).get(table)
@@ -170,10 +172,8 @@ class Warehouse:
 
     def ledger_rows(self, layer: str, table: str) -> list[dict]:
         """Committed per-file entries of a ledger, the newest per file."""
-        names = [f.split(" ")[0] for f in COMMIT_DDL.split(", ")]
         best: dict[str, dict] = {}
-        for r in self._rows():
-            e = dict(zip(names, r))
+        for e in self.entries():
             if e["layer"] == layer and e["table_name"] == table and e["file_name"] is not None:
                 if e["file_name"] not in best or e["seq"] > best[e["file_name"]]["seq"]:
                     best[e["file_name"]] = e
@@ -181,26 +181,32 @@ class Warehouse:
 
     def ledger(self, layer: str, table: str) -> DataFrame:
         """Committed per-file entries of a ledger as a DataFrame (one row per file)."""
-        names = [f.split(" ")[0] for f in COMMIT_DDL.split(", ")]
         return self.spark.createDataFrame(
-            [tuple(e[n] for n in names) for e in self.ledger_rows(layer, table)], COMMIT_DDL)
+            [tuple(e[n] for n in COMMIT_COLUMNS) for e in self.ledger_rows(layer, table)], COMMIT_DDL)
 
     def read(self, layer: str, table: str, with_deliveries: bool = True) -> DataFrame:
-        """The published rows of a table (plus committed delivered files for bronze)."""
+        """The published rows of a table, with those of its committed delivered files."""
         loc = self.location(layer, table)
         if loc is None:
             raise LookupError(f"{layer}.{table} has not been published in {self.root}")
         df = self.spark.read.parquet(loc)
-        if layer == "bronze" and with_deliveries:
-            done = [e["file_name"] for e in self.ledger_rows("delivery", table)
-                    if e["status"] == "appended"]
-            if done:
-                keys = [file_key(f) for f in done]
-                extra = (self.spark.read.parquet(self.deliveries_dir(table))
-                         .where(F.col("_file").isin(keys)).select(*df.columns))
-                df = df.unionByName(extra)
+        if layer in DELIVERED_LAYERS and with_deliveries:
+            extra = self.delivered(table, layer)
+            if extra is not None:
+                df = df.unionByName(extra.select(*df.columns))
         return df
 
+    def delivered(self, table: str, layer: str = "bronze") -> DataFrame | None:
+        """Rows of the committed delivered files, with ``file_name`` and ``received_at`` of
+        their file; None if there are none."""
+        done = [(file_key(e["file_name"]), e["file_name"], e["detail"])
+                for e in self.ledger_rows("delivery", table) if e["status"] == "appended" and e["rows"]]
+        if not done:
+            return None
+        files = self.spark.createDataFrame(done, "_file STRING, file_name STRING, _received STRING")
+        return (self.spark.read.parquet(self.deliveries_dir(table, layer)).join(files, "_file")
+                .withColumn("received_at", F.col("_received").try_cast("timestamp_ntz")).drop("_file", "_received"))
+
     def adopt(self, layer: str, tables: dict[str, str]) -> None:
         """Publish existing Parquet locations as tables of ``layer`` (no copy, no scan;
         their row counts are left unknown)."""
@@ -209,7 +215,7 @@ class Warehouse:
 
 
     # Delivered files -------------------------------------------------------------------
-    def write_deliveries(self, table: str, rows: DataFrame) -> None:
+    def write_deliveries(self, table: str, rows: DataFrame, layer: str = "bronze") -> None:
         """(Re)write the partitions of the delivered files present in ``rows``.
 
         ``rows`` carries a ``_file`` column (see :func:`file_key_col`).  Only the
@@ -217,4 +223,4 @@ class Warehouse:
         stop leaves exactly one copy of its rows.
         """
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_file").parquet(self.deliveries_dir(table)))
+         .partitionBy("_file").parquet(self.deliveries_dir(table, layer)))

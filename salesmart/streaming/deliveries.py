@@ -118,7 +118,8 @@ class DeliveryStream:
         entries += [{"layer": "delivery", "table_name": tables[r["kind"]],
                      "file_name": r["file_name"],
                      "status": "appended" if r["status"] == "loaded" else "rejected",
-                     "rows": int(r["loaded_rows"])} for r in decided if r["kind"] in tables]
+                     "rows": int(r["loaded_rows"]), "detail": r["received_at"].isoformat(sep=" ")}
+                    for r in decided if r["kind"] in tables]
         if self.daily_totals:
             sales = D.typed_rows(parsed.where(F.col("file_name").isin(accepted)), "sales",
                                  keep=("received_at",))

@@ -97,9 +97,14 @@ def test_refresh_resumes_after_a_stop(spark, small_dir):
     wh = Warehouse.fresh(spark, catalog_prefix="t_ref_")
     loads.warehouse_refresh(spark, small_dir, warehouse=wh, refresh_id="r1",
                             stop_after="silver")
-    silver_before = {t: wh.location("silver", t) for t in SOURCE_TABLES}
+    written = {e["table_name"]: e["location"] for e in wh.entries() if e["layer"] == "_refresh_silver"}
+    # Readers see no layer of an unfinished refresh.
+    assert not any(wh.current_locations(layer) for layer in loads.LAYERS)
     final = loads.warehouse_refresh(spark, small_dir, warehouse=wh, refresh_id="r1")
-    assert {t: wh.location("silver", t) for t in SOURCE_TABLES} == silver_before
+    assert {t: wh.location("silver", t) for t in SOURCE_TABLES} == written
+    published = [e for e in wh.entries() if e["layer"] in loads.LAYERS]
+    assert len(published) == 14 and len({e["commit_id"] for e in published}) == 1
+    assert all(e["rows"] > 0 and e["elapsed_ms"] is not None for e in published)
     once = loads.warehouse_refresh(spark, small_dir,
                                    warehouse=Warehouse.fresh(spark, catalog_prefix="t_ref2_"))
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, once.collect()))
@@ -154,3 +159,28 @@ def test_renamed_column_fails_its_entry_and_keeps_the_reason(spark, small_dir, t
     assert entry["status"] == "failed"
     assert "country" in wh.commits().where("layer = '_problem'").first()["detail"]
     assert not loads.check_load_complete(wh, [("erp_loc_a101", path)]).first()["complete"]
+
+
+def test_layers_answer_sql_right_after_their_own_load(spark, small_dir):
+    wh = Warehouse.fresh(spark, catalog_prefix="t_names_")
+    loads.load_bronze(wh, _manifest(small_dir))
+    assert spark.table("t_names_bronze.crm_cust_info").count() == wh.read("bronze", "crm_cust_info").count()
+    loads.load_silver(wh)
+    assert spark.table("t_names_silver.crm_cust_info").count() == wh.read("silver", "crm_cust_info").count()
+    fewer = wh.read("bronze", "crm_cust_info").where("cst_id = 20001")
+    loads.publish(wh, [dict(zip(("layer", "table_name", "location", "rows"),
+                                ("bronze", "crm_cust_info", *wh.write_run("bronze", "crm_cust_info", fewer)[:2])))])
+    loads.load_silver(wh)
+    assert spark.table("t_names_bronze.crm_cust_info").count() == fewer.count()
+    assert spark.table("t_names_silver.crm_cust_info").count() == 1
+
+
+def test_catalog_lists_every_column_of_every_layer(spark, small_dir):
+    wh = Warehouse.fresh(spark, catalog_prefix="t_cat_")
+    rows = loads.warehouse_catalog(spark, small_dir, warehouse=wh).collect()
+    assert len({(r["layer"], r["table_name"]) for r in rows}) == 15
+    fact = sorted((r["position"], r["column_name"], r["data_type"]) for r in rows if r["table_name"] == "fact_sales")
+    assert [name for _, name, _ in fact] == [
+        "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
+        "sales_amount", "quantity", "price"]
+    assert fact[1][2] == "bigint"
