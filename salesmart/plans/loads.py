@@ -85,6 +85,29 @@ def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> list[dict
     return report
 
 
+def load_with_totals(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> DataFrame:
+    """Load bronze and report each table's rows, NULLs, empty texts and seconds, and their totals.
+
+    The last row, ``TOTAL``, is ``loaded`` only if every table is; counts of tables that
+    did not load are 0.
+    """
+    start = time.perf_counter()
+    report = load_bronze(wh, manifest)
+    rows = []
+    for entry in report:
+        nulls = empty = 0
+        if entry["rows"]:
+            df = wh.read("bronze", entry["table_name"], with_deliveries=False)
+            texts = [name for name, kind in df.dtypes if kind == "string"]
+            nulls, empty = df.agg(sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0)),
+                                  sum((F.count_if(F.col(c) == "") for c in texts), F.lit(0))).first()
+        rows.append((entry["table_name"], entry["status"], int(entry["rows"]), nulls, empty, entry["seconds"]))
+    whole = "loaded" if all(entry["status"] == "loaded" for entry in report) else "failed"
+    rows.append(("TOTAL", whole, *[sum(row[i] for row in rows) for i in (2, 3, 4)], time.perf_counter() - start))
+    return wh.spark.createDataFrame(rows, "table_name STRING, status STRING, rows_loaded BIGINT, "
+                                          "null_values BIGINT, empty_texts BIGINT, seconds DOUBLE")
+
+
 def _entry(layer: str, table: str, location: str, rows: int, elapsed: int) -> dict:
     return {"layer": layer, "table_name": table, "location": location, "rows": rows, "elapsed_ms": elapsed}
 

@@ -19,18 +19,21 @@ def csv_ingest(spark: SparkSession, path: str, table: str) -> DataFrame:
     Columns bind by position (the header row is skipped, not matched); any
     value that does not fit its type fails the read (``FAILFAST``), and so does a
     text longer than the tables allow.  Quoted
-    fields may hold commas; a bare empty field is NULL, ``""`` an empty string.
+    fields may hold commas and line breaks; a bare empty field is NULL, ``""`` an empty
+    string.  Because of the line breaks one task reads a whole file: deliver a large
+    extract as a folder of files, each with its header.
     """
     rows = (spark.read.schema(BRONZE_DDL[table])
             .option("header", "true")
             .option("enforceSchema", "true")
             .option("mode", "FAILFAST")
+            .option("multiLine", "true")
             .option("quote", '"')
             .option("escape", '"')
             .option("nullValue", _UNUSED_NULL_TOKEN)
             .option("emptyValue", "")
             .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss]")
+            .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss][.SSSSSS]")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))

@@ -184,3 +184,17 @@ def test_catalog_lists_every_column_of_every_layer(spark, small_dir):
         "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
         "sales_amount", "quantity", "price"]
     assert fact[1][2] == "bigint"
+
+
+def test_csv_load_keeps_texts_exactly_and_counts_them(spark, tmp_path):
+    # Made-up locations with spaces, quotes and line breaks.
+    (tmp_path / "loc.csv").write_bytes(
+        b'any,header\n" CU-1\t","a ""b"", c"\n"CU\r\n2",""\nCU-3,\nCU-3,\n')
+    (tmp_path / "cat.csv").write_text("id,cat,subcat,maintenance\nAA,Camping,Tents\n")
+    wh = Warehouse.fresh(spark, catalog_prefix="t_csv_")
+    report = loads.load_with_totals(wh, [("erp_loc_a101", str(tmp_path / "loc.csv")),
+                                         ("erp_px_cat_g1v2", str(tmp_path / "cat.csv"))]).collect()
+    assert [tuple(r)[:5] for r in report] == [
+        ("erp_loc_a101", "loaded", 4, 2, 1), ("erp_px_cat_g1v2", "failed", 0, 0, 0), ("TOTAL", "failed", 4, 2, 1)]
+    assert sorted(map(tuple, wh.read("bronze", "erp_loc_a101").collect()), key=str) == sorted(
+        [(" CU-1\t", 'a "b", c'), ("CU\r\n2", ""), ("CU-3", None), ("CU-3", None)], key=str)
