@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -29,7 +30,10 @@ LENGTH = 2048            # tokens per sequence
 OPEN_WINDOWS = 64        # windows a partition keeps open
 MERGED_PARTITIONS = 64   # partitions whose open windows are merged by one task
 END_OF_TEXT = 1
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# White space too long for the splitting pattern; its last character belongs to the next word.
+_LONG_SPACE = re.compile(rf"(?<![{_SPACE}])([{_SPACE}]{{100000,}})(?=[{_SPACE}][^{_SPACE}])")
 _COLUMNS = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
             ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
             ("offset", pa.int64()), ("home", pa.int64()), ("ids", pa.binary())]
@@ -45,6 +49,11 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a whole text, however long its runs of white space are."""
+    return [token for part in _LONG_SPACE.split(text) for token in encoding.encode_ordinary(part)]
+
+
 @dataclass
 class Piece:
     doc_id: int | None
@@ -143,7 +152,7 @@ def _pack_partition(vocabulary: str):
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_TEXT], np.uint32)
+                ids = np.array([*token_ids(encoding, text or ""), END_OF_TEXT], np.uint32)
                 for window in packer.add(Piece(doc_id, 0, len(ids), ids)):
                     # Even halves are numbered by partitions, odd halves by merged groups.
                     rows += _rows(window, (2 * partition << 32) + sequences)

@@ -50,6 +50,15 @@ def test_every_token_lies_in_one_piece(spark):
     assert sum(n < 2048 for n in lengths) <= 11
 
 
+def test_long_white_space_keeps_its_ids():
+    encoding = packing.load_encoding(packing.default_vocabulary())
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for run in (" " * 120000, "\n" * 100001, "\t \u3000" * 40000):
+        for text in (run, f"a{run}", f"{run}b", f"a{run}b{run}1"):
+            assert packing.token_ids(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(encoding, f"a{' ' * 3_000_000}b")
+
+
 def test_open_windows_stay_bounded():
     packer = packing.Packer(length=100, open_windows=4)
     rng = random.Random(1)

@@ -56,4 +56,5 @@ def test_equal_values_stay_linked_and_other_text_stays(spark):
     assert out[3:] == texts[3:]
     assert run(spark, [card], "other")[0] != new
     assert run(spark, ["3" * 15 + " " + "x" * 200000])[0].endswith("x" * 200000)
+    assert run(spark, ["x@" + "a." * 50000 + "1"])[0].endswith("a.1")
     assert run(spark, []) == []
