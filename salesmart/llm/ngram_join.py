@@ -65,6 +65,11 @@ def _texts(table: pa.Table) -> list[bytes | None]:
     return table["text"].cast(pa.binary()).to_pylist()
 
 
+def _token_lists(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The tokens of each binary value, read in place."""
+    return [np.frombuffer(value.as_buffer(), np.int64) for value in column]
+
+
 def _count_block(buckets: int) -> Callable[[pa.Table], pa.Table]:
     def count(table: pa.Table) -> pa.Table:
         sets = [shingle_set(text) for text in _texts(table)]
@@ -167,9 +172,8 @@ def _postings(batches):
 
 def _pivot_overlap(batches):
     for batch in batches:
-        overlap = [len(np.intersect1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64),
-                                      assume_unique=True))
-                   for a, b in zip(batch["shared"].to_pylist(), batch["pivot_shared"].to_pylist())]
+        overlap = [len(np.intersect1d(a, b, assume_unique=True))
+                   for a, b in zip(_token_lists(batch["shared"]), _token_lists(batch["pivot_shared"]))]
         yield pa.RecordBatch.from_arrays(
             [batch["rep"], pa.array(overlap, pa.int64())], ["rep", "overlap"])
 
@@ -179,7 +183,7 @@ class _Index:
 
     def __init__(self, lists: list[np.ndarray]):
         tokens = np.concatenate(lists)
-        owners = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+        owners = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
         order = np.argsort(tokens, kind="stable")
         self.tokens, self.owners, self.size = tokens[order], owners[order], len(lists)
 
@@ -199,7 +203,7 @@ def _compare(table: pa.Table) -> pa.Table:
     probe = np.array(table["probe"].to_pylist())
     reps, sizes, matches, prefix, group = (
         np.array(table[c].to_pylist()) for c in ("rep", "size", "matches", "prefix", "linked_to"))
-    sets = [np.frombuffer(s, np.int64) for s in table["shared"].to_pylist()]
+    sets = _token_lists(table["shared"])
     edges = []
     members = np.flatnonzero(~probe)
     if len(members) and probe.any():
