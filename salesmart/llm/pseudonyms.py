@@ -25,18 +25,25 @@ PATTERNS = {
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
     "phone": r"(?<!\d)\+\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{2,5}){2,4}(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "number": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
+# Card numbers as they are written, each looked for from every place, because a year or an
+# amount in front must not hide one: four groups of four, other card layouts, one block of
+# digits, and any grouping that has no further digits around it. ISBNs are left out.
+CARDS = tuple(rf"(?<!\d)(?!97[89](?:[ -]?\d){{10}}(?![ -]?\d))(?=({layout})(?!\d))" for layout in (
+    r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}", r"\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}\2\d{1,3}|\d{6}\2\d{4,5})", r"\d{13,19}",
+    r"(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"))
 DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "dot_date": "dd.MM.yyyy", "slash_date": "dd/MM/yyyy"}
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)   # 17 * 4297 days last until the end of 2099
 # Character ranges that are permuted within themselves: first code point and size.
 CLASSES = ((48, 10), (65, 26), (97, 26), (192, 32), (224, 32))
 _ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+_LONG_NUMBER = r"\d(?:[ -]?\d){12}"
 
 
 def _kind(value: Column) -> Column:
     """Which pattern a match came from; the format alone tells."""
-    return F.coalesce(*[F.when(value.rlike(f"^(?:{pattern})$"), F.lit(kind)) for kind, pattern in PATTERNS.items()])
+    kinds = [F.when(value.rlike(f"^(?:{pattern})$"), F.lit(kind)) for kind, pattern in PATTERNS.items()]
+    return F.coalesce(*kinds, F.lit("number"))
 
 
 def _halves(value: Column) -> Column:
@@ -64,8 +71,9 @@ def _halves(value: Column) -> Column:
                                                 F.right(value, F.lit(1))))
     for name, layout in DATE_FORMATS.items():
         day = F.datediff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        # A date that the calendar lacks, like a 30th of February, is permuted as plain digits.
         chosen = chosen.when((kind == name) & day.isNotNull(), number(name, day.cast("long"), DAYS[1]))
+        # A date that the calendar lacks, like a 30th of February, is no date and stays.
+        chosen = chosen.when(kind == name, text("kept", value, none, none))
     return chosen.otherwise(text("digits", none, value, none))
 
 
@@ -97,6 +105,22 @@ def _luhn(digits: Column) -> Column:
     return (10 - F.aggregate(doubled, F.lit(0), lambda total, d: total + d) % 10) % 10
 
 
+def _card_numbers(text: Column) -> Column:
+    """The card numbers in ``text`` whose check digit is right."""
+    def valid(number: Column) -> Column:
+        digits = F.regexp_replace(number, r"\D", "")
+        return F.right(digits, F.lit(1)).cast("int") == _luhn(F.left(digits, F.char_length(digits) - 1))
+
+    found = F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(layout), 1) for layout in CARDS]))
+    return F.when(text.rlike(_LONG_NUMBER), F.filter(F.array_distinct(found), valid))
+
+
+def _personal(text: Column) -> Column:
+    """A pattern for the personal values of this ``text``: the general ones and its valid numbers."""
+    numbers = F.array_join(_card_numbers(text), "|")
+    return F.when(numbers != "", F.concat(F.lit(f"{_ANY}|(?<!\\d)(?:"), numbers, F.lit(r")(?!\d)"))).otherwise(F.lit(_ANY))
+
+
 def _written(part: Column, source: Column) -> Column:
     """The pseudonym as text, in the format of ``source``."""
     left, right = part["left"], part["right"]
@@ -116,35 +140,39 @@ def _written(part: Column, source: Column) -> Column:
     return written.otherwise(F.concat(part["head"], body, part["tail"]))
 
 
+def _turned(key: str, turn: int):
+    """One turn of the network. The function takes the part alone: a second argument would be its place."""
+    def turned(part: Column) -> Column:
+        left, right, kind = part["left"], part["right"], part["kind"]
+        if turn % 2:
+            left = _moved(left, right, kind, key, turn, (DAYS[0], 65536))
+        else:
+            right = _moved(right, left, kind, key, turn, (DAYS[1], 65536))
+        return F.struct(kind.alias("kind"), part["head"].alias("head"), left.alias("left"), right.alias("right"),
+                        part["tail"].alias("tail"))
+    return turned
+
+
 def pseudonyms(values: Column, key: str) -> Column:
     """An array of matched values, each replaced by its pseudonym."""
     parts = F.transform(values, _halves)
     for turn in range(ROUNDS):
-        if turn % 2:
-            parts = F.transform(parts, lambda p, turn=turn: F.struct(
-                p["kind"].alias("kind"), p["head"].alias("head"),
-                _moved(p["left"], p["right"], p["kind"], key, turn, (DAYS[0], 65536)).alias("left"),
-                p["right"].alias("right"), p["tail"].alias("tail")))
-        else:
-            parts = F.transform(parts, lambda p, turn=turn: F.struct(
-                p["kind"].alias("kind"), p["head"].alias("head"), p["left"].alias("left"),
-                _moved(p["right"], p["left"], p["kind"], key, turn, (DAYS[1], 65536)).alias("right"),
-                p["tail"].alias("tail")))
+        parts = F.transform(parts, _turned(key, turn))
     return F.zip_with(parts, values, _written)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every personal value in ``text`` replaced, and ``n_chars`` brought in line.
 
-    Replaced are e-mail names, card and account numbers of 13 to 19 digits, phone
-    numbers with a country code, social security numbers, internet addresses, dates
-    from 1900 to 2099 and long hexadecimal tokens. All other text and all other
-    columns stay as they are; a null text stays null. Whoever has the key can link
-    and undo the pseudonyms.
+    Replaced are e-mail names, card numbers of 13 to 19 digits with a right check digit,
+    phone numbers with a country code, social security numbers, internet addresses,
+    dates of the calendar from 1900 to 2099 and long hexadecimal tokens. All other text
+    and all other columns stay as they are; a null text stays null. Whoever has the key
+    can link and undo the pseudonyms.
     """
-    values = F.regexp_extract_all("text", F.lit(_ANY), 0)
-    between = F.split("text", _ANY, -1)
-    replaced = docs.withColumn("text", F.when(F.col("text").rlike("[0-9@]"), F.array_join(F.zip_with(
+    values = F.regexp_extract_all("text", F.col("_personal"), 0)
+    between = F.split("text", F.col("_personal"), -1)
+    replaced = docs.withColumn("_personal", _personal(F.col("text"))).withColumn("text", F.when(F.col("text").rlike("[0-9@]"), F.array_join(F.zip_with(
         between, pseudonyms(values, key), lambda text, value: F.concat(text, F.coalesce(value, F.lit("")))), "")
     ).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -25,7 +25,7 @@ def luhn(number):
 
 
 def test_formats_survive(spark):
-    values = ["4111 1111 1111 1111", "4012888888881881", "9807915762804490", "+1 (017) 555-7713", "+4915112345678",
+    values = ["4111 1111 1111 1111", "4012888888881881", "378282246310005", "+1 (017) 555-7713", "+4915112345678",
               "123-45-6789", "anna.smith77@mail7.example.com", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"]
     for before, after in zip(values, run(spark, values)):
         assert after != before and shape(after) == shape(before)
@@ -58,3 +58,13 @@ def test_equal_values_stay_linked_and_other_text_stays(spark):
     assert run(spark, ["3" * 15 + " " + "x" * 200000])[0].endswith("x" * 200000)
     assert run(spark, ["x@" + "a." * 50000 + "1"])[0].endswith("a.1")
     assert run(spark, []) == []
+
+
+def test_only_valid_numbers_and_dates_change(spark):
+    kept = ["9807915762804490", "the years 1990 1991 1992 1993", "ISBN 978-3-16-148410-0, 9783161484100", "30.02.1999",
+            "2023-02-29", "31/04/2001", "4111 1111 1111 1112"]
+    assert run(spark, kept) == kept
+    card = "4111 1111 1111 1111"
+    new, *around = run(spark, [card, f"1990 {card} 12", f"in 2020 {card}, 7", f"{card} {card}"])
+    assert new != card
+    assert around == [f"1990 {new} 12", f"in 2020 {new}, 7", f"{new} {new}"]
