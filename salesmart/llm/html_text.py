@@ -1,8 +1,8 @@
 """Extract the main text of web pages by paths that the pages of a host agree on.
 
-Every page is cut into containers. A container scores its text and loses for
-boilerplate inside it; the page votes for the tag-class path of its best one, with
-numbers in class names generalised. Spark counts the votes per host, and each page
+Every page is cut into containers. Of those that hold nearly all of its text, the page
+votes for the tag-class path of the one with least boilerplate inside, with numbers in
+class names generalised. Spark counts the votes per host, and each page
 is then extracted again from the path its host chose. A page without that path
 uses its own best one.
 """
@@ -36,7 +36,7 @@ DROPPED_WORDS = frozenset(
     "disqus respond related share sharing social newsletter subscribe signup popup modal overlay widget "
     "complementary contentinfo".split())
 _UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
-BOILERPLATE_COST = 2   # characters a container loses per character of boilerplate in it
+NEARLY_ALL = 0.9   # share of the page's text below which a container is never the best
 # Tags whose end is implied when one of the second group starts.
 _IMPLIED_END = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
                 "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
@@ -117,15 +117,17 @@ def read_page(html: str | None) -> Page:
 
 
 def best_path(page: Page) -> str | None:
-    """The path whose containers hold most text after the cost of their boilerplate."""
-    score = defaultdict(int)
+    """The path with least boilerplate among those whose containers hold nearly all text."""
+    kept, waste = defaultdict(int), defaultdict(int)
     for text, inside in page.blocks:
         for path in {page.paths[i] for i in inside}:
-            score[path] += len(text)
+            kept[path] += len(text)
     for container, size in page.waste.items():
-        score[page.paths[container]] -= BOILERPLATE_COST * size
+        waste[page.paths[container]] += size
+    least = NEARLY_ALL * max(kept.values(), default=0)
+    enough = [path for path in kept if kept[path] >= least]
     # Of equally good paths the longest is the closest around the text.
-    return max(score, key=lambda path: (score[path], path.count("/"), path)) if score else None
+    return min(enough, key=lambda path: (waste[path], -kept[path], -path.count("/"), path), default=None)
 
 
 def main_text(page: Page, path: str | None) -> str:

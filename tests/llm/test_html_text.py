@@ -33,3 +33,16 @@ def test_pages_of_a_host_agree_on_a_path(spark):
     assert sorted((r.page_id or -1, r.text, r.n_chars) for r in got)[:1] == [(-1, "", 0)]
     assert [r.text for r in got if r.page_id == 9] == ["x", "x"]
     assert html_text.extract_pages(spark.createDataFrame([], PAGES)).collect() == []
+
+
+def own_text(html):
+    page = html_text.read_page(html)
+    return html_text.main_text(page, html_text.best_path(page))
+
+
+def test_boilerplate_inside_does_not_cost_the_article():
+    story, talk = "story " * 170, "reply " * 100
+    links = "<ul><li>" + "link " * 10 + "</ul>"
+    assert "story" in own_text(f"<body><article><p>{story}</p><div class='comments'>{talk}</div></article>{links}</body>")
+    short = own_text(f"<body><nav>{talk}</nav><p>{story[:120]}</p>{links}<footer>{talk}</footer></body>")
+    assert "story" in short and "reply" not in short
