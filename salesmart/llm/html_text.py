@@ -29,12 +29,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 DROPPED_TAGS = frozenset(
     "head title nav header footer aside form script style noscript template iframe object svg button select "
     "textarea dialog menu".split())
-# Words in class, id or role that mark boilerplate.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in class, id or role that mark boilerplate, unless the element holds most of the
+# page's text: then it is a layout wrapper, such as "has-sidebar".
 DROPPED_WORDS = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo banner cookie cookies consent notice alert "
     "nav navbar navigation menu header footer sidebar aside breadcrumb breadcrumbs pagination comment comments "
     "disqus respond related share sharing social newsletter subscribe signup popup modal overlay widget "
     "complementary contentinfo".split())
+# Readers often write more than the author, so their comments count as a wrapper only with nearly all text.
+COMMENT_WORDS = frozenset("comment comments disqus respond".split())
 _UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 NEARLY_ALL = 0.9   # share of the page's text below which a container is never the best
 # Tags whose end is implied when one of the second group starts.
@@ -56,11 +60,13 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page, self.open, self.text = Page(), [], []
         self.inside, self.dropped = (), 0
+        # Text blocks with the marked elements around them, and the words that marked each element.
+        self.blocks, self.marked, self.marks = [], (), []
 
     def _end_block(self):
         text = " ".join("".join(self.text).split())
         if text:
-            self.page.blocks.append((text, self.inside))
+            self.blocks.append((text, self.inside, self.marked))
         self.text = []
 
     def handle_starttag(self, tag, attributes):
@@ -72,11 +78,17 @@ class _Reader(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
-        drop = tag in DROPPED_TAGS or (tag not in ("body", "html", "article", "main") and not
-                                       DROPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower())))
-        self.open.append((tag, self.inside, drop))
+        # The id of a heading repeats its words.
+        read = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = " ".join(value or "" for name, value in attributes if name in read)
+        drop = tag in DROPPED_TAGS
+        self.open.append((tag, self.inside, self.marked, drop))
         self.dropped += drop
+        words = DROPPED_WORDS.intersection(re.split(r"[^a-z]+", names.lower()))
+        if words and not self.dropped and tag not in ("body", "html", "article", "main"):
+            self._end_block()
+            self.marks.append(words)
+            self.marked = (*self.marked, len(self.marks) - 1)
         if tag in CONTAINERS and not self.dropped:
             above = self.page.paths[self.inside[-1]] if self.inside else ""
             kind = ".".join([tag, *sorted(re.sub(r"\d+", "0", names.lower()).split())])
@@ -85,13 +97,14 @@ class _Reader(HTMLParser):
 
     def _close(self, position):
         self._end_block_if(position)
-        for _, _, drop in self.open[position:]:
+        for *_, drop in self.open[position:]:
             self.dropped -= drop
-        self.inside = self.open[position][1]
+        _, self.inside, self.marked, _ = self.open[position]
         del self.open[position:]
 
     def _end_block_if(self, position):
-        if any(tag in BLOCKS or drop for tag, _, drop in self.open[position:]):
+        if self.marked != self.open[position][2] or any(
+                tag in BLOCKS or drop for tag, _, _, drop in self.open[position:]):
             self._end_block()
 
     def handle_endtag(self, tag):
@@ -107,13 +120,30 @@ class _Reader(HTMLParser):
             for container in self.inside:
                 self.page.waste[container] += len(data.strip())
 
+    def finish(self) -> Page:
+        """The page without the marked elements that are boilerplate."""
+        self._end_block()
+        held = [0] * len(self.marks)
+        for text, _, marked in self.blocks:
+            for mark in marked:
+                held[mark] += len(text)
+        total = sum(len(text) for text, _, _ in self.blocks)
+        boilerplate = {mark for mark, words in enumerate(self.marks)
+                       if held[mark] <= total * (0.5 if words.isdisjoint(COMMENT_WORDS) else NEARLY_ALL)}
+        for text, inside, marked in self.blocks:
+            if boilerplate.isdisjoint(marked):
+                self.page.blocks.append((text, inside))
+            else:
+                for container in inside:
+                    self.page.waste[container] += len(text)
+        return self.page
+
 
 def read_page(html: str | None) -> Page:
     reader = _Reader()
     reader.feed(_UNFINISHED_TAG.sub("", html or ""))
     reader.close()
-    reader._end_block()
-    return reader.page
+    return reader.finish()
 
 
 def best_path(page: Page) -> str | None:

@@ -46,3 +46,15 @@ def test_boilerplate_inside_does_not_cost_the_article():
     assert "story" in own_text(f"<body><article><p>{story}</p><div class='comments'>{talk}</div></article>{links}</body>")
     short = own_text(f"<body><nav>{talk}</nav><p>{story[:120]}</p>{links}<footer>{talk}</footer></body>")
     assert "story" in short and "reply" not in short
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "sticky-header", "comments-open"])
+def test_layout_wrappers_and_headings_stay(name):
+    html = (f"<body><div class='{name}'><h2 id='related-work'>Related work</h2><p>{'story ' * 50}</p><h2 id='notice'>Notice"
+            f"</h2><div class='sidebar'>side</div></div></body>")
+    assert own_text(html) == f"Related work\n{('story ' * 50).strip()}\nNotice"
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    assert own_text(f"<article><p>{'story ' * 50}</p><div id='comments'>{'reply ' * 150}</div></article>") == (
+        "story " * 50).strip()
