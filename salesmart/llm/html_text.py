@@ -3,8 +3,8 @@
 Every page is cut into containers. Of those that hold nearly all of its text, the page
 votes for the tag-class path of the one with least boilerplate inside, with numbers in
 class names generalised. Spark counts the votes per host, and each page
-is then extracted again from the path its host chose. A page without that path
-uses its own best one.
+is then extracted again from the path its host chose. A page where that path misses
+text of its own best one uses its own.
 """
 
 from __future__ import annotations
@@ -156,22 +156,21 @@ def best_path(page: Page) -> str | None:
         waste[page.paths[container]] += size
     least = NEARLY_ALL * max(kept.values(), default=0)
     enough = [path for path in kept if kept[path] >= least]
-    # Of equally good paths the longest is the closest around the text.
-    return min(enough, key=lambda path: (waste[path], -kept[path], -path.count("/"), path), default=None)
+    # Of equally good paths the outermost also holds what other pages have beside the text.
+    return min(enough, key=lambda path: (waste[path], -kept[path], path.count("/"), path), default=None)
 
 
 def main_text(page: Page, path: str | None) -> str:
     """Text below ``path`` in page order, one line per block.
 
-    A page without text below ``path`` uses its own best path, and one without any
-    containers all its text.
+    Where ``path`` misses text that the page's own best path holds, the text is that of
+    the own path; a page without any containers gives all its text.
     """
-    chosen = [text for text, inside in page.blocks if any(page.paths[i] == path for i in inside)]
-    if not chosen:
-        own = best_path(page)
-        chosen = [text for text, inside in page.blocks
-                  if own is None or any(page.paths[i] == own for i in inside)]
-    return "\n".join(chosen)
+    own = best_path(page)
+    below = [{page.paths[i] for i in inside} for _, inside in page.blocks]
+    if any((own is None or own in paths) and path not in paths for paths in below):
+        path = own
+    return "\n".join(text for (text, _), paths in zip(page.blocks, below) if path is None or path in paths)
 
 
 def _vote(batches):
@@ -199,7 +198,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     votes = (hosted.select("host", "html").mapInArrow(_vote, "host string, path string")
              .where("path is not null").groupBy("host", "path").count())
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
+    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("count", -F.char_length("path"), "path")).alias("path"))
     id_type = pages.schema["page_id"].dataType.simpleString()
     return (hosted.join(winners, "host", "left").select("page_id", "url", "html", "path")
             .mapInArrow(_extract, f"page_id {id_type}, url string, text string")

@@ -58,3 +58,15 @@ def test_layout_wrappers_and_headings_stay(name):
 def test_comments_longer_than_the_article_are_left_out():
     assert own_text(f"<article><p>{'story ' * 50}</p><div id='comments'>{'reply ' * 150}</div></article>") == (
         "story " * 50).strip()
+
+
+def test_the_path_of_a_host_never_costs_text(spark):
+    def page(more):
+        return f"<body><nav>menu</nav><article><div class='text'><p>{'story ' * 20}</p></div>{more}</article></body>"
+    teaser = f"<body><article><p>teaser</p></article><section><p>{'report ' * 50}</p></section></body>"
+    rows = [(i, "https://site.example/a", page(""), 1) for i in range(4)]
+    rows += [(4, "https://site.example/b", page("<p>beside</p>"), 1), (5, "https://site.example/c", teaser, 1)]
+    got = {r.page_id: r.text for r in html_text.extract_pages(spark.createDataFrame(rows, PAGES)).collect()}
+    story = ("story " * 20).strip()
+    assert [got[0], got[4]] == [story, f"{story}\nbeside"]
+    assert got[5].endswith(("report " * 50).strip())
