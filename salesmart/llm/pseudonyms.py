@@ -15,35 +15,61 @@ from pyspark.sql import functions as F
 ROUNDS = 6
 KEY_SETTING = "spark.salesmart.pseudonymKey"
 
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
+# Phone numbers without a country code: with an area code, in pairs after a zero, with a
+# leading zero in one block or in groups, and nine digits in groups.
+_LOCAL_PHONES = (
+    r"(?:1[ .-])?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?![.-]?\d)",
+    r"0[1-9](?:[ .-]\d\d){4}(?![.-]?\d)",
+    r"0[1-9]\d{8,10}(?!\d)",
+    r"(?!\d{4}(?:[ -]\d{4}){3})(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))(?:\d{5,8}|\d{2,4}(?:[ -]\d{2,4}){1,3})(?![.-]?\d)",
+    r"(?<!\d )(?:[6-9]\d\d(?: \d\d){3}|9\d \d{3} \d\d \d\d|[67]\d\d[ -]\d{3}[ -]\d{3})(?![ .,-]?\d)",
+)
 # What is replaced, in the order in which kinds are tried at each place.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.){1,126}[A-Za-z]{2,}",
+    "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@(?:[\p{L}\p{M}\p{N}-]+\.){1,126}\p{L}{2,}",
     "token": r"(?<![\p{L}\p{N}])(?=[a-fA-F]*[0-9])(?=[0-9]*[a-fA-F])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
-    "iso_date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
-    "dot_date": r"(?<![\d.])(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:19|20)\d\d(?!\d)",
-    "slash_date": r"(?<![\d/])(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|1[0-2])/(?:19|20)\d\d(?![\d/])",
+    "iso_date": rf"(?<![\d-]){_YEAR}-{_MONTH}-{_DAY}(?![\d-])",
+    "dot_date": rf"(?<![\d.]){_DAY}\.{_MONTH}\.{_YEAR}(?!\d)",
+    "slash_date": rf"(?<![\d/]){_DAY}/{_MONTH}/{_YEAR}(?![\d/])",
+    "month_first": rf"(?<![\d/]){_MONTH}/(?:1[3-9]|2\d|3[01])/{_YEAR}(?![\d/])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
-    "phone": r"(?<!\d)\+\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{2,5}){2,4}(?!\d)",
+    "phone": r"(?<!\d)(?:\+\d{1,3}|00[1-9]\d{0,2}(?=[ .(-]))(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{2,5}){2,4}(?!\.?\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "local_phone": rf"(?<!\d)(?<!\d[./-])(?:{'|'.join(_LOCAL_PHONES)})",
 }
+# Account numbers (IBAN) by their length in each country.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+ACCOUNTS = r"(?<![\p{L}\p{N}])(?=((?:" + "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _ACCOUNT_LENGTHS.items()
+) + r")(?![\p{L}\p{N}])))"
 # Card numbers as they are written, each looked for from every place, because a year or an
 # amount in front must not hide one: four groups of four, other card layouts, one block of
 # digits, and any grouping that has no further digits around it. ISBNs are left out.
 CARDS = tuple(rf"(?<!\d)(?!97[89](?:[ -]?\d){{10}}(?![ -]?\d))(?=({layout})(?!\d))" for layout in (
     r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}", r"\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}\2\d{1,3}|\d{6}\2\d{4,5})", r"\d{13,19}",
     r"(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"))
-DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "dot_date": "dd.MM.yyyy", "slash_date": "dd/MM/yyyy"}
+DATE_FORMATS = {"iso_date": "yyyy-M-d", "dot_date": "d.M.yyyy", "slash_date": "d/M/yyyy", "month_first": "M/d/yyyy"}
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)   # 17 * 4297 days last until the end of 2099
 # Character ranges that are permuted within themselves: first code point and size.
-CLASSES = ((48, 10), (65, 26), (97, 26), (192, 32), (224, 32))
-_ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+CLASSES = ((48, 10), (65, 26), (97, 26), (192, 32), (224, 32),
+           (0x100, 128), (0x391, 17), (0x3B1, 25), (0x410, 32), (0x430, 32), (0x450, 16), (0x5D0, 27), (0x620, 32),
+           (0x904, 54), (0xE01, 48), (0x1EA0, 90), (0x3041, 86), (0x30A1, 90), (0x4E00, 20902), (0xAC00, 11172))
+_WORDS = ("email", "token")
+# All kinds but these start with a digit or a sign, which is looked at first to pass over words quickly.
+_ANY = "|".join([*(f"(?:{PATTERNS[kind]})" for kind in _WORDS), r"(?=[\d+(])(?:" + "|".join(
+    f"(?:{pattern})" for kind, pattern in PATTERNS.items() if kind not in _WORDS) + ")"])
 _LONG_NUMBER = r"\d(?:[ -]?\d){12}"
 
 
 def _kind(value: Column) -> Column:
     """Which pattern a match came from; the format alone tells."""
     kinds = [F.when(value.rlike(f"^(?:{pattern})$"), F.lit(kind)) for kind, pattern in PATTERNS.items()]
-    return F.coalesce(*kinds, F.lit("number"))
+    return F.coalesce(*kinds, F.when(value.rlike("^[A-Z]"), F.lit("account")), F.lit("number"))
 
 
 def _halves(value: Column) -> Column:
@@ -61,11 +87,12 @@ def _halves(value: Column) -> Column:
     none = F.lit("")
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))
     address = F.aggregate(octets, F.lit(0).cast("long"), lambda total, o: total * 256 + o)
-    plus = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
+    plus = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d|^00\d{1,3}(?=\D)|^\(?0", 0)
     kind = _kind(value)
     chosen = F.when(kind == "email", text("email", none, F.substring_index(value, "@", 1),
                                           F.concat(F.lit("@"), F.substring_index(value, "@", -1))))
-    chosen = chosen.when(kind == "phone", text("phone", plus, F.substr(value, F.char_length(plus) + 1), none))
+    chosen = chosen.when(kind == "account", text("account", F.left(value, F.lit(2)), F.substr(value, F.lit(5)), none))
+    chosen = chosen.when(kind.isin("phone", "local_phone"), text("phone", plus, F.substr(value, F.char_length(plus) + 1), none))
     chosen = chosen.when(kind == "address", number("address", address, 65536))
     chosen = chosen.when(kind == "number", text("number", none, F.left(value, F.char_length(value) - 1),
                                                 F.right(value, F.lit(1))))
@@ -77,6 +104,10 @@ def _halves(value: Column) -> Column:
     return chosen.otherwise(text("digits", none, value, none))
 
 
+def _character(code: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+
 def _moved(half: Column, other: Column, kind: Column, key: str, turn: int, sizes: tuple[int, int]) -> Column:
     """``half`` shifted within its format by a keyed digest of ``other``."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(turn), kind, other), 256)
@@ -86,8 +117,9 @@ def _moved(half: Column, other: Column, kind: Column, key: str, turn: int, sizes
         by = F.conv(F.substr(digest, position % 16 * 4 + 1, F.lit(4)), 16, 10).cast("int")
         moved = F
         for first, size in CLASSES:
-            moved = moved.when(code.between(first, first + size - 1), F.chr((code - first + by) % size + first))
-        return moved.otherwise(char)
+            moved = moved.when(code.between(first, first + size - 1), _character((code - first + by) % size + first))
+        # Letters of other scripts have no range to stay in and become plain ones.
+        return moved.when(char.rlike(r"[\p{L}\p{M}\p{N}]"), _character(by % 26 + 97)).otherwise(char)
 
     letters = F.array_join(F.transform(F.split(half, ""), shifted), "")
     step = F.conv(F.left(digest, F.lit(12)), 16, 10).cast("long")
@@ -105,6 +137,19 @@ def _luhn(digits: Column) -> Column:
     return (10 - F.aggregate(doubled, F.lit(0), lambda total, d: total + d) % 10) % 10
 
 
+def _remainder(account: Column) -> Column:
+    """An account number, its first four characters moved to the end, modulo 97."""
+    values = F.transform(F.split(F.regexp_replace(account, " ", ""), ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(values, F.lit(0), lambda rest, v: (rest * F.when(v > 9, 100).otherwise(10) + v) % 97)
+
+
+def _account_numbers(text: Column) -> Column:
+    """The account numbers in ``text`` whose check digits are right."""
+    return F.when(text.rlike(r"[A-Z]{2}\d\d ?[A-Z0-9]"), F.filter(
+        F.array_distinct(F.regexp_extract_all(text, F.lit(ACCOUNTS), 1)),
+        lambda a: _remainder(F.concat(F.substr(a, F.lit(5)), F.left(a, F.lit(4)))) == 1))
+
+
 def _card_numbers(text: Column) -> Column:
     """The card numbers in ``text`` whose check digit is right."""
     def valid(number: Column) -> Column:
@@ -117,7 +162,7 @@ def _card_numbers(text: Column) -> Column:
 
 def _personal(text: Column) -> Column:
     """A pattern for the personal values of this ``text``: the general ones and its valid numbers."""
-    numbers = F.array_join(_card_numbers(text), "|")
+    numbers = F.concat_ws("|", _account_numbers(text), _card_numbers(text))
     return F.when(numbers != "", F.concat(F.lit(f"{_ANY}|(?<!\\d)(?:"), numbers, F.lit(r")(?!\d)"))).otherwise(F.lit(_ANY))
 
 
@@ -135,8 +180,12 @@ def _written(part: Column, source: Column) -> Column:
                      (left.try_cast("long") * DAYS[1] + right.try_cast("long")).cast("int"))
     written = F.when(part["kind"] == "number", F.concat(body, check.cast("string")))
     written = written.when(part["kind"] == "address", F.concat_ws(".", octet(24), octet(16), octet(8), octet(0)))
+    account = F.lpad((98 - _remainder(F.concat(body, part["head"], F.lit("00")))).cast("string"), 2, "0")
+    written = written.when(part["kind"] == "account", F.concat(part["head"], account, body))
     for name, layout in DATE_FORMATS.items():
-        written = written.when(part["kind"] == name, F.date_format(day, layout))
+        padded = layout.replace("d", "dd").replace("M", "MM")
+        written = written.when(part["kind"] == name, F.when(
+            source.rlike(r"(?<!\d)\d(?!\d)"), F.date_format(day, layout)).otherwise(F.date_format(day, padded)))
     return written.otherwise(F.concat(part["head"], body, part["tail"]))
 
 
@@ -164,11 +213,13 @@ def pseudonyms(values: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every personal value in ``text`` replaced, and ``n_chars`` brought in line.
 
-    Replaced are e-mail names, card numbers of 13 to 19 digits with a right check digit,
-    phone numbers with a country code, social security numbers, internet addresses,
-    dates of the calendar from 1900 to 2099 and long hexadecimal tokens. All other text
-    and all other columns stay as they are; a null text stays null. Whoever has the key
-    can link and undo the pseudonyms.
+    Replaced are e-mail names, card numbers of 13 to 19 digits and account numbers (IBAN)
+    with right check digits, phone numbers, social security numbers, internet addresses,
+    dates of the calendar from 1900 to 2099 and long hexadecimal tokens. Nine digits in one
+    block stay, as nothing tells a phone number from an amount there. A date that can only
+    be read month first may share its pseudonym with one written day first. All other text
+    and all other columns stay as they are; a null text stays null. Whoever has the key can
+    link the pseudonyms, and undo all but those of letters in rare scripts.
     """
     values = F.regexp_extract_all("text", F.col("_personal"), 0)
     between = F.split("text", F.col("_personal"), -1)

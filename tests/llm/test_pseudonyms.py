@@ -68,3 +68,22 @@ def test_only_valid_numbers_and_dates_change(spark):
     new, *around = run(spark, [card, f"1990 {card} 12", f"in 2020 {card}, 7", f"{card} {card}"])
     assert new != card
     assert around == [f"1990 {new} 12", f"in 2020 {new}, 7", f"{new} {new}"]
+
+
+def test_common_forms_of_other_countries_change(spark):
+    accounts = ["DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606", "BE68 5390 0754 7034", "ES9121000418450200051332"]
+    dates = ["12/31/1999", "3.4.1985", "7/4/1985"]
+    phones = ["(555) 123-4567", "555-123-4567", "0171 1234567", "030/1234567", "01 23 45 67 89", "0612345678", "612 345 678",
+              "0049 171 1234567"]
+    names = ["иван@mail.example", "łukasz@mail.example", "山田@mail.example", "გია@mail.example"]
+    values = accounts + dates + phones + names
+    out = run(spark, [f"of {v} BANK" for v in values] + ["DE88370400440532013000"])
+    assert out.pop() == "DE88370400440532013000"
+    new = [o[3:-5] for o in out]
+    assert not set(new) & set(values)
+    for before, after in zip(accounts, new):
+        digits = "".join(str(int(c, 36)) for c in (after[4:] + after[:4]).replace(" ", ""))
+        assert int(digits) % 97 == 1 and shape(after) == shape(before)
+    assert datetime.datetime.strptime(new[4], "%m/%d/%Y") and datetime.datetime.strptime(new[5], "%d.%m.%Y")
+    assert [shape(n) for n in new[7:15]] == [shape(p) for p in phones]
+    assert not any(set(a.split("@")[0]) & set(b.split("@")[0]) == set(b.split("@")[0]) for a, b in zip(new[15:], names))
