@@ -195,26 +195,29 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     pages = pages.select(F.col("page_id").cast("long"), clean_url(F.col("url")).alias("url"),
                          F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload"))
-    prints = pages.where(F.octet_length("payload") >= LEAST_SHARED).select("page_id", "url", "digest")
-    originals = (prints.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-                 .where("n > 1").select(F.col("digest").alias("same"), "original"))
-    # Only ids and digests meet here, so many copies of one page stay small.
-    revisits = (prints.join(originals, F.col("digest") == F.col("same")).where("page_id < original.page_id")
-                .select(F.col("page_id").alias("copy"), "same", "original").distinct())
     order = ["key", "id", "digest"]
-    records = (pages.join(revisits, (F.col("page_id") == F.col("copy")) & (F.col("digest") == F.col("same")), "left")
-               .select(capture_key(F.col("url")).alias("key"), F.coalesce("page_id", F.lit(NO_ID)).alias("id"), "digest",
-                       "page_id", "url", F.when(F.col("original").isNull(), F.col("payload")).alias("payload"), "original")
-               .repartitionByRange(*order).sortWithinPartitions(*order))
+    pages = pages.select(capture_key(F.col("url")).alias("key"), F.coalesce("page_id", F.lit(NO_ID)).alias("id"), "digest",
+                         "page_id", "url", "payload")
+    prints = pages.where(F.octet_length("payload") >= LEAST_SHARED).drop("payload")
+    originals = (prints.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+                 .where("n > 1").drop("n"))
+    # Only keys and digests meet in this join. A note per revisit then sorts right before its page.
+    notes = prints.join(originals, "digest").where("page_id < original.page_id").select(*order, "original").distinct()
+    records = (pages.unionByName(notes, allowMissingColumns=True)
+               .repartitionByRange(*order).sortWithinPartitions(*order, F.col("original").isNull()))
 
     def write(batches):
-        archive, done, files = None, [], _Folder(folder)
+        archive, done, files, noted = None, [], _Folder(folder), (None, None)
         for batch in batches:
             for start in range(0, len(batch), 100):
                 for row in batch.slice(start, 100).to_pylist():
+                    place = row["key"], row["id"], row["digest"]
+                    if row["original"]:
+                        noted = place, row["original"]
+                        continue
                     archive = archive or _Archive(files)
-                    archive.add((row["key"], row["id"], row["digest"]),
-                                make_record(row["page_id"], row["url"], date, row["digest"], row["payload"], row["original"]))
+                    archive.add(place, make_record(row["page_id"], row["url"], date, row["digest"], row["payload"],
+                                                   noted[1] if noted[0] == place else None))
                     if archive.records.tell() >= ARCHIVE_BYTES:
                         done.append(archive.close())
                         archive = None
