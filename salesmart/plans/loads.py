@@ -11,6 +11,7 @@ of all layers.  Published tables answer SQL as ``bronze.*``, ``silver.*`` and
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -64,7 +65,7 @@ def write_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> tuple[li
             # The reason stays in the commit log; nothing is published.
             wh.commit([{"layer": "_problem", "table_name": table, "status": status, "detail": str(exc)}])
             continue
-        staged.append(_entry("bronze", table, location, rows, elapsed))
+        staged.append(log_entry("bronze", table, location, rows, elapsed))
         report.append({"table_name": table, "status": "loaded", "rows": rows,
                        "seconds": time.perf_counter() - start})
     return report, staged
@@ -80,8 +81,9 @@ def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> list[dict
     before that leaves every table on its previous rows, and rerunning the
     full refresh loads them again).
     """
+    start = time.perf_counter()
     report, staged = write_bronze(wh, manifest)
-    publish(wh, staged)
+    publish(wh, staged and [*staged, _total("bronze", staged, start)])
     return report
 
 
@@ -108,11 +110,17 @@ def load_with_totals(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> Data
                                           "null_values BIGINT, empty_texts BIGINT, seconds DOUBLE")
 
 
-def _entry(layer: str, table: str, location: str, rows: int, elapsed: int) -> dict:
+def log_entry(layer: str, table: str, location: str, rows: int, elapsed: int) -> dict:
     return {"layer": layer, "table_name": table, "location": location, "rows": rows, "elapsed_ms": elapsed}
 
 
-def _written(wh: Warehouse, entries: Sequence[dict], layer: str) -> Callable[[str], DataFrame]:
+def _total(layer: str, entries: Sequence[dict], start: float) -> dict:
+    """Log entry with a layer's rows and the time since ``start``."""
+    return {"layer": "_total", "table_name": layer, "rows": sum(e["rows"] for e in entries),
+            "elapsed_ms": int(round((time.perf_counter() - start) * 1000))}
+
+
+def reader_of(wh: Warehouse, entries: Sequence[dict], layer: str) -> Callable[[str], DataFrame]:
     """Reads tables of ``layer`` that were written but need not be published yet."""
     locations = {e["table_name"]: e["location"] for e in entries if e["layer"] == layer}
     return lambda table: wh.spark.read.parquet(locations[table])
@@ -125,7 +133,7 @@ def write_silver(wh: Warehouse, bronze: Callable[[str], DataFrame], as_of: _dt.d
     for table, (source, clean) in S.SILVER_STEPS.items():
         frames[table] = clean(bronze(source), as_of, load_ts).select(*column_names(SILVER_DDL[table]))
     written = wh.write_runs("silver", frames)
-    return [_entry("silver", table, *written[table]) for table in frames]
+    return [log_entry("silver", table, *written[table]) for table in frames]
 
 
 def write_dimensions(wh: Warehouse, silver: Callable[[str], DataFrame]) -> list[dict]:
@@ -134,7 +142,7 @@ def write_dimensions(wh: Warehouse, silver: Callable[[str], DataFrame]) -> list[
     They are materialised because their surrogate keys must be the same on every read.
     """
     model = G.GoldModel(lambda name: silver(_SILVER_TABLES[name]))
-    return [_entry("gold", name, *wh.write_run("gold", name, df))
+    return [log_entry("gold", name, *wh.write_run("gold", name, df))
             for name, df in (("dim_customers", model.dim_customers()), ("dim_products", model.dim_products()))]
 
 
@@ -146,11 +154,13 @@ def load_silver(wh: Warehouse, as_of: _dt.date = DEFAULT_AS_OF,
     tables are written, so a failure leaves the previous silver tables readable. Gold
     objects that were published before are rebuilt from the new rows in the same commit.
     """
+    start = time.perf_counter()
     entries = write_silver(wh, lambda table: wh.read("bronze", table), as_of, load_ts)
+    total = _total("silver", entries, start)
     dimensions = []
     if wh.current_locations("gold"):
-        dimensions = write_dimensions(wh, _written(wh, entries, "silver"))
-    publish(wh, entries + dimensions)
+        dimensions = write_dimensions(wh, reader_of(wh, entries, "silver"))
+    publish(wh, [*entries, *dimensions, total])
     return [{"table_name": e["table_name"], "rows": e["rows"], "elapsed_ms": e["elapsed_ms"]} for e in entries]
 
 
@@ -173,6 +183,22 @@ def create_layers(wh: Warehouse) -> None:
                      f"LOCATION '{wh.root}/_catalog/{layer}'")
 
 
+def _named_warehouse(wh: Warehouse) -> str | None:
+    """Root of the warehouse that the SQL names belong to."""
+    about = dict(wh.spark.sql(f"DESCRIBE DATABASE EXTENDED {_db(wh, 'bronze')}").collect())
+    found = re.search(r"\(warehouse,(.*?)\)", about.get("Properties") or "")
+    return found and found[1]
+
+
+def drop_names(wh: Warehouse) -> None:
+    """Take all bronze, silver and gold names out of the catalog; the tables' files stay."""
+    for layer in reversed(LAYERS):
+        for table in wh.spark.catalog.listTables(_db(wh, layer)):
+            if not table.isTemporary:
+                kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+                wh.spark.sql(f"DROP {kind} IF EXISTS {_db(wh, layer)}.{table.name}")
+
+
 def register_table(wh: Warehouse, layer: str, table: str, location: str) -> None:
     """Point catalog table ``<layer>.<table>`` at ``location`` (create or re-point)."""
     name = f"{_db(wh, layer)}.{table}"
@@ -206,17 +232,26 @@ def publish(wh: Warehouse, entries: Sequence[dict]) -> None:
 def name_tables(wh: Warehouse, layers: Collection[str] = LAYERS) -> None:
     """Point the SQL names of ``layers`` at the published tables.
 
+    All names belong to one warehouse: where they belonged to another one, or all layers
+    change, the old names go before the first new one comes, so no query mixes two loads.
     The fact is a view over the silver sales and the dimensions, so it is recomputed
     whenever it is read.
     """
+    if wh.catalog_prefix is None:
+        return
     create_layers(wh)
-    # The fact view reads silver by name, so gold never goes without it.
+    taken_over = _named_warehouse(wh) != wh.root
+    if taken_over or set(LAYERS) <= set(layers):
+        drop_names(wh)
+        layers = LAYERS
     for layer in LAYERS:
-        if layer in layers or (layer == "silver" and "gold" in layers):
+        if layer in layers:
             for table, (location, _) in wh.current_locations(layer).items():
                 register_table(wh, layer, table, location)
-    if "gold" in layers:
+    if "gold" in layers and wh.current_locations("gold"):
         wh.spark.sql(_fact_view_sql(_db(wh, "silver"), _db(wh, "gold")))
+    if taken_over:
+        wh.spark.sql(f"ALTER DATABASE {_db(wh, 'bronze')} SET DBPROPERTIES ('warehouse' = '{wh.root}')")
 
 
 def publish_gold(wh: Warehouse) -> list[dict]:
@@ -329,9 +364,9 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DE
                 if bad:
                     raise RuntimeError(f"bronze load incomplete: {bad}")
             elif stage == "silver":
-                written = write_silver(wh, _written(wh, entries, "bronze"), as_of, load_ts)
+                written = write_silver(wh, reader_of(wh, entries, "bronze"), as_of, load_ts)
             else:
-                written = write_dimensions(wh, _written(wh, entries, "silver"))
+                written = write_dimensions(wh, reader_of(wh, entries, "silver"))
             wh.commit([{**e, "layer": f"_refresh_{stage}", "file_name": refresh_id} for e in written])
             entries += written
         if stage == stop_after:
@@ -360,8 +395,8 @@ def warehouse_catalog(spark: SparkSession, source_dir: str, as_of: _dt.date = DE
 def load_metrics(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
                  load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Rows written and wall-clock milliseconds per table and per layer for a bronze
-    load followed by a silver load."""
-    wh = Warehouse.fresh(spark)
+    load followed by a silver load. The SQL names stay as they are."""
+    wh = Warehouse.fresh(spark, catalog_prefix=None)
     start = time.perf_counter()
     bronze = load_bronze(wh, default_manifest(source_dir))
     bronze_ms = int(round((time.perf_counter() - start) * 1000))
@@ -411,8 +446,11 @@ def check_load_complete(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> D
 
 
 def bronze_load_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load bronze from the source extracts, then check every table is complete."""
-    wh = Warehouse.fresh(spark)
+    """Load bronze from the source extracts, then check every table is complete.
+
+    The SQL names stay as they are.
+    """
+    wh = Warehouse.fresh(spark, catalog_prefix=None)
     manifest = default_manifest(source_dir)
     load_bronze(wh, manifest)
     return check_load_complete(wh, manifest)

@@ -50,12 +50,18 @@ def file_key_col(col):
 
 
 class Warehouse:
-    """Layered tables below ``root`` with an append-only commit log."""
+    """Layered tables below ``root`` with an append-only commit log.
 
-    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
+    Its tables answer SQL as ``<catalog_prefix>bronze.*`` and so on; with None as prefix
+    they have no SQL names, for loads that only measure or check.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog_prefix = catalog_prefix
+        # Run folders of this object; only these may be removed again.
+        self._made: set[str] = set()
         # A fresh warehouse has no log yet; an existing root may have one.
         self._may_have_commits = True
         # Commit rows read or written by this process (the log is append-only,
@@ -64,7 +70,7 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "warehouse",
-              catalog_prefix: str = "") -> "Warehouse":
+              catalog_prefix: str | None = "") -> "Warehouse":
         """A new, empty warehouse below the session's checkpoint folder."""
         wh = cls(spark, scratch_dir(spark, purpose), catalog_prefix)
         wh._may_have_commits = False
@@ -76,7 +82,9 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     def new_run_dir(self, layer: str, table: str) -> str:
-        return f"{self.table_dir(layer, table)}/run={uuid.uuid4().hex}"
+        location = f"{self.table_dir(layer, table)}/run={uuid.uuid4().hex}"
+        self._made.add(location)
+        return location
 
     def deliveries_dir(self, table: str, layer: str = "bronze") -> str:
         return f"{self.table_dir(layer, table)}/deliveries"
@@ -127,6 +135,21 @@ class Warehouse:
             self._cache.extend(rows)
         return commit_id
 
+    def remove_runs(self, locations: Iterable[str]) -> list[str]:
+        """Delete run folders that this object wrote; returns the others, which stay.
+
+        Folders of earlier processes are for the operator of the storage to delete.
+        """
+        left = []
+        for location in sorted(set(locations)):
+            if location in self._made:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                self._made.discard(location)
+            else:
+                left.append(location)
+        return left
+
     # Reads -----------------------------------------------------------------------------
     def _rows(self) -> list[tuple]:
         """The commit log's rows (metadata: one row per published table or file)."""
@@ -166,6 +189,12 @@ class Warehouse:
                     best[t] = e
         return {t: (e["location"], e["rows"]) for t, e in best.items()}
 
+    def stored_runs(self) -> set[str]:
+        """Run folders that were logged or written by this object and not removed, current or not."""
+        logged = {e["location"] for e in self.entries() if (e["location"] or "").startswith(f"{self.root}/")}
+        removed = {e["detail"] for e in self.entries() if e["layer"] == "_removed"}
+        return (logged - removed) | self._made
+
     def location(self, layer: str, table: str) -> str | None:
         found = self.current_locations(layer).get(table)
         return found[0] if found else None
@@ -213,7 +242,6 @@ class Warehouse:
         self.commit([{"layer": layer, "table_name": t, "location": loc, "rows": None}
                      for t, loc in tables.items()])
 
-
     # Delivered files -------------------------------------------------------------------
     def write_deliveries(self, table: str, rows: DataFrame, layer: str = "bronze") -> None:
         """(Re)write the partitions of the delivered files present in ``rows``.
