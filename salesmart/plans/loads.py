@@ -192,11 +192,11 @@ def _named_warehouse(wh: Warehouse) -> str | None:
 
 def drop_names(wh: Warehouse) -> None:
     """Take all bronze, silver and gold names out of the catalog; the tables' files stay."""
+    wh.spark.sql(f"DROP VIEW IF EXISTS {_db(wh, 'gold')}.fact_sales")
     for layer in reversed(LAYERS):
-        for table in wh.spark.catalog.listTables(_db(wh, layer)):
+        for table in wh.spark.sql(f"SHOW TABLES IN {_db(wh, layer)}").collect():
             if not table.isTemporary:
-                kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
-                wh.spark.sql(f"DROP {kind} IF EXISTS {_db(wh, layer)}.{table.name}")
+                wh.spark.sql(f"DROP TABLE IF EXISTS {_db(wh, layer)}.{table.tableName}")
 
 
 def register_table(wh: Warehouse, layer: str, table: str, location: str) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import functions as R
@@ -172,21 +172,27 @@ def invalid_int_dates(spark: SparkSession, source_dir: str,
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def late_order_date() -> Column:
+    """Whether a line's raw order date is later than its raw ship or due date."""
+    return (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
+
+
 def date_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines whose raw order date is later than their raw ship or due date."""
-    sales = _src(spark, source_dir, "crm_sales_details")
-    return sales.where((F.col("sls_order_dt") > F.col("sls_ship_dt"))
-                       | (F.col("sls_order_dt") > F.col("sls_due_dt")))
+    return _src(spark, source_dir, "crm_sales_details").where(late_order_date())
+
+
+def inconsistent_amounts() -> Column:
+    """Whether sales, quantity and price are not all positive or do not agree."""
+    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    return s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q * p)
 
 
 def sales_consistency_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct inconsistent (sales, quantity, price) triples beside their repairs."""
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = (s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
-           | (s != q * p))
-    triples = (_src(spark, source_dir, "crm_sales_details").where(bad)
-               .select(s.alias("old_sales"), q.alias("quantity"), p.alias("old_price"))
-               .distinct())
+    triples = (_src(spark, source_dir, "crm_sales_details").where(inconsistent_amounts())
+               .select(F.col("sls_sales").alias("old_sales"), F.col("sls_quantity").alias("quantity"),
+                       F.col("sls_price").alias("old_price")).distinct())
     return triples.select(
         "old_sales", "quantity", "old_price",
         R.repaired_sales("old_sales", "quantity", "old_price").alias("new_sales"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.params import DEFAULT_AS_OF, DEFAULT_LOAD_TS
 from salesmart.plans import loads
 from salesmart.plans.warehouse import Warehouse
+from salesmart.sources import read_source
 
 # Tables that hold personal data, in bronze and silver alike.
 PERSONAL_TABLES = ("crm_cust_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101")
@@ -36,6 +37,11 @@ def plain_number(value: Column) -> Column:
     return F.upper(F.translate(value, " -", ""))
 
 
+def erp_number(cid: Column) -> Column:
+    """The plain customer number in an ERP id, without one leading ``NAS``."""
+    return F.regexp_replace(plain_number(cid), "^NAS", "")
+
+
 def without_customers(bronze: Callable[[str], DataFrame], customer_ids: Sequence[int]) -> dict[str, DataFrame]:
     """The bronze tables of :data:`PERSONAL_TABLES` without the listed customers.
 
@@ -52,8 +58,7 @@ def without_customers(bronze: Callable[[str], DataFrame], customer_ids: Sequence
         "crm_sales_details": sales.withColumn(
             "sls_cust_id", F.when(~listed("sls_cust_id"), F.col("sls_cust_id")))}
     for table in ("erp_cust_az12", "erp_loc_a101"):
-        number = F.regexp_replace(plain_number(F.col("cid")), "^NAS", "")
-        kept[table] = bronze(table).join(erp_numbers, number == F.col("_number"), "left_anti")
+        kept[table] = bronze(table).join(erp_numbers, erp_number(F.col("cid")) == F.col("_number"), "left_anti")
     return kept
 
 
@@ -105,6 +110,38 @@ def customer_erasure(spark: SparkSession, source_dir: str, customer_ids: Sequenc
                                  "layer STRING, table_name STRING, rows_removed BIGINT, rows_cleared BIGINT, rows_left BIGINT")
 
 
+# Access ---------------------------------------------------------------------------------
+
+def customer_access_report(spark: SparkSession, source_dir: str,
+                           customer_ids: Sequence[int] = DEFAULT_CUSTOMER_IDS) -> DataFrame:
+    """Every value that the source tables hold on the listed customers, with the rows that hold it.
+
+    To a customer belong the rows that an erasure would remove or clear. A row can belong to
+    several customers and counts for each.
+    """
+    tables = {table: read_source(spark, source_dir, table) for table in PERSONAL_TABLES}
+    numbers = (tables["crm_cust_info"].where(F.col("cst_id").isin(list(customer_ids)))
+               .select(F.col("cst_key").alias("_number"), F.col("cst_id").alias("_id")))
+    by_number = numbers.groupBy("_number").agg(F.collect_set("_id").alias("_ids"))
+    by_erp_number = numbers.groupBy(plain_number(F.col("_number")).alias("_number")).agg(F.collect_set("_id").alias("_ids"))
+    listed = lambda column: F.array_compact(F.array(F.when(F.col(column).isin(list(customer_ids)), F.col(column))))
+    none = F.array().cast("array<bigint>")
+    owned = {"crm_sales_details": tables["crm_sales_details"].withColumn("_ids", listed("sls_cust_id"))}
+    customers = tables["crm_cust_info"].join(by_number, F.col("cst_key") == F.col("_number"), "left")
+    owned["crm_cust_info"] = customers.withColumn("_ids", F.array_union(listed("cst_id"), F.coalesce("_ids", none)))
+    for table in ("erp_cust_az12", "erp_loc_a101"):
+        owned[table] = tables[table].join(by_erp_number, erp_number(F.col("cid")) == F.col("_number"))
+    report = None
+    for table, rows in owned.items():
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                           for c in tables[table].columns])
+        part = (rows.select(F.explode("_ids").alias("customer_id"), values.alias("values"))
+                .select("customer_id", F.lit(table).alias("table_name"), F.inline("values")).where("value is not null")
+                .groupBy("customer_id", "table_name", "column_name", "value").agg(F.count("*").alias("row_count")))
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
 # Refreshes ------------------------------------------------------------------------------
 
 def refreshes(wh: Warehouse) -> dict[str, list[dict]]:
