@@ -30,6 +30,7 @@ LENGTH = 2048            # tokens per sequence
 OPEN_WINDOWS = 64        # windows a partition keeps open
 MERGED_PARTITIONS = 64   # partitions whose open windows are merged by one task
 END_OF_TEXT = 1
+END_MARK = "<|endoftext|>"   # one token where a text holds it
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space too long for the splitting pattern; its last character belongs to the next word.
@@ -43,15 +44,16 @@ _DDL = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name, _ i
 
 @lru_cache(maxsize=1)
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE vocabulary from a file of base64 tokens and ranks."""
+    """A byte-level BPE vocabulary from a file of base64 tokens and ranks; the end mark has the id after them."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
 
 
 def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
     """The ids of a whole text, however long its runs of white space are."""
-    return [token for part in _LONG_SPACE.split(text) for token in encoding.encode_ordinary(part)]
+    return [token for part in _LONG_SPACE.split(text) for token in (
+        encoding.encode(part, allowed_special="all") if END_MARK in part else encoding.encode_ordinary(part))]
 
 
 @dataclass

@@ -3,18 +3,23 @@
 A pseudonym has the format of the value it replaces: digits stay digits, letters
 stay letters, separators stay in place, card numbers keep their check digit right
 and dates stay dates. It comes from a Feistel network, which permutes all values of
-a format under a key. Equal values therefore get equal pseudonyms in every document,
-and different values different ones. Everything is built from SQL functions.
+a format under a key. Equal values therefore get equal pseudonyms in every document and
+notation, and different values different ones. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 6
 KEY_SETTING = "spark.salesmart.pseudonymKey"
 
+# Amounts grouped in thousands that a phone pattern would take: round ones, and signed ones
+# with too few digits for a phone number.
+_AMOUNT = r"\+?\d{1,3}(?:[ .]\d{3})*[ .]000(?![ .-]?\d)|\+\d{1,3}(?:[ .]\d{3}){1,2}(?![ .-]?\d)"
 _YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
 # Phone numbers without a country code: with an area code, in pairs after a zero, with a
 # leading zero in one block or in groups, and nine digits in groups.
@@ -34,9 +39,9 @@ PATTERNS = {
     "slash_date": rf"(?<![\d/]){_DAY}/{_MONTH}/{_YEAR}(?![\d/])",
     "month_first": rf"(?<![\d/]){_MONTH}/(?:1[3-9]|2\d|3[01])/{_YEAR}(?![\d/])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
-    "phone": r"(?<!\d)(?:\+\d{1,3}|00[1-9]\d{0,2}(?=[ .(-]))(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{2,5}){2,4}(?!\.?\d)",
+    "phone": rf"(?<!\d)(?!{_AMOUNT})" r"(?:\+\d{1,3}|00[1-9]\d{0,2}(?=[ .(-]))(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{2,5}){2,4}(?!\.?\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "local_phone": rf"(?<!\d)(?<!\d[./-])(?:{'|'.join(_LOCAL_PHONES)})",
+    "local_phone": rf"(?<!\d)(?<!\d[./-])(?!{_AMOUNT})(?:{'|'.join(_LOCAL_PHONES)})",
 }
 # Account numbers (IBAN) by their length in each country.
 _ACCOUNT_LENGTHS = {
@@ -53,6 +58,7 @@ ACCOUNTS = r"(?<![\p{L}\p{N}])(?=((?:" + "|".join(
 CARDS = tuple(rf"(?<!\d)(?!97[89](?:[ -]?\d){{10}}(?![ -]?\d))(?=({layout})(?!\d))" for layout in (
     r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}", r"\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}\2\d{1,3}|\d{6}\2\d{4,5})", r"\d{13,19}",
     r"(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"))
+PHONE_DIGITS = 7   # the last digits of a phone number, which are the same in every notation
 DATE_FORMATS = {"iso_date": "yyyy-M-d", "dot_date": "d.M.yyyy", "slash_date": "d/M/yyyy", "month_first": "M/d/yyyy"}
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)   # 17 * 4297 days last until the end of 2099
 # Character ranges that are permuted within themselves: first code point and size.
@@ -72,6 +78,17 @@ def _kind(value: Column) -> Column:
     return F.coalesce(*kinds, F.when(value.rlike("^[A-Z]"), F.lit("account")), F.lit("number"))
 
 
+def _bare(value: Column) -> Column:
+    """The letters and digits of a number, without the signs that group them."""
+    return F.regexp_replace(value, "[^A-Za-z0-9]", "")
+
+
+def _grouped_like(bare: Column, source: Column) -> Column:
+    """Letters and digits with the signs between them that ``source`` has."""
+    return F.array_join(F.transform(F.split(source, ""), lambda char, i: F.when(
+        char.rlike("[A-Za-z0-9]"), F.substr(bare, F.char_length(_bare(F.left(source, i + 1))), F.lit(1))).otherwise(char)), "")
+
+
 def _halves(value: Column) -> Column:
     """(kind, head, left, right, tail): the halves are permuted, head and tail stay."""
     def text(kind: str, head: Column, body: Column, tail: Column) -> Column:
@@ -87,15 +104,16 @@ def _halves(value: Column) -> Column:
     none = F.lit("")
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))
     address = F.aggregate(octets, F.lit(0).cast("long"), lambda total, o: total * 256 + o)
-    plus = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d|^00\d{1,3}(?=\D)|^\(?0", 0)
+    bare = _bare(value)
+    area = F.greatest(F.char_length(bare) - PHONE_DIGITS, F.lit(0))
     kind = _kind(value)
     chosen = F.when(kind == "email", text("email", none, F.substring_index(value, "@", 1),
                                           F.concat(F.lit("@"), F.substring_index(value, "@", -1))))
-    chosen = chosen.when(kind == "account", text("account", F.left(value, F.lit(2)), F.substr(value, F.lit(5)), none))
-    chosen = chosen.when(kind.isin("phone", "local_phone"), text("phone", plus, F.substr(value, F.char_length(plus) + 1), none))
+    chosen = chosen.when(kind == "account", text("account", F.left(bare, F.lit(2)), F.substr(bare, F.lit(5)), none))
+    chosen = chosen.when(kind.isin("phone", "local_phone"), text("phone", F.left(bare, area), F.substr(bare, area + 1), none))
     chosen = chosen.when(kind == "address", number("address", address, 65536))
-    chosen = chosen.when(kind == "number", text("number", none, F.left(value, F.char_length(value) - 1),
-                                                F.right(value, F.lit(1))))
+    chosen = chosen.when(kind == "number", text("number", none, F.left(bare, F.char_length(bare) - 1),
+                                                F.right(bare, F.lit(1))))
     for name, layout in DATE_FORMATS.items():
         day = F.datediff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         chosen = chosen.when((kind == name) & day.isNotNull(), number(name, day.cast("long"), DAYS[1]))
@@ -108,16 +126,17 @@ def _character(code: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
 
 
-def _moved(half: Column, other: Column, kind: Column, key: str, turn: int, sizes: tuple[int, int]) -> Column:
-    """``half`` shifted within its format by a keyed digest of ``other``."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(turn), kind, other), 256)
+def _moved(half: Column, other: Column, kind: Column, key: str, turn: int, sizes: tuple[int, int], sign: int) -> Column:
+    """``half`` shifted within its format by a keyed digest of ``other``, or back for a ``sign`` of -1."""
+    family = F.when(kind.isin(*DATE_FORMATS), F.lit("date")).otherwise(kind)
+    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(turn), family, other), 256)
 
     def shifted(char: Column, position: Column) -> Column:
         code = F.ascii(char)
         by = F.conv(F.substr(digest, position % 16 * 4 + 1, F.lit(4)), 16, 10).cast("int")
         moved = F
         for first, size in CLASSES:
-            moved = moved.when(code.between(first, first + size - 1), _character((code - first + by) % size + first))
+            moved = moved.when(code.between(first, first + size - 1), _character(F.pmod(code - first + sign * by, F.lit(size)) + first))
         # Letters of other scripts have no range to stay in and become plain ones.
         return moved.when(char.rlike(r"[\p{L}\p{M}\p{N}]"), _character(by % 26 + 97)).otherwise(char)
 
@@ -125,7 +144,7 @@ def _moved(half: Column, other: Column, kind: Column, key: str, turn: int, sizes
     step = F.conv(F.left(digest, F.lit(12)), 16, 10).cast("long")
     day_size, address_size = sizes
     size = F.when(kind == "address", address_size).otherwise(day_size)
-    return F.when(kind.isin("address", *DATE_FORMATS), ((half.try_cast("long") + step) % size).cast("string")
+    return F.when(kind.isin("address", *DATE_FORMATS), F.pmod(half.try_cast("long") + sign * step, size).cast("string")
                   ).when(half == "", half).otherwise(letters)
 
 
@@ -178,10 +197,11 @@ def _written(part: Column, source: Column) -> Column:
     octet = lambda shift: F.shiftright(whole, shift).bitwiseAND(F.lit(255)).cast("string")
     day = F.date_add(F.lit(FIRST_DAY).cast("date"),
                      (left.try_cast("long") * DAYS[1] + right.try_cast("long")).cast("int"))
-    written = F.when(part["kind"] == "number", F.concat(body, check.cast("string")))
+    written = F.when(part["kind"] == "number", _grouped_like(F.concat(body, check.cast("string")), source))
+    written = written.when(part["kind"] == "phone", _grouped_like(F.concat(part["head"], body), source))
     written = written.when(part["kind"] == "address", F.concat_ws(".", octet(24), octet(16), octet(8), octet(0)))
     account = F.lpad((98 - _remainder(F.concat(body, part["head"], F.lit("00")))).cast("string"), 2, "0")
-    written = written.when(part["kind"] == "account", F.concat(part["head"], account, body))
+    written = written.when(part["kind"] == "account", _grouped_like(F.concat(part["head"], account, body), source))
     for name, layout in DATE_FORMATS.items():
         padded = layout.replace("d", "dd").replace("M", "MM")
         written = written.when(part["kind"] == name, F.when(
@@ -189,24 +209,24 @@ def _written(part: Column, source: Column) -> Column:
     return written.otherwise(F.concat(part["head"], body, part["tail"]))
 
 
-def _turned(key: str, turn: int):
+def _turned(key: str, turn: int, sign: int):
     """One turn of the network. The function takes the part alone: a second argument would be its place."""
     def turned(part: Column) -> Column:
         left, right, kind = part["left"], part["right"], part["kind"]
         if turn % 2:
-            left = _moved(left, right, kind, key, turn, (DAYS[0], 65536))
+            left = _moved(left, right, kind, key, turn, (DAYS[0], 65536), sign)
         else:
-            right = _moved(right, left, kind, key, turn, (DAYS[1], 65536))
+            right = _moved(right, left, kind, key, turn, (DAYS[1], 65536), sign)
         return F.struct(kind.alias("kind"), part["head"].alias("head"), left.alias("left"), right.alias("right"),
                         part["tail"].alias("tail"))
     return turned
 
 
-def pseudonyms(values: Column, key: str) -> Column:
-    """An array of matched values, each replaced by its pseudonym."""
+def pseudonyms(values: Column, key: str, undo: bool = False) -> Column:
+    """An array of matched values, each replaced by its pseudonym or, with ``undo``, by what it stands for."""
     parts = F.transform(values, _halves)
-    for turn in range(ROUNDS):
-        parts = F.transform(parts, _turned(key, turn))
+    for turn in reversed(range(ROUNDS)) if undo else range(ROUNDS):
+        parts = F.transform(parts, _turned(key, turn, -1 if undo else 1))
     return F.zip_with(parts, values, _written)
 
 
@@ -216,26 +236,34 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     Replaced are e-mail names, card numbers of 13 to 19 digits and account numbers (IBAN)
     with right check digits, phone numbers, social security numbers, internet addresses,
     dates of the calendar from 1900 to 2099 and long hexadecimal tokens. Nine digits in one
-    block stay, as nothing tells a phone number from an amount there. A date that can only
+    block stay, as nothing tells a phone number from an amount there, and so do round amounts
+    in groups of three. Of a phone number the last seven digits change. A date that can only
     be read month first may share its pseudonym with one written day first. All other text
     and all other columns stay as they are; a null text stays null. Whoever has the key can
     link the pseudonyms, and undo all but those of letters in rare scripts.
     """
-    values = F.regexp_extract_all("text", F.col("_personal"), 0)
-    between = F.split("text", F.col("_personal"), -1)
-    replaced = docs.withColumn("_personal", _personal(F.col("text"))).withColumn("text", F.when(F.col("text").rlike("[0-9@]"), F.array_join(F.zip_with(
-        between, pseudonyms(values, key), lambda text, value: F.concat(text, F.coalesce(value, F.lit("")))), "")
-    ).otherwise(F.col("text")))
+    pattern = "_personal"
+    while pattern in docs.columns:
+        pattern += "_"
+    values = F.regexp_extract_all("text", F.col(pattern), 0)
+    between = F.split("text", F.col(pattern), -1)
+    replaced = F.array_join(F.zip_with(between, pseudonyms(values, key),
+                                       lambda text, value: F.concat(text, F.coalesce(value, F.lit("")))), "")
+    replaced = docs.withColumn(pattern, _personal(F.col("text"))).withColumn(
+        "text", F.when(F.col("text").rlike("[0-9@]"), replaced).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         replaced = replaced.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return replaced.select(docs.columns)
 
 
-def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ``documents`` table without personal values.
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in the setting ``spark.salesmart.pseudonymKey``, else a new random one.
 
-    The key comes from the setting ``spark.salesmart.pseudonymKey``; without one, texts
-    are linkable by anyone who reads this module, which suits trials only.
+    Only texts that were replaced under the same key can be linked.
     """
-    return pseudonymise(spark.read.parquet(f"{source_dir}/documents.parquet"),
-                        spark.conf.get(KEY_SETTING, "trial"))
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``documents`` table without personal values."""
+    return pseudonymise(spark.read.parquet(f"{source_dir}/documents.parquet"), pseudonym_key(spark))

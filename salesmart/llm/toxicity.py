@@ -42,7 +42,7 @@ _TERM = re.compile(r"\b(" + "|".join(IDENTITY_TERMS) + r")\b", re.IGNORECASE)
 def features(text: str | None) -> np.ndarray:
     """Sorted distinct feature numbers of a whole text."""
     raw = (text or "").lower().encode()
-    found = [word_hashes(raw, _NOT_LETTER, first) + np.uint64(n) for n, first in enumerate(BEGINNINGS)]
+    found = [word_hashes(raw, _NOT_LETTER, first) + np.uint64(n << 61) for n, first in enumerate(BEGINNINGS)]
     return np.unique(np.concatenate(found) >> np.uint64(64 - BITS)).astype(np.int32)
 
 

@@ -15,7 +15,7 @@ DOCS = "doc_id long, text string, offset string"
 
 def made_up():
     rng = random.Random(3)
-    texts = [None, "", " ", "<|endoftext|>", "x" * 3000, "naïve 日本 " * 4000]
+    texts = [None, "", " ", "<|endoftext|>", "a  <|endoftext|> b <|endoftext|>\n<|endoftext", "x" * 3000, "naïve 日本 " * 4000]
     texts += [" ".join(rng.choices(["alpha", "beta,", "Gamma\n", "δ"], k=rng.randrange(1, 900))) for _ in range(300)]
     return list(enumerate(texts))
 
@@ -25,7 +25,6 @@ def test_every_token_lies_in_one_piece(spark):
     frame = spark.createDataFrame([(i, t, "x") for i, t in rows], DOCS).repartition(3)
     pieces = packing.pack(frame, packing.default_vocabulary()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)

@@ -3,6 +3,8 @@
 import datetime
 import re
 
+from pyspark.sql import functions as F
+
 from salesmart.llm import pseudonyms
 
 DOCS = "doc_id long, text string, n_chars long, key string"
@@ -87,3 +89,40 @@ def test_common_forms_of_other_countries_change(spark):
     assert datetime.datetime.strptime(new[4], "%m/%d/%Y") and datetime.datetime.strptime(new[5], "%d.%m.%Y")
     assert [shape(n) for n in new[7:15]] == [shape(p) for p in phones]
     assert not any(set(a.split("@")[0]) & set(b.split("@")[0]) == set(b.split("@")[0]) for a, b in zip(new[15:], names))
+
+
+def test_amounts_stay(spark):
+    kept = ["population of 650 000 000", "700 000 000 euro", "+12 500 000 votes", "+12.512.345", "+1 250 000 000 in all"]
+    assert run(spark, kept) == kept
+
+
+def test_one_value_has_one_pseudonym_in_every_notation(spark):
+    for notations in (["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
+                      ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"],
+                      ["+1 555 123 4567", "(555) 123-4567", "555-123-4567"], ["0171 1234567", "+49 171 1234567", "+491711234567"]):
+        plain = [re.sub("[^A-Z0-9]", "", text) for text in run(spark, notations)]
+        shortest = min(map(len, plain))
+        assert len({text[1 - shortest:] for text in plain}) == 1 and plain[0] != re.sub("[^A-Z0-9]", "", notations[0])
+    days = run(spark, ["1990-05-08", "08.05.1990", "08/05/1990", "8.5.1990"])
+    read = [tuple(map(int, re.findall(r"\d+", day))) for day in days]
+    assert {read[0][::-1]} == set(read[1:]) and read[0] != (1990, 5, 8)
+
+
+def test_the_key_undoes_the_permutation(spark):
+    values = ["4111 1111 1111 1111", "DE89370400440532013000", "+1 555 123 4567", "1990-05-08", "8.5.1990", "10.1.2.3",
+              "123-45-6789", "anna.smith77@mail7.example.com"]
+    frame = spark.createDataFrame([(values,)], "v array<string>")
+    hidden = frame.select(pseudonyms.pseudonyms(F.col("v"), "k").alias("v"))
+    hidden = spark.createDataFrame(hidden.collect(), "v array<string>")
+    back = hidden.select(pseudonyms.pseudonyms(F.col("v"), "k", undo=True)).first()[0]
+    assert not set(hidden.first()[0]) & set(values)
+    assert back == [v if v != "8.5.1990" else back[4] for v in values] and re.fullmatch("0?8.0?5.1990", back[4])
+
+
+def test_without_a_setting_every_run_has_its_own_key(spark):
+    assert pseudonyms.pseudonym_key(spark) != pseudonyms.pseudonym_key(spark)
+
+
+def test_clashing_column_names_stay(spark):
+    frame = spark.createDataFrame([(1, "mail a.b@c.org", "mine")], "doc_id long, text string, _personal string")
+    assert pseudonyms.pseudonymise(frame, "k").first()._personal == "mine"

@@ -56,3 +56,7 @@ def test_odd_rows(spark):
     kept = toxicity.drop_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == 4
     assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_a_longer_word_lacks_the_feature_of_the_whole_short_one():
+    assert set(toxicity.features("clown")) - set(toxicity.features("clownfish"))
