@@ -29,7 +29,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: st
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal numbers, dates and addresses by pseudonyms."""
-    return pseudonyms.pseudonymise(docs, spark.conf.get(pseudonyms.KEY_SETTING, "trial"))
+    return pseudonyms.pseudonymise(docs, pseudonyms.pseudonym_key(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
