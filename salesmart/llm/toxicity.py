@@ -28,7 +28,7 @@ STEPS = 200
 FEWEST_TEXTS = 5       # sampled documents a feature must occur in to count
 TOXIC_FROM = 0.3       # lowest score that counts as toxic
 BITS = 20              # hashed features: 2 ** BITS
-BEGINNINGS = (4, 5, 6, 8, None)   # bytes of each word that make a feature; None is all
+BEGINNINGS = (4, 5, 6, 8)   # bytes of longer words that make a feature beside the whole word
 IDENTITY_TERMS = (
     "women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "buddhists",
     "atheists", "immigrants", "refugees", "black", "white", "asian", "latino", "african",
@@ -42,7 +42,10 @@ _TERM = re.compile(r"\b(" + "|".join(IDENTITY_TERMS) + r")\b", re.IGNORECASE)
 def features(text: str | None) -> np.ndarray:
     """Sorted distinct feature numbers of a whole text."""
     raw = (text or "").lower().encode()
-    found = [word_hashes(raw, _NOT_LETTER, first) + np.uint64(n << 61) for n, first in enumerate(BEGINNINGS)]
+    found = [whole := word_hashes(raw, _NOT_LETTER)]
+    for number, first in enumerate(BEGINNINGS, 1):
+        begun = word_hashes(raw, _NOT_LETTER, first)
+        found.append(begun[begun != whole] + np.uint64(number << 61))
     return np.unique(np.concatenate(found) >> np.uint64(64 - BITS)).astype(np.int32)
 
 
@@ -77,10 +80,11 @@ class _Rows:
         number = np.concatenate([*rows, np.empty(0, np.int32)])
         used = scale[number] != 0
         number = number[used]
-        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])[used]
-        self.value = np.concatenate([*values, np.empty(0)])[used] * scale[number]
+        # Narrow types: a long text has thousands of features, and all sampled texts are held at once.
+        self.row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])[used]
+        self.value = np.concatenate([*values, np.empty(0, np.float32)])[used] * scale.astype(np.float32)[number]
         self.width = np.count_nonzero(scale)
-        self.column = (np.cumsum(scale != 0) - 1)[number]
+        self.column = (np.cumsum(scale != 0, dtype=np.int32) - 1)[number]
         self.count = len(rows)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
@@ -93,7 +97,7 @@ class _Rows:
 def _log_ratios(found: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """How much likelier each feature is in toxic texts; 0 for features of few texts."""
     number = np.concatenate([*found, np.empty(0, np.int32)])
-    toxic = np.repeat(labels, [len(f) for f in found])
+    toxic = np.repeat(labels.astype(np.float32), [len(f) for f in found])
     in_toxic = np.bincount(number, toxic, 1 << BITS)
     in_all = np.bincount(number, minlength=1 << BITS)
     ratio = np.log((in_toxic + 1) / (labels.sum() + 2)) - np.log(
@@ -104,10 +108,10 @@ def _log_ratios(found: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def fit(found: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[str, str]]) -> Model:
     """Logistic regression over log-ratio scaled features, with the counterfactual penalty."""
     scale = _log_ratios(found, labels)
-    rows = _Rows(found, [np.ones(len(f)) for f in found], scale)
+    rows = _Rows(found, [np.ones(len(f), np.float32) for f in found], scale)
     changes = [(features(a), features(b)) for a, b in pairs]
     differences = _Rows([np.concatenate(pair) for pair in changes],
-                        [np.repeat([-1.0, 1.0], [len(a), len(b)]) for a, b in changes], scale)
+                        [np.repeat(np.float32([-1, 1]), [len(a), len(b)]) for a, b in changes], scale)
 
     def curvature(direction: np.ndarray) -> np.ndarray:
         return (rows.back(rows.times(direction)) / (4 * max(rows.count, 1)) + DECAY * direction
