@@ -30,8 +30,8 @@ DROPPED_TAGS = frozenset(
     "head title nav header footer aside form script style noscript template iframe object svg button select "
     "textarea dialog menu".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Words in class, id or role that mark boilerplate, unless the element holds most of the
-# page's text: then it is a layout wrapper, such as "has-sidebar".
+# Words in class, id or role that mark boilerplate, unless the element is a layout wrapper
+# around the article, such as "has-sidebar".
 DROPPED_WORDS = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo banner cookie cookies consent notice alert "
     "nav navbar navigation menu header footer sidebar aside breadcrumb breadcrumbs pagination comment comments "
@@ -40,6 +40,9 @@ DROPPED_WORDS = frozenset(
 # Readers often write more than the author, so their comments count as a wrapper only with nearly all text.
 COMMENT_WORDS = frozenset("comment comments disqus respond".split())
 _UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+# Elements that belong to an article; readers' comments are often articles of their own.
+LANDMARKS = frozenset("h1 main article".split())
+PARAGRAPH = 100    # characters of a block that can only be running text
 NEARLY_ALL = 0.9   # share of the page's text below which a container is never the best
 # Tags whose end is implied when one of the second group starts.
 _IMPLIED_END = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
@@ -61,7 +64,7 @@ class _Reader(HTMLParser):
         self.page, self.open, self.text = Page(), [], []
         self.inside, self.dropped = (), 0
         # Text blocks with the marked elements around them, and the words that marked each element.
-        self.blocks, self.marked, self.marks = [], (), []
+        self.blocks, self.marked, self.marks, self.landmarks = [], (), [], []
 
     def _end_block(self):
         text = " ".join("".join(self.text).split())
@@ -78,6 +81,9 @@ class _Reader(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
+        if tag in LANDMARKS:
+            for mark in self.marked:
+                self.landmarks[mark].add(tag)
         # The id of a heading repeats its words.
         read = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
         names = " ".join(value or "" for name, value in attributes if name in read)
@@ -88,6 +94,7 @@ class _Reader(HTMLParser):
         if words and not self.dropped and tag not in ("body", "html", "article", "main"):
             self._end_block()
             self.marks.append(words)
+            self.landmarks.append(set())
             self.marked = (*self.marked, len(self.marks) - 1)
         if tag in CONTAINERS and not self.dropped:
             above = self.page.paths[self.inside[-1]] if self.inside else ""
@@ -120,6 +127,12 @@ class _Reader(HTMLParser):
             for container in self.inside:
                 self.page.waste[container] += len(data.strip())
 
+    def _is_wrapper(self, mark: int, large: set[int]) -> bool:
+        """Whether a large marked element holds the article: by its landmarks, or as no other text could be it."""
+        comments = not self.marks[mark].isdisjoint(COMMENT_WORDS)
+        return bool(self.landmarks[mark] - ({"article"} if comments else set())) or not any(
+            len(text) >= PARAGRAPH and mark not in marked and large.issuperset(marked) for text, _, marked in self.blocks)
+
     def finish(self) -> Page:
         """The page without the marked elements that are boilerplate."""
         self._end_block()
@@ -128,8 +141,9 @@ class _Reader(HTMLParser):
             for mark in marked:
                 held[mark] += len(text)
         total = sum(len(text) for text, _, _ in self.blocks)
-        boilerplate = {mark for mark, words in enumerate(self.marks)
-                       if held[mark] <= total * (0.5 if words.isdisjoint(COMMENT_WORDS) else NEARLY_ALL)}
+        large = {mark for mark, words in enumerate(self.marks)
+                 if held[mark] > total * (0.5 if words.isdisjoint(COMMENT_WORDS) else NEARLY_ALL)}
+        boilerplate = {mark for mark in range(len(self.marks)) if mark not in large or not self._is_wrapper(mark, large)}
         for text, inside, marked in self.blocks:
             if boilerplate.isdisjoint(marked):
                 self.page.blocks.append((text, inside))

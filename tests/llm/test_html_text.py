@@ -70,3 +70,16 @@ def test_the_path_of_a_host_never_costs_text(spark):
     story = ("story " * 20).strip()
     assert [got[0], got[4]] == [story, f"{story}\nbeside"]
     assert got[5].endswith(("report " * 50).strip())
+
+
+def test_long_notices_sidebars_and_comments_are_left_out():
+    article = "The bridge was opened in spring, after four years of work on both banks of the river and one flood that stopped it. "
+    talk = "".join(f"<p>Sentence {i} of a text that is much longer than the article beside it.</p>" for i in range(20))
+    for box in ('<div class="cookie-notice">', '<div id="sidebar">', '<div class="comments"><article>'):
+        for page in (f"<h1>Bridge</h1><p>{article}</p>{box}{talk}</div>",
+                     f'<div class="has-sidebar"><p>{article}</p>{box}{talk}</div></div>'):
+            text = html_text.main_text(html_text.read_page(f"<body>{page}</body>"), None)
+            assert text.splitlines()[-1] == article.strip() and "Sentence" not in text
+    for wrapper in ('<div class="has-sidebar"><h1>Bridge</h1>', '<div class="sticky-header">'):
+        page = html_text.read_page(f"<body>{wrapper}{talk}</div><p>short end</p></body>")
+        assert html_text.main_text(page, None).count("Sentence") == 20
