@@ -480,14 +480,6 @@ WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = s.sls_cust
 GROUP BY 2
 """
 
-ERP_CUSTOMERS_NOT_IN_CRM_SQL = f"""
-SELECT CASE WHEN cid LIKE 'NAS%' THEN substr(cid, 4) ELSE cid END AS cid, count(*) AS row_count
-FROM erp_cust_az12
-WHERE (CASE WHEN cid LIKE 'NAS%' THEN substr(cid, 4) ELSE cid END)
-      NOT IN (SELECT cst_key FROM silver_customers s)
-GROUP BY 1
-"""
-
 DIMENSION_GRAIN_CHECK_SQL = f"""
 SELECT 'customers' AS dimension, customer_id AS business_id, count(*) AS row_count
 FROM dim_customers c GROUP BY 2 HAVING count(*) > 1

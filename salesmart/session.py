@@ -31,6 +31,8 @@ def build_session(app_name: str = "salesmart", master: str | None = None,
         # Input splits of up to 256 MB per task.
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
+        # An impossible date or an overflow fails a load instead of becoming NULL.
+        "spark.sql.ansi.enabled": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

@@ -61,3 +61,12 @@ def test_scorecard_counts_every_check(spark, folder):
     for row in quality.quality_scorecard(spark, folder).collect():
         n = quality.SCORECARD_CHECKS[row["check_name"]](spark, folder).count()
         assert (row["findings"], row["passed"]) == (n, n == 0)
+
+
+def test_erp_customers_without_a_crm_number(spark, tmp_path):
+    ids = ["NASCR1", "CR1", "nasCR1", "NASCR9", "NASCR9", "CR8"]
+    spark.createDataFrame([(i, None, None) for i in ids], BRONZE_DDL["erp_cust_az12"]).write.parquet(
+        str(tmp_path / "erp_cust_az12.parquet"))
+    spark.createDataFrame(ROWS["crm_cust_info"], BRONZE_DDL["crm_cust_info"]).write.parquet(
+        str(tmp_path / "crm_cust_info.parquet"))
+    assert found(quality.erp_customers_not_in_crm(spark, str(tmp_path))) == {("nasCR1", 1), ("CR9", 2), ("CR8", 1)}

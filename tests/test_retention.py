@@ -122,3 +122,12 @@ def test_names_never_show_two_warehouses(spark, small_dir, made_up):
     loads.load_silver(first)
     shown = counts(spark, "t_one_")
     assert len(shown) == 15 and shown["silver", "crm_sales_details"] == first.read("silver", "crm_sales_details").count()
+
+
+def test_access_report_counts_every_value_of_a_customer(spark, made_up):
+    rows = {(r.customer_id, r.table_name, r.column_name, r.value): r.row_count
+            for r in retention.customer_access_report(spark, made_up, [1, 2, 3]).collect()}
+    assert rows[1, "crm_cust_info", "cst_key", "CR-01"] == 2 and rows[1, "crm_cust_info", "cst_id", "1"] == 2
+    assert rows[1, "erp_cust_az12", "gen", "F"] == 2 and rows[2, "erp_loc_a101", "cntry", "FR"] == 1
+    assert rows[2, "crm_sales_details", "sls_ord_num", "SO2"] == 1
+    assert {key[0] for key in rows} == {1, 2} and not any(key[3] is None for key in rows)
