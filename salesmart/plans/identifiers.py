@@ -55,38 +55,44 @@ def erp_id_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Identifying columns --------------------------------------------------------------------
 
-def _identifying(rows: DataFrame, sets: Sequence[tuple[str, ...]]) -> list[tuple[str, ...]]:
-    """Those of the column sets in which no two rows agree; NULL equals NULL."""
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Two 64-bit hashes for every column's value, NULL having hashes of its own: a0, b0, a1, b1, ..."""
+    return rows.select(*[hashed.alias(f"{name}{i}") for i, c in enumerate(rows.columns) for name, hashed in (
+        ("a", F.xxhash64(F.col(c), F.col(c).isNull())), ("b", F.xxhash64(F.lit(7), F.col(c).isNull(), F.col(c))))])
+
+
+def _joint(name: str, columns: Sequence[int]) -> Column:
+    return F.xxhash64(*[f"{name}{i}" for i in columns])
+
+
+def _identifying(hashed: DataFrame, sets: Sequence[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Those of the column sets in which no two rows agree, by 128-bit hashes of their values."""
     if not sets:
         return []
-    # The text names the columns and leaves out NULLs, so equal digests mean equal values.
-    values = [F.struct(F.lit(i).alias("i"), F.unhex(F.md5(F.to_json(F.struct(*c)).cast("binary"))).alias("value"))
-              for i, c in enumerate(sets)]
-    repeated = (rows.select(F.inline(F.array(*values))).groupBy("i", "value").count().where("count > 1")
-                .select("i").distinct().collect())
-    return [c for i, c in enumerate(sets) if (i,) not in repeated]
+    values = [F.struct(F.lit(n).alias("n"), _joint("a", c).alias("a"), _joint("b", c).alias("b")) for n, c in enumerate(sets)]
+    repeated = (hashed.select(F.inline(F.array(*values))).groupBy("n", "a", "b").count().where("count > 1")
+                .select("n").distinct().collect())
+    return [c for n, c in enumerate(sets) if (n,) not in repeated]
 
 
 def minimal_keys(rows: DataFrame) -> list[tuple[str, ...]]:
-    """The smallest column sets that identify the distinct rows of a table.
+    """The smallest column sets that identify the distinct rows of a table; NULL equals NULL.
 
     Sets grow by one column per level; a set that holds a key is not looked at again. One
     pass estimates the distinct values of all sets of a level, which rules out most of them;
-    a second pass counts the others exactly.
+    a second pass counts the others.
     """
-    rows = rows.distinct().checkpoint()
-    total, columns, found = rows.count(), rows.columns, []
-    for size in range(1, len(columns) + 1):
-        open_sets = [c for c in combinations(columns, size) if not any(set(key) <= set(c) for key in found)]
+    names = rows.columns
+    hashed, found = _hashed(rows.distinct()).checkpoint(), []
+    total = hashed.count()
+    for size in range(1, len(names) + 1):
+        open_sets = [c for c in combinations(range(len(names)), size) if not any(set(key) <= set(c) for key in found)]
         if not open_sets:
             break
-        # The standard error is 1.6%, so no key is estimated 10% too low. Hashes skip NULLs;
-        # which columns are NULL is hashed as well.
-        nulls = lambda c: F.concat(*[F.col(name).isNull().cast("int").cast("string") for name in c])
-        estimates = rows.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(nulls(c), *c), F.lit(12)))
-                               for c in open_sets]).first()
-        found += _identifying(rows, [c for c, estimate in zip(open_sets, estimates) if (estimate or 0) >= 0.9 * total])
-    return found
+        # The standard error is 1.6%, so no key is estimated 10% too low.
+        estimates = hashed.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_joint("a", c), F.lit(12))) for c in open_sets]).first()
+        found += _identifying(hashed, [c for c, estimate in zip(open_sets, estimates) if (estimate or 0) >= 0.9 * total])
+    return [tuple(names[i] for i in key) for key in found]
 
 
 def source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
