@@ -35,9 +35,12 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Such ids share a text once at most one character is left out of each. Only ids that share
     one are compared, so the work grows with the number of ids and not with its square.
+    An id has more than ten shortened texts, which size estimates leave out; the join is
+    therefore a merge join, not a broadcast of one side.
     """
     (one,), (other,) = left.columns, right.columns
-    near = _shortened(left.distinct(), one).join(_shortened(right.distinct(), other), "part").select(one, other).distinct()
+    near = (_shortened(left.distinct(), one).hint("merge").join(_shortened(right.distinct(), other), "part")
+            .select(one, other).distinct())
     return near.where(F.levenshtein(one, other) == 1)
 
 
@@ -48,8 +51,8 @@ def erp_id_matches(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(table).alias("table_name"), F.regexp_replace(plain_id(F.col("cid")), "^NAS", "").alias("erp_id"))
         for table in ("erp_cust_az12", "erp_loc_a101")]
     unknown = (erp[0].unionByName(erp[1]).groupBy("table_name", "erp_id").agg(F.count("*").alias("row_count"))
-               .join(numbers, F.col("erp_id") == F.col("customer_number"), "left_anti"))
-    return (unknown.join(one_edit_apart(unknown.select("erp_id"), numbers), "erp_id")
+               .join(numbers.hint("merge"), F.col("erp_id") == F.col("customer_number"), "left_anti"))
+    return (unknown.join(one_edit_apart(unknown.select("erp_id"), numbers).hint("merge"), "erp_id")
             .select("table_name", "erp_id", "customer_number", "row_count"))
 
 

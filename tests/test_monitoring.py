@@ -86,6 +86,12 @@ def test_ids_one_edit_apart_match_a_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, got)) == sorted((a, b) for a in left for b in right if distance(a, b) == 1)
 
 
+def test_shortened_ids_are_never_broadcast(spark):
+    ids = spark.createDataFrame([("ABC",)], "l STRING")
+    plan = identifiers.one_edit_apart(ids, ids.toDF("r"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_minimal_keys_treat_nulls_as_equal(spark):
     rows = [(1, None, "x", 1), (1, "a", "y", 1), (2, None, "y", 1), (2, "a", "x", 1), (2, "a", "x", 1)]
     frame = spark.createDataFrame(rows, "a INT, b STRING, c STRING, d INT")
