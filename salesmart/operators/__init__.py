@@ -6,10 +6,11 @@ from salesmart.operators.dedup import (
 )
 from salesmart.operators.joins import keys_not_in, lookup_join
 from salesmart.operators.keys import surrogate_key
+from salesmart.operators.partitions import deal_by
 from salesmart.operators.versions import next_start_end
 
 __all__ = [
-    "flag_newest", "group_count", "keys_not_in", "latest_per_key",
+    "deal_by", "flag_newest", "group_count", "keys_not_in", "latest_per_key",
     "lookup_join", "next_start_end", "rank_in_group", "repeated_keys", "repeated_rows", "sort_report",
     "surrogate_key", "top_n_per_group",
 ]

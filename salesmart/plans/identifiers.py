@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators import deal_by
 from salesmart.schemas import SOURCE_TABLES
 from salesmart.sources import read_source
 
@@ -58,44 +61,78 @@ def erp_id_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Identifying columns --------------------------------------------------------------------
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    """Two 64-bit hashes for every column's value, NULL having hashes of its own: a0, b0, a1, b1, ..."""
-    return rows.select(*[hashed.alias(f"{name}{i}") for i, c in enumerate(rows.columns) for name, hashed in (
-        ("a", F.xxhash64(F.col(c), F.col(c).isNull())), ("b", F.xxhash64(F.lit(7), F.col(c).isNull(), F.col(c))))])
+# Rows in which pairs that agree in many columns are looked for before the whole table is read.
+_FIRST_ROWS = 1_000_000
+# Pairs of rows fetched for each column set that does not identify the rows.
+_PAIRS = 50
 
 
-def _joint(name: str, columns: Sequence[int]) -> Column:
-    return F.xxhash64(*[f"{name}{i}" for i in columns])
+def _hash(columns: Sequence[str], seed: int) -> Column:
+    """64-bit hash of several values; NULL differs from every value."""
+    return F.xxhash64(F.lit(seed), *[part for c in columns for part in (F.col(c).isNull(), F.col(c))])
 
 
-def _identifying(hashed: DataFrame, sets: Sequence[tuple[int, ...]]) -> list[tuple[int, ...]]:
-    """Those of the column sets in which no two rows agree, by 128-bit hashes of their values."""
-    if not sets:
-        return []
-    values = [F.struct(F.lit(n).alias("n"), _joint("a", c).alias("a"), _joint("b", c).alias("b")) for n, c in enumerate(sets)]
-    repeated = (hashed.select(F.inline(F.array(*values))).groupBy("n", "a", "b").count().where("count > 1")
-                .select("n").distinct().collect())
-    return [c for n, c in enumerate(sets) if (n,) not in repeated]
+def _agreements(rows: DataFrame, total: int, sets: Sequence[tuple[str, ...]]) -> set[frozenset[str]]:
+    """Column sets in which two different rows agree, at least one for each of ``sets`` that is not a key.
+
+    Every row is compared, by 128-bit hashes of its values in each set. Of the pairs found
+    some are fetched, as two rows often agree in more columns than were asked for.
+    """
+    names = rows.columns
+    each = rows.select(*names, _hash(names, 3).alias("_row"), F.explode(F.array(*map(F.lit, range(len(sets))))).alias("_set"))
+    asked = each.select("_set", "_row", *[F.when(F.col("_set").isin([n for n, s in enumerate(sets) if c in s]), F.col(c)).alias(c)
+                                          for c in names])
+    hashed = asked.select(F.col("_set").alias("n"), F.col("_row").alias("row"), _hash(names, 1).alias("a"), _hash(names, 2).alias("b"))
+    dealt = deal_by(hashed, ["n", "a", "b"], total * len(sets))
+    pairs = (dealt.groupBy("n", "a", "b").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high")
+             .groupBy("n", F.pmod("low", F.lit(_PAIRS))).agg(F.min("low").alias("low"), F.min_by("high", "low").alias("high"))
+             .select("n", "low", "high").collect())
+    if not pairs:
+        return set()
+    wanted = {h for pair in pairs for h in (pair.low, pair.high)}
+    fetched = {r["_row"]: r for r in rows.withColumn("_row", _hash(names, 3)).where(F.col("_row").isin(wanted))
+               .dropDuplicates(["_row"]).collect()}
+    shared = {frozenset(c for c in names if fetched[p.low][c] == fetched[p.high][c]) for p in pairs}
+    return shared | {frozenset(sets[p.n]) for p in pairs}
+
+
+def _smallest_open(names: Sequence[str], agreed: set[frozenset[str]]) -> list[tuple[str, ...]]:
+    """The smallest column sets that lie in none of the sets in which rows agree."""
+    found: list[tuple[str, ...]] = []
+    widest = [a for a in agreed if not any(a < b for b in agreed)]
+    for size in range(1, len(names) + 1):
+        found += [c for c in combinations(names, size)
+                  if not any(a.issuperset(c) for a in widest) and not any(set(key) <= set(c) for key in found)]
+    return found
 
 
 def minimal_keys(rows: DataFrame) -> list[tuple[str, ...]]:
     """The smallest column sets that identify the distinct rows of a table; NULL equals NULL.
 
-    Sets grow by one column per level; a set that holds a key is not looked at again. One
-    pass estimates the distinct values of all sets of a level, which rules out most of them;
-    a second pass counts the others.
+    Two different rows that agree in some columns rule out every set of these columns. Such
+    pairs are first looked for among the rows that share a few values of some column; the sets
+    that are left are then checked on all rows, until each one is a key.
     """
-    names = rows.columns
-    hashed, found = _hashed(rows.distinct()).checkpoint(), []
-    total = hashed.count()
-    for size in range(1, len(names) + 1):
-        open_sets = [c for c in combinations(range(len(names)), size) if not any(set(key) <= set(c) for key in found)]
-        if not open_sets:
-            break
-        # The standard error is 1.6%, so no key is estimated 10% too low.
-        estimates = hashed.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_joint("a", c), F.lit(12))) for c in open_sets]).first()
-        found += _identifying(hashed, [c for c, estimate in zip(open_sets, estimates) if (estimate or 0) >= 0.9 * total])
-    return [tuple(names[i] for i in key) for key in found]
+    names, total = rows.columns, rows.count()
+    agreed: set[frozenset[str]] = set()
+
+    def check(table: DataFrame, size: int, sets: list[tuple[str, ...]]) -> None:
+        checked: set[tuple[str, ...]] = set()
+        while sets:
+            agreed.update(_agreements(table, size, sets))
+            checked.update(sets)
+            sets = [c for c in _smallest_open(names, agreed) if c not in checked]
+
+    nth = total * len(names) // _FIRST_ROWS
+    first = rows
+    if nth > 1:
+        first = rows.where(reduce(or_, [F.pmod(_hash([c], 4), F.lit(nth)) == 0 for c in names]))
+    first = first.persist()
+    check(first, first.count(), [c for c in combinations(names, len(names) - 1) if c] or [tuple(names)])
+    first.unpersist()
+    if nth > 1:
+        check(rows, total, _smallest_open(names, agreed))
+    return _smallest_open(names, agreed)
 
 
 def source_keys(spark: SparkSession, source_dir: str) -> DataFrame:

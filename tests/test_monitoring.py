@@ -92,6 +92,16 @@ def test_shortened_ids_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_keys_of_a_wide_table_take_few_passes(spark, monkeypatch):
+    passes, look = [], identifiers._agreements
+    monkeypatch.setattr(identifiers, "_agreements", lambda *args: passes.append(args) or look(*args))
+    monkeypatch.setattr(identifiers, "_FIRST_ROWS", 500)
+    frame = spark.range(1000).selectExpr("id % 2 AS a", "id div 2 % 2 AS b", "id div 4 % 2 AS c", "id div 8 % 5 AS d",
+                                         "id div 40 AS e", "0 AS f")
+    assert identifiers.minimal_keys(frame) == [("a", "b", "c", "d", "e")]
+    assert sum(len(sets) for _, _, sets in passes) < 20
+
+
 def test_minimal_keys_treat_nulls_as_equal(spark):
     rows = [(1, None, "x", 1), (1, "a", "y", 1), (2, None, "y", 1), (2, "a", "x", 1), (2, "a", "x", 1)]
     frame = spark.createDataFrame(rows, "a INT, b STRING, c STRING, d INT")
