@@ -34,3 +34,11 @@ def test_orders_of_customers_are_counted_in_tasks_of_bounded_size(spark, folder)
     top = analytics.top_customers(spark, folder)
     assert in_bounded_tasks(top)
     assert [tuple(r) for r in top.collect()] == [(1, 1, 40, 2, 4), (2, 2, 20, 1, 1)]
+
+
+def test_order_totals_count_products_and_customers_once(spark, folder):
+    totals = analytics.order_totals(spark, folder)
+    assert in_bounded_tasks(totals)
+    assert {(r.order_number, r.line_count, r.quantity, r.sales_amount, str(r.order_date), r.customer_count, r.product_count)
+            for r in totals.collect()} == {("SO1", 4, 5, 50, "2024-01-01", 2, 2), ("SO2", 1, None, 5, "None", 0, 1),
+                                           ("SO3", 1, 1, 10, "2024-01-03", 1, 1)}
