@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators import partitions
 from salesmart.plans import changes, identifiers, monitoring, reach
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import BRONZE_DDL
@@ -64,6 +65,17 @@ def test_findings_equal_a_full_recount(spark, step):
     assert dict(open_now) == {check: n for check, n in before.items() if n}
 
 
+def test_equal_lines_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "_ROWS_PER_TASK", 2)
+    # The first two lines differ only in which date is missing.
+    lines = [("SO1", "P1", 1, None, 20240102, 20240103, 10, 1, 10), ("SO1", "P1", 1, 20240102, None, 20240103, 10, 1, 10)]
+    sales = spark.createDataFrame(lines + lines[1:], BRONZE_DDL["crm_sales_details"]).withColumn("position", F.lit(0))
+    customers = spark.createDataFrame(CUSTOMERS, BRONZE_DDL["crm_cust_info"]).withColumn("position", F.lit(0))
+    counts = monitoring.key_counts(customers, sales, 1000, monitoring.DEFAULT_AS_OF)
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.rows for r in counts.where("check_name = 'repeated_sales_lines'").collect()) == [1, 2]
+
+
 def test_comparison_pairs_equal_rows_and_counts_the_rest(spark):
     names = "sls_ord_num STRING, sls_prd_key STRING, a INT, b INT"
     old = [("SO1000", "P", 1, None), ("SO1001", "P", 1, 1), ("SO1001", "P", 1, 1), ("SO2000", "P", 1, 1), ("SO3", "P", 1, 1)]
