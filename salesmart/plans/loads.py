@@ -41,7 +41,7 @@ def _missing(exc: Exception) -> bool:
     return isinstance(exc, AnalysisException) and "PATH_NOT_FOUND" in str(exc)
 
 
-def write_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> tuple[list[dict], list[dict]]:
+def write_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str | Sequence[str]]]) -> tuple[list[dict], list[dict]]:
     """Write each manifest entry's extract to a new run folder, in order.
 
     Returns one report row per entry and the log entries that publish what was written.
@@ -71,7 +71,7 @@ def write_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> tuple[li
     return report, staged
 
 
-def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> list[dict]:
+def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str | Sequence[str]]]) -> list[dict]:
     """Load each manifest entry into its bronze table by full refresh, in order.
 
     A missing extract is skipped and its table keeps its previous rows; a
@@ -87,7 +87,7 @@ def load_bronze(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> list[dict
     return report
 
 
-def load_with_totals(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> DataFrame:
+def load_with_totals(wh: Warehouse, manifest: Sequence[tuple[str, str | Sequence[str]]]) -> DataFrame:
     """Load bronze and report each table's rows, NULLs, empty texts and seconds, and their totals.
 
     The last row, ``TOTAL``, is ``loaded`` only if every table is; counts of tables that
@@ -287,7 +287,7 @@ def table_catalog(wh: Warehouse) -> DataFrame:
 # Jobs ---------------------------------------------------------------------------------
 
 def bronze_load(spark: SparkSession, source_dir: str,
-                manifest: Sequence[tuple[str, str]] | None = None,
+                manifest: Sequence[tuple[str, str | Sequence[str]]] | None = None,
                 warehouse: Warehouse | None = None) -> DataFrame:
     """Load the manifest's extracts into bronze; one status row per entry."""
     wh = warehouse or Warehouse.fresh(spark)
@@ -341,7 +341,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DE
                       load_ts: _dt.datetime = DEFAULT_LOAD_TS,
                       warehouse: Warehouse | None = None, refresh_id: str | None = None,
                       stop_after: str | None = None,
-                      manifest: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+                      manifest: Sequence[tuple[str, str | Sequence[str]]] | None = None) -> DataFrame:
     """Full refresh from the extracts through bronze and silver to gold.
 
     Each stage writes its layer's tables and notes them, with rows and times, in the
@@ -350,7 +350,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DE
     noted stage if it did not finish; otherwise a new one starts. ``stop_after`` ends
     the run after the named stage (to resume later). ``manifest`` names the extract of
     each bronze table (CSV or Parquet); by default the source tables of ``source_dir``.
-    Returns the rows of every table written so far.
+    Returns the rows of every table written so far; read it before the next refresh.
     """
     wh = warehouse or Warehouse.fresh(spark)
     refresh_id, progress = _refresh_progress(wh, refresh_id)
@@ -379,7 +379,10 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DE
         if "finished" not in done:
             name_tables(wh)
             wh.commit([{"layer": "_refresh", "file_name": refresh_id, "status": "finished"}])
-        rows.append(("gold", "fact_sales", spark.table(f"{_db(wh, 'gold')}.fact_sales").count()))
+        # Counting the view joins all sales, so it waits until the report is read.
+        fact = spark.table(f"{_db(wh, 'gold')}.fact_sales").agg(F.count("*").alias("row_count"))
+        report = spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
+        return report.unionByName(fact.select(F.lit("gold").alias("layer"), F.lit("fact_sales").alias("table_name"), "row_count"))
     return spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
 
 
@@ -415,7 +418,7 @@ def load_metrics(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT
                                  "elapsed_ms BIGINT")
 
 
-def check_load_complete(wh: Warehouse, manifest: Sequence[tuple[str, str]]) -> DataFrame:
+def check_load_complete(wh: Warehouse, manifest: Sequence[tuple[str, str | Sequence[str]]]) -> DataFrame:
     """Compare each extract with its published bronze table: rows and schema.
 
     One aggregate per side (row counts) and a schema comparison of the declared

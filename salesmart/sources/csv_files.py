@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +49,16 @@ def _within_limit(name: str):
     return F.when(F.char_length(name) > MAX_TEXT_LENGTH, too_long.cast("string")).otherwise(F.col(name)).alias(name)
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_extract(spark: SparkSession, path: str | Sequence[str], table: str) -> DataFrame:
     """Read an extract by its file type: CSV by position, otherwise Parquet.
 
+    An extract delivered in several parts is named by the paths of all of them.
+
     A Parquet extract whose stored columns are not the declared ones is refused; read
     with the declared schema, a renamed column would turn into NULLs.
     """
+    if not isinstance(path, str):
+        return reduce(DataFrame.unionByName, [read_extract(spark, part, table) for part in path])
     if path.lower().endswith(".csv"):
         return csv_ingest(spark, path, table)
     rows = spark.read.parquet(path)

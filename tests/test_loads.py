@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import loads
 from salesmart.plans.warehouse import Warehouse
-from salesmart.schemas import SOURCE_TABLES
+from salesmart.schemas import BRONZE_DDL, SOURCE_TABLES
 
 
 def _manifest(d):
@@ -198,3 +198,13 @@ def test_csv_load_keeps_texts_exactly_and_counts_them(spark, tmp_path):
         ("erp_loc_a101", "loaded", 4, 2, 1), ("erp_px_cat_g1v2", "failed", 0, 0, 0), ("TOTAL", "failed", 4, 2, 1)]
     assert sorted(map(tuple, wh.read("bronze", "erp_loc_a101").collect()), key=str) == sorted(
         [(" CU-1\t", 'a "b", c'), ("CU\r\n2", ""), ("CU-3", None), ("CU-3", None)], key=str)
+
+
+def test_an_extract_in_several_parts_loads_whole(spark, tmp_path):
+    rows = [("CO_DE", "Bikes", "Road", "Yes"), ("CO_PD", "Bikes", None, "No")]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], BRONZE_DDL["erp_px_cat_g1v2"]).write.parquet(f"{tmp_path}/{i}.parquet")
+    wh = Warehouse.fresh(spark, catalog_prefix=None)
+    report = loads.load_bronze(wh, [("erp_px_cat_g1v2", [f"{tmp_path}/0.parquet", f"{tmp_path}/1.parquet"])])
+    assert [(r["status"], r["rows"]) for r in report] == [("loaded", 2)]
+    assert sorted(map(tuple, wh.read("bronze", "erp_px_cat_g1v2").collect())) == rows
