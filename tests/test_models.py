@@ -95,3 +95,26 @@ def test_large_orders_do_not_slow_pair_counts(spark, tmp_path):
         str(tmp_path / "crm_sales_details.parquet"))
     pairs = models.product_pair_counts(spark, str(tmp_path)).collect()
     assert len(pairs) == 780 and {(r["orders"], r["support"]) for r in pairs} == {(5, 1.0)}
+
+
+def _write_lines(spark, folder, lines):
+    from salesmart.schemas import BRONZE_DDL
+    rows = [(order, product, 1, 20240101, None, None, 1, 1, 1) for order, product in lines]
+    spark.createDataFrame(rows, BRONZE_DDL["crm_sales_details"]).write.parquet(f"{folder}/crm_sales_details.parquet")
+    return str(folder)
+
+
+def test_pair_counts_of_odd_lines(spark, tmp_path):
+    lines = [(f"SO{o}", p) for o in range(5) for p in ("A", "B", "")]
+    lines += [("SO0", "A")] * 3 + [(None, "A"), (None, "B"), ("SO0", None), ("SO5", None)]
+    lines += [("SO6", "C"), ("SO6", "A")] * 5
+    pairs = models.product_pair_counts(spark, _write_lines(spark, tmp_path / "odd", lines)).collect()
+    assert sorted(map(tuple, pairs)) == [("", "A", 5, 5 / 7), ("", "B", 5, 5 / 7), ("A", "B", 5, 5 / 7)]
+    assert models.product_pair_counts(spark, _write_lines(spark, tmp_path / "none", [])).collect() == []
+
+
+def test_pair_counts_shuffle_lines_once_and_pairs_once(spark, tmp_path):
+    lines = [(f"SO{o}", p) for o in range(5) for p in ("A", "B")]
+    pairs = models.product_pair_counts(spark, _write_lines(spark, tmp_path, lines))
+    assert pairs._jdf.queryExecution().sparkPlan().toString().count("Scan parquet") == 2
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
