@@ -13,7 +13,7 @@ import datetime as _dt
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart import functions as R
@@ -46,8 +46,9 @@ def key_counts(customers: DataFrame, sales: DataFrame, sales_rows: int, as_of: _
     columns = [c for c in sales.columns if c != "position"]
     # A hash passes over NULLs, so where they stand is hashed too.
     digest = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
-    lines = deal_by(sales.select("position", F.concat_ws(" ", "sls_ord_num", "sls_prd_key", F.hex(digest)).alias("key")),
-                    ["key"], sales_rows)
+    # The digest alone tells lines apart; the longer text key is built once they are counted.
+    lines = deal_by(sales.select("position", "sls_ord_num", "sls_prd_key", digest.alias("digest")), ["digest"], sales_rows)
+    line_key = F.concat_ws(" ", "sls_ord_num", "sls_prd_key", F.hex("digest")).alias("key")
     ids = customers.select("position", F.col("cst_id").alias("key"))
     lookups = sales.select("position", F.col("sls_cust_id").alias("key"), F.lit(1).alias("rows"), F.lit(0).alias("customers")).unionByName(
         ids.where("key is not null").select("*", F.lit(0).alias("rows"), F.lit(1).alias("customers")))
@@ -61,7 +62,8 @@ def key_counts(customers: DataFrame, sales: DataFrame, sales_rows: int, as_of: _
         _counted("date_order_violations", F.lit("all lines"), late))
     one, none = F.count("*").alias("rows"), F.lit(0).cast("long").alias("customers")
     parts = [
-        lines.groupBy("position", "key").agg(one).select("position", F.lit("repeated_sales_lines").alias("check_name"), "key", "rows", none),
+        lines.groupBy("position", "sls_ord_num", "sls_prd_key", "digest").agg(one).select(
+            "position", F.lit("repeated_sales_lines").alias("check_name"), line_key, "rows", none),
         ids.groupBy("position", "key").agg(one).select("position", F.lit("duplicate_key_report").alias("check_name"),
                                                        F.col("key").cast("string"), "rows", none),
         lookups.groupBy("position", "key").agg(F.sum("rows").alias("rows"), F.sum("customers").alias("customers")).select(
@@ -98,11 +100,15 @@ def current_findings(wh: Warehouse) -> DataFrame:
 def _count_first_rows(wh: Warehouse, first_rows: dict[str, DataFrame], as_of: _dt.date) -> None:
     """Count the rows that were there before any file and publish their findings."""
     customers, sales = (first_rows[table].withColumn("position", F.lit(0)) for table in ("crm_cust_info", "crm_sales_details"))
-    counts, *_ = wh.write_run(LAYER, "counts", key_counts(customers, sales, sales.count(), as_of))
-    # Every key has one row here, so the findings add up without grouping by key.
-    found = wh.spark.read.parquet(counts).groupBy("check_name").agg(F.sum(findings(F.col("rows"), F.col("customers"))).alias("change"))
+    # Every key has one row here, so the findings add up without grouping by key. Nearly all keys are
+    # order lines: their findings are counted while they are written, and only the other keys are read again.
+    lines, repeated = F.col("check_name") == "repeated_sales_lines", Observation()
+    counts, *_ = wh.write_run(LAYER, "counts", key_counts(customers, sales, sales.count(), as_of).observe(
+        repeated, F.count_if((F.col("rows") > 1) & lines).alias("findings")))
+    found = wh.spark.read.parquet(counts).where(~lines).groupBy("check_name").agg(
+        F.sum(findings(F.col("rows"), F.col("customers"))).alias("change"))
     checks = wh.spark.createDataFrame([(check,) for check in CHECKS], "check_name STRING")
-    change = F.coalesce("change", F.lit(0))
+    change = F.when(lines, F.lit(repeated.get["findings"])).otherwise(F.coalesce("change", F.lit(0)))
     written, *_ = wh.write_run(LAYER, "history", checks.join(found, "check_name", "left").select(
         F.lit(None).cast("string").alias("file_name"), "check_name", change.alias("findings"), change.alias("change")))
     wh.commit([{"layer": LAYER, "table_name": "counts", "location": counts},

@@ -65,6 +65,24 @@ def test_findings_equal_a_full_recount(spark, step):
     assert dict(open_now) == {check: n for check, n in before.items() if n}
 
 
+@pytest.mark.parametrize("customers, sales", [(CUSTOMERS, SALES), (CUSTOMERS * 2, SALES * 3), ([], [])])
+def test_first_findings_are_summed_without_reading_the_lines_counts_again(spark, customers, sales):
+    plans = {}
+
+    class Noting(Warehouse):
+        def write_run(self, layer, table, df):
+            plans[table] = df._jdf.queryExecution().executedPlan().toString()
+            return super().write_run(layer, table, df)
+
+    wh = Noting.fresh(spark, catalog_prefix=None)
+    monitoring._count_first_rows(wh, {"crm_cust_info": spark.createDataFrame(customers, BRONZE_DDL["crm_cust_info"]),
+                                      "crm_sales_details": spark.createDataFrame(sales, BRONZE_DDL["crm_sales_details"])},
+                                 monitoring.DEFAULT_AS_OF)
+    assert "Not(EqualTo(check_name,repeated_sales_lines))" in plans["history"]
+    found = {r.check_name: r.findings for r in monitoring._stored(wh, "history").where("findings = change").collect()}
+    assert found == plain_findings(customers, sales)
+
+
 def test_equal_lines_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(partitions, "_ROWS_PER_TASK", 2)
     # The first two lines differ only in which date is missing.
